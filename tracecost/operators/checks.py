@@ -43,15 +43,6 @@ def unpivot(row: DataFrame, entries: Iterable[tuple], names: Sequence[str]) -> D
     return row.select(F.inline(F.array(*structs)))
 
 
-def _sorted_values(values: DataFrame, column: str) -> Column:
-    """Sorted array of a column's values, NULL first, kept as NULL."""
-    return F.transform(F.sort_array(F.collect_list(F.struct(F.col(column).alias("v")))), lambda s: s["v"])
-
-
-def _values_row(values: DataFrame, column: str, alias: str) -> DataFrame:
-    return values.agg(_sorted_values(values, column).alias(alias))
-
-
 def require(report: DataFrame | list[Row], what: str = "check") -> list[Row]:
     """Collect a report and raise CheckFailed on its first failing row.
 
@@ -123,8 +114,33 @@ def rate_table_check(harness_rates: DataFrame, model_rates: DataFrame, model_pri
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def require_rate_tables(summary: Row) -> None:
-    d = summary.asDict()
+def summarize_rate_rows(rows: list[Row]) -> dict:
+    """The rate_table_summary figures from the collected rows of small
+    configuration tables, tagged t = 'harness', 'model' or 'price' with key
+    k, rate r and prices pi, po."""
+
+    def nan(x) -> bool:
+        return x is not None and x != x
+
+    out: dict = {}
+    for tag in ("harness", "model", "price"):
+        part = [r for r in rows if r["t"] == tag]
+        keys = [r["k"] for r in part if r["k"] is not None]
+        out[f"{tag}_rows"] = len(part)
+        out[f"{tag}_null_keys"] = len(part) - len(keys)
+        out[f"{tag}_repeated_keys"] = len(keys) - len(set(keys))
+        if tag != "price":
+            out[f"{tag}_bad_rates"] = sum(1 for r in part if r["r"] is None or nan(r["r"]) or not 0 <= r["r"] <= 1)
+    rates = [r["r"] for r in rows if r["t"] == "model"]
+    out["mean_model_rate"] = sum(rates) / len(rates) if rates and None not in rates else None
+    out["price_bad"] = sum(
+        1 for r in rows if r["t"] == "price" and any(nan(v) or (v is not None and v < 0) for v in (r["pi"], r["po"]))
+    )
+    return out
+
+
+def require_rate_tables(summary: Row | dict) -> None:
+    d = summary if isinstance(summary, dict) else summary.asDict()
     problems = []
     for prefix, table in (("harness", "harness_rates"), ("model", "model_rates"), ("price", "model_prices")):
         if d[f"{prefix}_null_keys"] or d[f"{prefix}_repeated_keys"]:
@@ -145,62 +161,87 @@ def require_rate_tables(summary: Row) -> None:
 REPORT_COLUMNS = ["check", "position", "violations", "missing", "passed"]
 
 
-def _coverage_rows(parts: list[tuple[str, int, str, DataFrame | None]], counts: DataFrame) -> DataFrame:
-    """parts: (check, position, kind, values) where kind is 'values' (violations
-    = number of values) or a column of `counts` holding the violation count."""
-    frames = [counts]
-    for check, _, kind, values in parts:
-        if kind == "values":
-            frames.append(_values_row(values, "v", f"m_{check}"))
-    row = combine_rows(frames)
-    entries = []
-    for check, position, kind, _ in parts:
-        if kind == "values":
-            missing = F.coalesce(F.col(f"m_{check}"), empty_strings())
-            entries.append((check, position, F.size(missing).cast("long"), missing))
-        else:
-            entries.append((check, position, F.col(kind).cast("long"), empty_strings()))
+def _sorted_set(value: Column, when: Column) -> Column:
+    """Sorted distinct values of `value` on rows where `when` holds, NULL kept
+    (as the first element)."""
+    return F.transform(F.sort_array(F.collect_set(F.when(when, F.struct(value.alias("v"))))), lambda s: s["v"])
+
+
+def _report_from_row(row: DataFrame, entries: list[tuple[str, int, Column, Column]]) -> DataFrame:
     out = unpivot(row, entries, REPORT_COLUMNS[:4])
     return out.withColumn("position", F.col("position").cast("int")).withColumn("passed", F.col("violations") == 0)
 
 
+def coverage_row(
+    calls: DataFrame,
+    harness_rates: DataFrame | None = None,
+    model_rates: DataFrame | None = None,
+    model_prices: DataFrame | None = None,
+) -> DataFrame:
+    """One aggregate over the calls, looked up in whichever rate and price
+    tables are given: unknown harnesses, NULL models, models without a rate,
+    without a price entry, and with an incomplete price. Distinct values are
+    gathered as sets merged map-side, so the calls are scanned once."""
+    looked_up = calls.select("harness", "model_request")
+    model = F.col("model_request")
+    aggs = [F.count_if(model.isNull()).alias("null_models")]
+    if harness_rates is not None:
+        h = harness_rates.select("harness").distinct().withColumn("harness_known", F.lit(True))
+        looked_up = looked_up.join(F.broadcast(h), "harness", "left")
+        aggs.append(_sorted_set(F.col("harness"), F.col("harness_known").isNull()).alias("unknown_harness"))
+    if model_rates is not None:
+        m = model_rates.select(F.col("model").alias("model_request")).distinct().withColumn("model_known", F.lit(True))
+        looked_up = looked_up.join(F.broadcast(m), "model_request", "left")
+        aggs.append(_sorted_set(model, model.isNotNull() & F.col("model_known").isNull()).alias("unknown_model"))
+    if model_prices is not None:
+        incomplete = F.col("input_token_price_per_million").isNull() | F.col("output_token_price_per_million").isNull()
+        p = model_prices.groupBy(F.col("model").alias("model_request")).agg(F.bool_or(incomplete).alias("price_incomplete"))
+        looked_up = looked_up.join(F.broadcast(p), "model_request", "left")
+        aggs.append(_sorted_set(model, model.isNotNull() & F.col("price_incomplete").isNull()).alias("unpriced_model"))
+        aggs.append(_sorted_set(model, model.isNotNull() & F.coalesce(F.col("price_incomplete"), F.lit(False))).alias("incomplete_price"))
+    return looked_up.agg(*aggs)
+
+
+def _values_entry(check: str, position: int, column: str) -> tuple:
+    missing = F.coalesce(F.col(column), empty_strings())
+    return (check, position, F.size(missing).cast("long"), missing)
+
+
 def rate_coverage_report(calls: DataFrame, harness_rates: DataFrame, model_rates: DataFrame) -> DataFrame:
     """Harnesses and resolved models of the calls without a failure rate,
-    in the order a job raises them: unknown harness, NULL model, unknown model."""
-    harnesses = calls.select(F.col("harness").alias("v")).distinct()
-    unknown_harness = harnesses.join(F.broadcast(harness_rates.select(F.col("harness").alias("v"))), "v", "left_anti")
-    models = calls.where(F.col("model_request").isNotNull()).select(F.col("model_request").alias("v")).distinct()
-    unknown_model = models.join(F.broadcast(model_rates.select(F.col("model").alias("v"))), "v", "left_anti")
-    counts = calls.agg(F.count_if(F.col("model_request").isNull()).alias("null_models"))
-    return _coverage_rows(
-        [
-            ("unknown_harness", 1, "values", unknown_harness),
-            ("null_model", 2, "null_models", None),
-            ("unknown_model", 3, "values", unknown_model),
-        ],
-        counts,
-    )
+    in the order a job raises them: unknown harness, NULL model, unknown model.
+    Matching is on exact text; a NULL harness is reported as NULL."""
+    row = coverage_row(calls, harness_rates, model_rates)
+    return _report_from_row(row, [
+        _values_entry("unknown_harness", 1, "unknown_harness"),
+        ("null_model", 2, F.col("null_models").cast("long"), empty_strings()),
+        _values_entry("unknown_model", 3, "unknown_model"),
+    ])
 
 
 def price_coverage_report(calls: DataFrame, model_prices: DataFrame) -> DataFrame:
     """Resolved models that are NULL, have no price entry, or an entry
     lacking a price; unused price rows are ignored."""
-    models = calls.where(F.col("model_request").isNotNull()).select(F.col("model_request").alias("v")).distinct()
-    prices = model_prices.select(
-        F.col("model").alias("v"),
-        (F.col("input_token_price_per_million").isNull() | F.col("output_token_price_per_million").isNull()).alias("incomplete"),
-    )
-    unpriced = models.join(F.broadcast(prices), "v", "left_anti")
-    incomplete = models.join(F.broadcast(prices.where("incomplete")), "v", "left_semi")
-    counts = calls.agg(F.count_if(F.col("model_request").isNull()).alias("null_models"))
-    return _coverage_rows(
-        [
-            ("null_model", 1, "null_models", None),
-            ("unpriced_model", 2, "values", unpriced),
-            ("incomplete_price", 3, "values", incomplete),
-        ],
-        counts,
-    )
+    row = coverage_row(calls, model_prices=model_prices)
+    return _report_from_row(row, [
+        ("null_model", 1, F.col("null_models").cast("long"), empty_strings()),
+        _values_entry("unpriced_model", 2, "unpriced_model"),
+        _values_entry("incomplete_price", 3, "incomplete_price"),
+    ])
+
+
+def attempts_gate_row(calls: DataFrame, harness_rates: DataFrame, model_rates: DataFrame, model_prices: DataFrame) -> DataFrame:
+    """Every coverage check of an attempts write as ordered report rows, from
+    one aggregate: unknown harness, NULL model, unknown model, unpriced
+    model, incomplete price."""
+    row = coverage_row(calls, harness_rates, model_rates, model_prices)
+    return _report_from_row(row, [
+        _values_entry("unknown_harness", 1, "unknown_harness"),
+        ("null_model", 2, F.col("null_models").cast("long"), empty_strings()),
+        _values_entry("unknown_model", 3, "unknown_model"),
+        _values_entry("unpriced_model", 4, "unpriced_model"),
+        _values_entry("incomplete_price", 5, "incomplete_price"),
+    ])
 
 
 # ---------------------------------------------------------------- keys and timing

@@ -33,15 +33,11 @@ ANALYST_VIEW = "analyst_attempts"
 
 def attempts_gate(plan: AttemptPlan, rates: RateTables) -> DataFrame:
     """Every check an attempts write needs, as one report in raising order:
-    rate coverage, price coverage, unique call ids, NULL synthetic times,
-    timing inversions."""
-    scored = plan.scored
-    price = checks.price_coverage_report(scored, rates.model_prices).where(F.col("check") != "null_model")
-    price = price.withColumn("position", F.col("position") + 2)
+    rate and price coverage, unique call ids, NULL synthetic times, timing
+    inversions. Two aggregates over the persisted calls, one job."""
+    coverage = checks.attempts_gate_row(plan.scored, rates.harness_rates, rates.model_rates, rates.model_prices)
     return (
-        checks.rate_coverage_report(scored, rates.harness_rates, rates.model_rates)
-        .unionByName(price)
-        .unionByName(checks.unique_call_report(scored).withColumn("position", F.lit(6)))
+        coverage.unionByName(checks.unique_call_report(plan.scored).withColumn("position", F.lit(6)))
         .unionByName(checks.timing_report_rows(checks.timing_gate(plan.enriched)).withColumn("position", F.col("position") + 2))
     )
 

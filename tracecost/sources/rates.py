@@ -48,10 +48,35 @@ class RateTables:
         )
 
     def checked(self) -> "RateTables":
-        """Validate the tables (one small Spark job) and keep their sizes and mean rate."""
-        from tracecost.operators.checks import rate_table_summary, require_rate_tables
-
-        summary = rate_table_summary(self.harness_rates, self.model_rates, self.model_prices).first()
+        """Validate the tables and keep their sizes and the mean model rate.
+
+        The tables are configuration: one job reads at most
+        MAX_BROADCAST_ROWS + 1 rows of each and the checks run on those rows.
+        A table beyond that bound is checked by Spark aggregates instead and
+        is later joined by shuffle rather than broadcast.
+        """
+        from tracecost.operators.checks import rate_table_summary, require_rate_tables, summarize_rate_rows
+
+        bound = MAX_BROADCAST_ROWS + 1
+        tagged = (
+            self.harness_rates.limit(bound).select(
+                F.lit("harness").alias("t"), F.col("harness").alias("k"), F.col("failure_rate").alias("r"),
+                F.lit(None).cast("double").alias("pi"), F.lit(None).cast("double").alias("po"),
+            )
+            .unionByName(self.model_rates.limit(bound).select(
+                F.lit("model").alias("t"), F.col("model").alias("k"), F.col("failure_rate").alias("r"),
+                F.lit(None).cast("double").alias("pi"), F.lit(None).cast("double").alias("po"),
+            ))
+            .unionByName(self.model_prices.limit(bound).select(
+                F.lit("price").alias("t"), F.col("model").alias("k"), F.lit(None).cast("double").alias("r"),
+                F.col("input_token_price_per_million").alias("pi"), F.col("output_token_price_per_million").alias("po"),
+            ))
+        ).collect()
+        sizes = {t: sum(1 for row in tagged if row["t"] == t) for t in ("harness", "model", "price")}
+        if max(sizes.values()) < bound:
+            summary = summarize_rate_rows(tagged)
+        else:
+            summary = rate_table_summary(self.harness_rates, self.model_rates, self.model_prices).first().asDict()
         require_rate_tables(summary)
         self.mean_model_rate = summary["mean_model_rate"]
         self.row_counts = {
@@ -81,5 +106,6 @@ class RateTables:
             F.col("model").alias("model_request"),
             F.col("input_token_price_per_million").alias("input_price"),
             F.col("output_token_price_per_million").alias("output_price"),
+            F.lit(True).alias("price_listed"),
         )
         return lookup(dim, self.row_counts["model_prices"])
