@@ -68,11 +68,13 @@ def attach_rates(calls: DataFrame, rates: RateTables, calib: Calibration, guard:
                 F.concat(F.lit("model without a failure rate in model_rates: "), F.col("model_request")),
             )
         )
-    risk = relative_risk(F.col("model_rate"), rates.mean_model_rate, calib)
-    return joined.withColumns({"harness_rate": harness_rate, "model_rate": model_rate}).withColumns(
+    risk = relative_risk(model_rate, rates.mean_model_rate, calib)
+    return joined.withColumns(
         {
+            "harness_rate": harness_rate,
+            "model_rate": model_rate,
             "relative_risk": risk,
-            "injection_probability": injection_probability(F.col("harness_rate"), risk, calib),
+            "injection_probability": injection_probability(harness_rate, risk, calib),
         }
     )
 
@@ -86,10 +88,8 @@ def add_draws(scored: DataFrame, calib: Calibration) -> DataFrame:
             "retry_micros": d.duration_micros,
             "buffer_micros": d.buffer_micros,
             "error_index": d.error_index,
+            "is_selected_for_injection": F.coalesce(d.u_select < F.col("injection_probability"), F.lit(False)),
         }
-    ).withColumn(
-        "is_selected_for_injection",
-        F.coalesce(F.col("hash_uniform") < F.col("injection_probability"), F.lit(False)),
     )
 
 
