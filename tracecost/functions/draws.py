@@ -36,6 +36,8 @@ class Draws:
     duration_micros: Column
     buffer_micros: Column
     error_index: Column
+    duration_sec: Column
+    buffer_sec: Column
 
 
 def _xx(call_id: Column, seed: int) -> Column:
@@ -65,6 +67,9 @@ def draws(call_id: Column, calib: Calibration) -> Draws:
         buffer = F.lit(b_min) + (F.pmod(_xx(call_id, seed + 2), F.lit(b_ms)) * 1000 if b_ms else F.lit(0))
         u_type = F.pmod(_xx(call_id, seed + 3), F.lit(SELECT_RESOLUTION))
         error_index = F.least((u_type * n_types / SELECT_RESOLUTION).cast("long"), F.lit(n_types - 1))
+        # seconds as min + milliseconds / 1000, the way the draw is stated
+        duration_sec = F.lit(calib.retry_min_sec) + (F.pmod(_xx(call_id, seed + 1), F.lit(d_ms)) / 1000.0 if d_ms else F.lit(0.0))
+        buffer_sec = F.lit(calib.buffer_min_sec) + (F.pmod(_xx(call_id, seed + 2), F.lit(b_ms)) / 1000.0 if b_ms else F.lit(0.0))
     else:
         mode = calib.hash_mode
         h_select = _text_hash32(call_id, seed, "select", mode)
@@ -75,7 +80,8 @@ def draws(call_id: Column, calib: Calibration) -> Draws:
         buffer = F.lit(b_min) + F.shiftright(F.lit(b_span) * _text_hash32(call_id, seed, "buffer", mode), 32)
         h_type = _text_hash32(call_id, seed, "error_type", mode)
         error_index = F.least(F.shiftright(F.lit(n_types) * h_type, 32), F.lit(n_types - 1))
-    return Draws(u_select, duration.cast("long"), buffer.cast("long"), error_index.cast("int"))
+        duration_sec, buffer_sec = duration / 1e6, buffer / 1e6
+    return Draws(u_select, duration.cast("long"), buffer.cast("long"), error_index.cast("int"), duration_sec, buffer_sec)
 
 
 def error_type(index: Column) -> Column:

@@ -251,7 +251,7 @@ def retry_draws(calls: DataFrame, calib: Calibration) -> DataFrame:
     d = draws(F.col("call_id"), calib)
     return calls.select(
         "task_id", "span_index", "call_id", d.u_select.alias("u_select"),
-        (d.duration_micros / F.lit(1e6)).alias("retry_duration_sec"), (d.buffer_micros / F.lit(1e6)).alias("buffer_sec"),
+        d.duration_sec.alias("retry_duration_sec"), d.buffer_sec.alias("buffer_sec"),
     )
 
 
