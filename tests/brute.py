@@ -55,9 +55,14 @@ def load(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def calls(folder: str) -> list[dict]:
+def calls(folder: str, table: str = "agent_sessions") -> list[dict]:
     out = []
-    for s in load(folder, "agent_sessions"):
+    seen = set()
+    for s in load(folder, table):
+        if table != "agent_sessions":
+            if s["session_id"] in seen:
+                continue
+            seen.add(s["session_id"])
         for i, sp in enumerate(s["spans"] or []):
             if sp is None:
                 continue
@@ -70,7 +75,7 @@ def calls(folder: str) -> list[dict]:
                     "span_index": i, "start_time": parse(sp["start_time"]), "end_time": parse(sp["end_time"]),
                     "status_code": None if st is None else st["code"],
                     "model_request": req if req not in (None, "") else resp, "model_response": resp,
-                    "harness": s["harness"], "benchmark": s["benchmark"], "success": s["success"], "shard": s["shard"],
+                    "harness": s["harness"], "benchmark": s["benchmark"], "success": s["success"], "shard": s.get("shard"),
                     "input_tokens": a.get("gen_ai.usage.input_tokens"), "output_tokens": a.get("gen_ai.usage.output_tokens"),
                     "input_message_length": len(a.get("gen_ai.input.messages") or ""),
                     "output_message_length": len(a.get("gen_ai.output.messages") or ""),
@@ -80,7 +85,7 @@ def calls(folder: str) -> list[dict]:
     return out
 
 
-def attempts(folder: str, seed: int = 42) -> list[dict]:
+def attempts(folder: str, seed: int = 42, table: str = "agent_sessions") -> list[dict]:
     hr = {r["harness"]: r["failure_rate"] for r in load(folder, "harness_rates")}
     mr = {r["model"]: r["failure_rate"] for r in load(folder, "model_rates")}
     pr = {r["model"]: r for r in load(folder, "model_prices")}
@@ -92,7 +97,7 @@ def attempts(folder: str, seed: int = 42) -> list[dict]:
         return i / 1e6 * p["input_token_price_per_million"] + o / 1e6 * p["output_token_price_per_million"]
 
     out = []
-    for c in calls(folder):
+    for c in calls(folder, table):
         risk = min(max(mr[c["model_request"]] / mean, 0.5), 2.0)
         p = min(hr[c["harness"]] * risk, 0.95)
         u, d, b = draws(c["call_id"], seed)

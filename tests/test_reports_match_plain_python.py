@@ -135,3 +135,24 @@ def test_joint_failure_model_reaches_the_penalised_optimum(spark, folder):
     for k, r in got.items():
         assert (r["calls"], r["observed_failures"]) == tuple(counts[k])
         assert math.isclose(r["fitted_failure_rate"], expected[k], rel_tol=1e-4)
+
+
+def test_merge_adds_each_landed_session_once(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    expected = {a["attempt_id"] for a in brute.attempts(folder)} | {a["attempt_id"] for a in brute.attempts(folder, table="session_landing")}
+    got = [r["attempt_id"] for r in q.merge_new_attempts_query(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_run_and_shard_rollups(spark, folder, attempts):
+    sessions = brute.load(folder, "agent_sessions")
+    runs = {r["run_id"]: r for r in q.cost_by_run_query(spark, folder).collect()}
+    assert runs.keys() == {s["run_id"] for s in sessions}
+    for run, r in runs.items():
+        assert r["sessions"] == sum(s["run_id"] == run for s in sessions)
+        assert r["attempts"] == sum(a["run_id"] == run for a in attempts)
+    shards = {r["shard"]: r for r in q.shard_summary_query(spark, folder).collect()}
+    for shard, r in shards.items():
+        rows = [a for a in attempts if a["shard"] == shard]
+        assert r["total_rows"] == len(rows) and r["synthetic_rows"] == sum(a["is_synthetic_retry"] for a in rows)
+        assert close(r["cost_usd"], float(sum(brute.money(a["execution_cost_usd"]) for a in rows)))

@@ -245,8 +245,15 @@ def merge_new_attempts(landing: DataFrame, rates: RateTables, warehouse: Warehou
     try:
         plan = plan_from_scored(scored, rates, calib, guard=False)
         checks.require(attempts_gate(plan, rates), "merge checks")
-        existing = warehouse.read(ATTEMPTS_TABLE).select("attempt_id")
-        new_rows = plan.attempts.join(existing, "attempt_id", "left_anti").select(*ATTEMPT_COLUMNS)
+        candidates = plan.attempts
+        # Only existing ids that also occur among the new attempts matter: a
+        # semi join against the new ids reads the table's id column and lets
+        # adaptive execution broadcast the (small) new side instead of
+        # shuffling every existing id.
+        seen = warehouse.read(ATTEMPTS_TABLE).select("attempt_id").join(
+            candidates.select("attempt_id"), "attempt_id", "left_semi"
+        )
+        new_rows = candidates.join(seen, "attempt_id", "left_anti").select(*ATTEMPT_COLUMNS)
         new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
         inserted = new_rows.count()
         if inserted:
