@@ -156,3 +156,52 @@ def test_run_and_shard_rollups(spark, folder, attempts):
         rows = [a for a in attempts if a["shard"] == shard]
         assert r["total_rows"] == len(rows) and r["synthetic_rows"] == sum(a["is_synthetic_retry"] for a in rows)
         assert close(r["cost_usd"], float(sum(brute.money(a["execution_cost_usd"]) for a in rows)))
+
+
+def test_retry_overlap(spark, folder, attempts):
+    real = [a for a in attempts if not a["is_synthetic_retry"]]
+    by_call = {a["call_id"]: a for a in real}
+    got = {r["attempt_id"]: r for r in q.retry_overlap_report_query(spark, folder).collect()}
+    for a in attempts:
+        if not a["is_synthetic_retry"]:
+            continue
+        call = by_call[a["call_id"]]
+        start = a["start_time"]
+        crosses = start is not None and start.date() != call["start_time"].date()
+        overlaps = start is not None and any(
+            o["task_id"] == a["task_id"] and o["start_time"] is not None and o["start_time"] < call["start_time"]
+            and o["end_time"] is not None and o["end_time"] > start
+            for o in real
+        )
+        assert (got[a["attempt_id"]]["crosses_midnight"], got[a["attempt_id"]]["overlaps_earlier_call"]) == (crosses, overlaps)
+
+
+def test_inject_stage_with_crc32_draws_and_shift(spark, data_dir):
+    import zlib
+    from datetime import timedelta
+
+    folder = f"{data_dir}/sf0.01"
+    hr = {r["harness"]: r["failure_rate"] for r in brute.load(folder, "harness_rates")}
+    mr = {r["model"]: r["failure_rate"] for r in brute.load(folder, "model_rates")}
+    mean = sum(mr.values()) / len(mr)
+
+    def crc(purpose, call_id):
+        return zlib.crc32(f"42:{purpose}:{call_id}".encode())
+
+    expected = {}
+    for c in brute.calls(folder):
+        p = min(hr[c["harness"]] * min(max(mr[c["model_request"]] / mean, 0.5), 2.0), 0.95)
+        picked = crc("select", c["call_id"]) / 2**32 < p
+        d = timedelta(microseconds=1_000_000 + 4_000_000 * crc("duration", c["call_id"]) // 2**32)
+        b = timedelta(microseconds=1_000_000 + 9_000_000 * crc("buffer", c["call_id"]) // 2**32)
+        shift = d if picked else timedelta(0)
+        expected[c["call_id"] + "_attempt_1"] = (c["start_time"] + shift if c["start_time"] else None, None)
+        if picked:
+            kind = ["rate_limit", "timeout", "malformed_response"][min(3 * crc("error_type", c["call_id"]) // 2**32, 2)]
+            expected[c["call_id"] + "_attempt_0"] = (c["start_time"] - d - b if c["start_time"] else None, kind)
+    got = {r["attempt_id"]: (r["start_time"], r["error_type"]) for r in q.inject_stage_query(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for k, (start, kind) in expected.items():
+        g_start = got[k][0]
+        assert (g_start.replace(tzinfo=None) if g_start else None) == (start.replace(tzinfo=None) if start else None), k
+        assert got[k][1] == kind
