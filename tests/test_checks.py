@@ -87,3 +87,23 @@ def test_bronze_constraints(spark):
     r = rates(spark)
     out = {x["constraint_name"]: x["violations"] for x in checks.bronze_constraint_report(sessions_df(spark, rows), r.harness_rates).collect()}
     assert out == {"session_id_not_null": 1, "run_id_not_null": 1, "harness_known": 1}
+
+
+def test_row_count_check(spark):
+    df = spark.range(5)
+    assert checks.row_count_check(df, 5).first()["passed"]
+    with pytest.raises(checks.CheckFailed):
+        checks.require(checks.row_count_check(df, 6))
+
+
+def test_combined_and_ordered_attempts(spark):
+    from tracecost.operators.attempts import combine_attempts, order_attempts
+
+    rows = [session("a", [span(f"a{i}", start=f"2026-03-02T10:0{i}:00+00:00") for i in range(4)], harness="h_fast")]
+    r = rates(spark, harnesses=[("h_fast", 1.0), ("h_slow", 0.02)]).checked()
+    plan = plan_attempts(extract_calls(sessions_df(spark, rows)), r, CLUSTER)
+    real = plan.attempts.where("not is_synthetic_retry")
+    combined = combine_attempts(real, plan.synthetic)
+    assert combined.count() == plan.attempts.count() == 8
+    ordered = [x["attempt_id"] for x in order_attempts(combined).collect()]
+    assert ordered[0] == "a0_attempt_0" and ordered[1] == "a0_attempt_1"

@@ -46,3 +46,14 @@ def plan_attempts(calls: DataFrame, rates: RateTables, calib: Calibration, guard
 def plan_from_scored(scored: DataFrame, rates: RateTables, calib: Calibration, guard: bool = True) -> AttemptPlan:
     enriched = price_attempts(inject_retries(scored, calib, guard), rates, calib, guard)
     return AttemptPlan(scored, enriched)
+
+
+def combine_attempts(real: DataFrame, synthetic: DataFrame) -> DataFrame:
+    """Bag union of separately built real and synthetic attempts, matched by name."""
+    return real.select(*ATTEMPT_COLUMNS).unionByName(synthetic.select(*ATTEMPT_COLUMNS))
+
+
+def order_attempts(attempts: DataFrame) -> DataFrame:
+    """Attempts in session and time order; the attempt id breaks ties, so a
+    synthetic retry comes before its real call when both start together."""
+    return attempts.orderBy("task_id", "start_time", "attempt_id")

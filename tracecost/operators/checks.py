@@ -463,3 +463,12 @@ def conservation_check(sessions: DataFrame, calls: DataFrame, audit: DataFrame,
     ]
     out = unpivot(row, [(n, e.cast("long"), a.cast("long")) for n, e, a in entries], ["check", "expected", "actual"])
     return out.withColumn("passed", F.col("expected") == F.col("actual"))
+
+
+def row_count_check(df: DataFrame, expected: int, name: str = "row_count") -> DataFrame:
+    """One row: whether a table holds exactly the expected number of rows."""
+    out = df.agg(F.count(F.lit(1)).alias("actual"))
+    return out.select(
+        F.lit(name).alias("check"), F.lit(expected).cast("long").alias("expected"), "actual",
+        (F.col("actual") == F.lit(expected)).alias("passed"),
+    )
