@@ -161,13 +161,13 @@ def require_rate_tables(summary: Row | dict) -> None:
 REPORT_COLUMNS = ["check", "position", "violations", "missing", "passed"]
 
 
-def _sorted_set(value: Column, when: Column) -> Column:
+def sorted_set(value: Column, when: Column) -> Column:
     """Sorted distinct values of `value` on rows where `when` holds, NULL kept
     (as the first element)."""
     return F.transform(F.sort_array(F.collect_set(F.when(when, F.struct(value.alias("v"))))), lambda s: s["v"])
 
 
-def _report_from_row(row: DataFrame, entries: list[tuple[str, int, Column, Column]]) -> DataFrame:
+def report_from_row(row: DataFrame, entries: list[tuple[str, int, Column, Column]]) -> DataFrame:
     out = unpivot(row, entries, REPORT_COLUMNS[:4])
     return out.withColumn("position", F.col("position").cast("int")).withColumn("passed", F.col("violations") == 0)
 
@@ -188,21 +188,21 @@ def coverage_row(
     if harness_rates is not None:
         h = harness_rates.select("harness").distinct().withColumn("harness_known", F.lit(True))
         looked_up = looked_up.join(F.broadcast(h), "harness", "left")
-        aggs.append(_sorted_set(F.col("harness"), F.col("harness_known").isNull()).alias("unknown_harness"))
+        aggs.append(sorted_set(F.col("harness"), F.col("harness_known").isNull()).alias("unknown_harness"))
     if model_rates is not None:
         m = model_rates.select(F.col("model").alias("model_request")).distinct().withColumn("model_known", F.lit(True))
         looked_up = looked_up.join(F.broadcast(m), "model_request", "left")
-        aggs.append(_sorted_set(model, model.isNotNull() & F.col("model_known").isNull()).alias("unknown_model"))
+        aggs.append(sorted_set(model, model.isNotNull() & F.col("model_known").isNull()).alias("unknown_model"))
     if model_prices is not None:
         incomplete = F.col("input_token_price_per_million").isNull() | F.col("output_token_price_per_million").isNull()
         p = model_prices.groupBy(F.col("model").alias("model_request")).agg(F.bool_or(incomplete).alias("price_incomplete"))
         looked_up = looked_up.join(F.broadcast(p), "model_request", "left")
-        aggs.append(_sorted_set(model, model.isNotNull() & F.col("price_incomplete").isNull()).alias("unpriced_model"))
-        aggs.append(_sorted_set(model, model.isNotNull() & F.coalesce(F.col("price_incomplete"), F.lit(False))).alias("incomplete_price"))
+        aggs.append(sorted_set(model, model.isNotNull() & F.col("price_incomplete").isNull()).alias("unpriced_model"))
+        aggs.append(sorted_set(model, model.isNotNull() & F.coalesce(F.col("price_incomplete"), F.lit(False))).alias("incomplete_price"))
     return looked_up.agg(*aggs)
 
 
-def _values_entry(check: str, position: int, column: str) -> tuple:
+def values_entry(check: str, position: int, column: str) -> tuple:
     missing = F.coalesce(F.col(column), empty_strings())
     return (check, position, F.size(missing).cast("long"), missing)
 
@@ -212,10 +212,10 @@ def rate_coverage_report(calls: DataFrame, harness_rates: DataFrame, model_rates
     in the order a job raises them: unknown harness, NULL model, unknown model.
     Matching is on exact text; a NULL harness is reported as NULL."""
     row = coverage_row(calls, harness_rates, model_rates)
-    return _report_from_row(row, [
-        _values_entry("unknown_harness", 1, "unknown_harness"),
+    return report_from_row(row, [
+        values_entry("unknown_harness", 1, "unknown_harness"),
         ("null_model", 2, F.col("null_models").cast("long"), empty_strings()),
-        _values_entry("unknown_model", 3, "unknown_model"),
+        values_entry("unknown_model", 3, "unknown_model"),
     ])
 
 
@@ -223,24 +223,10 @@ def price_coverage_report(calls: DataFrame, model_prices: DataFrame) -> DataFram
     """Resolved models that are NULL, have no price entry, or an entry
     lacking a price; unused price rows are ignored."""
     row = coverage_row(calls, model_prices=model_prices)
-    return _report_from_row(row, [
+    return report_from_row(row, [
         ("null_model", 1, F.col("null_models").cast("long"), empty_strings()),
-        _values_entry("unpriced_model", 2, "unpriced_model"),
-        _values_entry("incomplete_price", 3, "incomplete_price"),
-    ])
-
-
-def attempts_gate_row(calls: DataFrame, harness_rates: DataFrame, model_rates: DataFrame, model_prices: DataFrame) -> DataFrame:
-    """Every coverage check of an attempts write as ordered report rows, from
-    one aggregate: unknown harness, NULL model, unknown model, unpriced
-    model, incomplete price."""
-    row = coverage_row(calls, harness_rates, model_rates, model_prices)
-    return _report_from_row(row, [
-        _values_entry("unknown_harness", 1, "unknown_harness"),
-        ("null_model", 2, F.col("null_models").cast("long"), empty_strings()),
-        _values_entry("unknown_model", 3, "unknown_model"),
-        _values_entry("unpriced_model", 4, "unpriced_model"),
-        _values_entry("incomplete_price", 5, "incomplete_price"),
+        values_entry("unpriced_model", 2, "unpriced_model"),
+        values_entry("incomplete_price", 3, "incomplete_price"),
     ])
 
 

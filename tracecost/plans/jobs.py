@@ -33,13 +33,39 @@ ANALYST_VIEW = "analyst_attempts"
 
 def attempts_gate(plan: AttemptPlan, rates: RateTables) -> DataFrame:
     """Every check an attempts write needs, as one report in raising order:
-    rate and price coverage, unique call ids, NULL synthetic times, timing
-    inversions. Two aggregates over the persisted calls, one job."""
-    coverage = checks.attempts_gate_row(plan.scored, rates.harness_rates, rates.model_rates, rates.model_prices)
-    return (
-        coverage.unionByName(checks.unique_call_report(plan.scored).withColumn("position", F.lit(6)))
-        .unionByName(checks.timing_report_rows(checks.timing_gate(plan.enriched)).withColumn("position", F.col("position") + 2))
+    unknown harness, NULL model, unknown model, unpriced model, incomplete
+    price, repeated call id, NULL synthetic times, timing inversions.
+
+    The rate and price lookups are already on each attempt, so coverage and
+    timing are one aggregate over the attempts; only the call-id check needs
+    its own per-key aggregate.
+    """
+    a = plan.enriched
+    real, synthetic = ~F.col("is_synthetic_retry"), F.col("is_synthetic_retry")
+    model = F.col("model_request")
+    row = a.agg(
+        checks.sorted_set(F.col("harness"), real & F.col("harness_rate").isNull()).alias("unknown_harness"),
+        F.count_if(real & model.isNull()).alias("null_models"),
+        checks.sorted_set(model, real & model.isNotNull() & F.col("model_rate").isNull()).alias("unknown_model"),
+        checks.sorted_set(model, real & model.isNotNull() & F.col("price_listed").isNull()).alias("unpriced_model"),
+        checks.sorted_set(
+            model, real & F.col("price_listed").isNotNull() & (F.col("input_price").isNull() | F.col("output_price").isNull())
+        ).alias("incomplete_price"),
+        F.count_if(synthetic & (F.col("start_time").isNull() | F.col("end_time").isNull())).alias("null_synthetic_times"),
+        F.count_if(synthetic & F.coalesce(F.col("end_time") >= F.col("real_start_time"), F.lit(False))).alias("inversions"),
     )
+    row = checks.combine_rows([row, checks.key_violations(plan.scored, "call_id").withColumnRenamed("violations", "repeated_calls")])
+    none = checks.empty_strings()
+    return checks.report_from_row(row, [
+        checks.values_entry("unknown_harness", 1, "unknown_harness"),
+        ("null_model", 2, F.col("null_models").cast("long"), none),
+        checks.values_entry("unknown_model", 3, "unknown_model"),
+        checks.values_entry("unpriced_model", 4, "unpriced_model"),
+        checks.values_entry("incomplete_price", 5, "incomplete_price"),
+        ("unique_call_id", 6, F.col("repeated_calls").cast("long"), none),
+        ("null_synthetic_timestamps", 7, F.col("null_synthetic_times").cast("long"), none),
+        ("timing_inversions", 8, F.col("inversions").cast("long"), none),
+    ])
 
 
 @dataclass
