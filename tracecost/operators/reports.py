@@ -320,24 +320,22 @@ def retry_overlap_report(enriched: DataFrame) -> DataFrame:
     """Synthetic retries that cross a UTC midnight from their real call, or
     start before an earlier real call of the same session has ended.
 
-    The earlier calls' latest end comes from a range window over each
-    session's real calls ordered by start; rows with equal start are not
-    'earlier'. A session's calls came from one input row, so a partition
-    holds a bounded group.
+    Real and synthetic rows share one window per session, ordered by the
+    original start of the real call: the running latest end of real calls
+    that started strictly earlier (a range frame ending one microsecond
+    before) is what each retry is compared with, so no join is needed. A
+    session's calls came from one input row, so a window partition holds a
+    bounded group.
     """
-    real = enriched.where(_real()).select(
-        "task_id", "call_id", "start_time", "end_time", "is_selected_for_injection"
-    )
-    frame = Window.partitionBy("task_id").orderBy(F.unix_micros("start_time")).rangeBetween(Window.unboundedPreceding, -1)
-    prior = real.withColumn(
-        "earlier_end", F.max(F.when(F.col("start_time").isNotNull(), F.col("end_time"))).over(frame)
-    ).where("is_selected_for_injection").select("call_id", "task_id", "earlier_end", F.col("start_time").alias("real_start"))
-    synthetic = enriched.where(_synthetic()).select("attempt_id", "call_id", "task_id", F.col("start_time").alias("retry_start"))
-    joined = synthetic.join(prior, ["task_id", "call_id"], "left")
-    return joined.select(
+    key = F.unix_micros(F.col("real_start_time"))
+    frame = Window.partitionBy("task_id").orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+    real_end = F.when(_real() & F.col("real_start_time").isNotNull(), F.col("end_time"))
+    rows = enriched.select("attempt_id", "call_id", "task_id", "is_synthetic_retry", "start_time", "end_time", "real_start_time")
+    flagged = rows.withColumn("earlier_end", F.max(real_end).over(frame)).where(_synthetic())
+    return flagged.select(
         "attempt_id", "call_id", "task_id",
-        F.coalesce(utc_date(F.col("retry_start")) != utc_date(F.col("real_start")), F.lit(False)).alias("crosses_midnight"),
-        F.coalesce(F.col("earlier_end") > F.col("retry_start"), F.lit(False)).alias("overlaps_earlier_call"),
+        F.coalesce(utc_date(F.col("start_time")) != utc_date(F.col("real_start_time")), F.lit(False)).alias("crosses_midnight"),
+        F.coalesce(F.col("earlier_end") > F.col("start_time"), F.lit(False)).alias("overlaps_earlier_call"),
     )
 
 
