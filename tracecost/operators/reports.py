@@ -45,12 +45,11 @@ def _cost() -> Column:
 def cost_summary(attempts: DataFrame) -> DataFrame:
     """Total cost, synthetic cost and its percentage share (0 when the total is 0)."""
     agg = attempts.agg(money_sum_or_zero(_cost()).alias("t"), money_sum_or_zero(F.when(_synthetic(), _cost())).alias("s"))
-    share = F.coalesce(F.try_divide(F.col("s") * 100, F.col("t")), F.lit(0))
-    return agg.select(
-        to_usd(F.col("t")).alias("total_cost_usd"),
-        to_usd(F.col("s")).alias("synthetic_cost_usd"),
-        share.cast("double").alias("synthetic_share_pct"),
-    )
+    # the share is unrounded: divide the exact totals as doubles, since a
+    # decimal quotient would keep only six places
+    total, synthetic = to_usd(F.col("t")), to_usd(F.col("s"))
+    share = F.when(F.col("t") == 0, F.lit(0.0)).otherwise(synthetic * 100 / total)
+    return agg.select(total.alias("total_cost_usd"), synthetic.alias("synthetic_cost_usd"), share.alias("synthetic_share_pct"))
 
 
 def cost_by_model(attempts: DataFrame) -> DataFrame:
