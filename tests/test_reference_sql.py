@@ -46,3 +46,35 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert len(g) == len(e) and all(same(x, y) for x, y in zip(g, e)), (g, e)
+
+
+def test_reference_hashes_match_published_vectors():
+    """The SQL statements of XXH64, CRC-32 and MD5 draws give the known values for 'span1'."""
+    from tracecost.plans import attempts_sql as sql
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE ids AS SELECT 'span1' AS call_id")
+    xx = con.execute(f"WITH {sql._draw_ctes([42, 43, 44])} SELECT k, h FROM hashes ORDER BY k").fetchall()
+    assert xx[0] == (42, 1552913944734527419)
+    assert (xx[0][1] % 1000000, xx[1][1] % 4000, xx[2][1] % 9000) == (527419, 1108, 8233)
+    for mode, expected in [
+        ("crc32", {"select": 2629054210, "duration": 2075997818, "buffer": 787471083, "error_type": 3529202866}),
+        ("md5", {"select": 3645386323, "duration": 2005438737, "buffer": 1270915552, "error_type": 3624474057}),
+    ]:
+        rows = con.execute(f"WITH {sql._text_hash_ctes(mode)} SELECT purpose, h FROM {mode}_hashes").fetchall()
+        assert dict(rows) == expected
+
+
+def test_reference_xxhash_matches_engine_on_many_lengths(spark):
+    """XXH64 in SQL equals the engine's xxhash64 for texts of 0 to 31 bytes, multibyte ones included."""
+    from pyspark.sql import functions as F
+
+    from tracecost.plans import attempts_sql as sql
+
+    texts = ["", "a", "abc", "abcd", "abcdefg", "abcdefgh", "é", "ab中cd", "0123456789abcdef", "x" * 31, "ü" * 15]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE ids AS SELECT unnest(?) AS call_id", [texts])
+    got = dict(con.execute(f"WITH {sql._draw_ctes([42])} SELECT call_id, h FROM hashes").fetchall())
+    df = spark.createDataFrame([(t,) for t in texts], "call_id string")
+    want = dict(df.select("call_id", F.xxhash64("call_id", F.lit(42).cast("int"))).collect())
+    assert got == want

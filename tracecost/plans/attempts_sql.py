@@ -15,6 +15,10 @@ rotation is a multiply plus an integer division. `list_reduce` walks the
 more (XXH64's four-lane path) raise an error rather than hash wrongly; span
 ids are 16 characters.
 
+The local-script draws hash the text '42:{purpose}:{call_id}' with CRC-32
+(reflected polynomial 0xEDB88320, one bit per `list_reduce` step, each byte
+followed by seven zero steps) or take the first 32 bits of its MD5.
+
 Money follows the library's rules: costs are summed as DECIMAL(28,12), and a
 ratio is rounded half-up first to 12 and then to 6 places with integer
 arithmetic on units of 1e-12 dollars.
@@ -113,6 +117,51 @@ hashes AS (
 )"""
 
 
+# CRC-32 polynomial (reflected form of 0x04C11DB7) and 2^32.
+CRC32_POLYNOMIAL = 3988292384
+TWO_POW_32 = 4294967296
+PURPOSES = ("select", "duration", "buffer", "error_type")
+
+
+def _text_hash_ctes(mode: str) -> str:
+    """CTEs from `ids(call_id)` to `{mode}_hashes(call_id, purpose, h)`:
+    CRC-32 or the first 32 bits of MD5 of '42:{purpose}:{call_id}'."""
+    purposes = ", ".join(f"('{p}')" for p in PURPOSES)
+    texts = f"""{mode}_texts AS (
+    SELECT call_id, purpose, '{SEED}:' || purpose || ':' || call_id AS t
+    FROM ids CROSS JOIN (VALUES {purposes}) AS purposes(purpose)
+)"""
+    if mode == "md5":
+        return texts + f""",
+md5_hashes AS (SELECT call_id, purpose, ('0x' || substr(md5(t), 1, 8))::BIGINT AS h FROM md5_texts)"""
+    return texts + f""",
+crc32_hashes AS (
+    SELECT call_id, purpose,
+           xor(list_reduce(list_prepend({TWO_POW_32 - 1}::BIGINT,
+                                        flatten(list_transform(range(strlen(t)),
+                                                               lambda i: [('0x' || substr(hex(t), 2 * i + 1, 2))::BIGINT, 0, 0, 0, 0, 0, 0, 0]))),
+                           lambda a, b: xor(xor(a, b) >> 1, (xor(a, b) & 1) * {CRC32_POLYNOMIAL})),
+               {TWO_POW_32 - 1}) AS h
+    FROM crc32_texts
+)"""
+
+
+def _text_draws_cte(mode: str) -> str:
+    """`{mode}_draws(call_id, u_select, d_micros, b_micros, error_index)`:
+    durations floored to the microsecond."""
+    def h(p: str) -> str:
+        return f"max(CASE WHEN purpose = '{p}' THEN h END)"
+
+    return f"""{mode}_draws AS (
+    SELECT call_id,
+           {h('select')}::DOUBLE / {TWO_POW_32} AS u_select,
+           1000000 + (4000000 * {h('duration')}) // {TWO_POW_32} AS d_micros,
+           1000000 + (9000000 * {h('buffer')}) // {TWO_POW_32} AS b_micros,
+           least((3 * {h('error_type')}) // {TWO_POW_32}, 2) AS error_index
+    FROM {mode}_hashes GROUP BY call_id
+)"""
+
+
 def _pmod(h: str, m: int) -> str:
     return f"((({h}) % {m}) + {m}) % {m}"
 
@@ -229,7 +278,7 @@ _COST_GROUPS = f"""cost_groups AS (
     SELECT model_request, harness,
            coalesce({_money('execution_cost_usd')}, 0) AS total,
            coalesce({_money("CASE WHEN outcome_state = 'SUCCESS' THEN execution_cost_usd END")}, 0) AS successful,
-           count_if(outcome_state = 'SUCCESS') AS successful_calls,
+           count_if(outcome_state = 'SUCCESS')::BIGINT AS successful_calls,
            count(*) AS total_calls,
            coalesce({_money('CASE WHEN is_synthetic_retry THEN execution_cost_usd END')}, 0) AS wasted
     FROM attempts GROUP BY model_request, harness
@@ -258,7 +307,7 @@ groups AS (
     SELECT model_request, harness,
            {_money('cost_if_null_tokens')} AS total,
            {_money("CASE WHEN outcome_state = 'SUCCESS' THEN cost_if_null_tokens ELSE 0 END")} AS successful,
-           count_if(outcome_state = 'SUCCESS') AS successful_calls,
+           count_if(outcome_state = 'SUCCESS')::BIGINT AS successful_calls,
            count(*) AS total_calls,
            {_money('CASE WHEN is_synthetic_retry THEN cost_if_null_tokens ELSE 0 END')} AS wasted
     FROM attempts GROUP BY model_request, harness
@@ -277,7 +326,7 @@ _DAILY = f"""daily AS (
     FROM (
         SELECT model_request, timezone('UTC', start_time)::DATE AS call_date,
                coalesce({_money('execution_cost_usd')}, 0) AS total,
-               count_if(outcome_state = 'SUCCESS') AS daily_successful_calls
+               count_if(outcome_state = 'SUCCESS')::BIGINT AS daily_successful_calls
         FROM attempts GROUP BY ALL
     )
 ),
@@ -307,14 +356,14 @@ FROM anomalies
 """
 
 ANOMALY_COUNTS = f"""{ATTEMPTS_PREFIX}, {_DAILY}
-SELECT model_request, count(*) AS days, count_if(is_anomaly) AS anomalies, count_if(baseline_unreliable) AS unreliable_baselines,
+SELECT model_request, count(*) AS days, count_if(is_anomaly)::BIGINT AS anomalies, count_if(baseline_unreliable)::BIGINT AS unreliable_baselines,
        min(call_date) AS first_day, max(call_date) AS last_day
 FROM anomalies GROUP BY model_request
 """
 
 _SESSIONS = """session_rows AS (
     SELECT task_id, bool_or(success) AS session_success, count(*) AS total_calls,
-           count_if(outcome_state = 'SUCCESS') AS successful_calls
+           count_if(outcome_state = 'SUCCESS')::BIGINT AS successful_calls
     FROM real_attempts GROUP BY task_id
 ),
 outcomes AS (
@@ -328,8 +377,8 @@ SELECT * FROM outcomes
 """
 
 OUTCOME_RECONCILIATION = f"""{ATTEMPTS_PREFIX}, {_SESSIONS}
-SELECT count(*) AS total_sessions, count_if(NOT fully_aligned) AS mismatched_sessions,
-       CASE WHEN count(*) > 0 THEN ((20000 * count_if(NOT fully_aligned) + count(*)) // (2 * count(*)))::DOUBLE / 100 END
+SELECT count(*) AS total_sessions, count_if(NOT fully_aligned)::BIGINT AS mismatched_sessions,
+       CASE WHEN count(*) > 0 THEN ((20000 * count_if(NOT fully_aligned)::BIGINT + count(*)) // (2 * count(*)))::DOUBLE / 100 END
            AS mismatch_rate_pct
 FROM outcomes
 """
@@ -351,9 +400,9 @@ FROM totals
 """
 
 INJECTION_SUMMARY = f"""{ATTEMPTS_PREFIX}
-SELECT count_if(NOT is_synthetic_retry) AS real_rows, count_if(is_synthetic_retry) AS synthetic_rows,
-       CASE WHEN count_if(NOT is_synthetic_retry) = 0 THEN 0
-            ELSE count_if(is_synthetic_retry) / count_if(NOT is_synthetic_retry) END AS injection_rate,
+SELECT count_if(NOT is_synthetic_retry)::BIGINT AS real_rows, count_if(is_synthetic_retry)::BIGINT AS synthetic_rows,
+       CASE WHEN count_if(NOT is_synthetic_retry)::BIGINT = 0 THEN 0
+            ELSE count_if(is_synthetic_retry)::BIGINT / count_if(NOT is_synthetic_retry)::BIGINT END AS injection_rate,
        (SELECT avg(failure_rate) FROM model_rates) AS mean_model_rate
 FROM attempts
 """
@@ -362,10 +411,10 @@ DRIFT_BY_HARNESS = f"""{ATTEMPTS_PREFIX}
 SELECT a.harness, n, actual_rate, expected_rate, h.failure_rate AS configured_rate, actual_rate - expected_rate AS drift,
        abs(actual_rate - expected_rate) > 0.05 AS drift_flag
 FROM (
-    SELECT harness, count_if(NOT is_synthetic_retry) AS n,
-           count_if(is_synthetic_retry) / count_if(NOT is_synthetic_retry) AS actual_rate,
+    SELECT harness, count_if(NOT is_synthetic_retry)::BIGINT AS n,
+           count_if(is_synthetic_retry)::BIGINT / count_if(NOT is_synthetic_retry)::BIGINT AS actual_rate,
            avg(CASE WHEN NOT is_synthetic_retry THEN injection_probability END) AS expected_rate
-    FROM attempts GROUP BY harness HAVING count_if(NOT is_synthetic_retry) > 0
+    FROM attempts GROUP BY harness HAVING count_if(NOT is_synthetic_retry)::BIGINT > 0
 ) a LEFT JOIN harness_rates h ON a.harness = h.harness
 """
 
@@ -376,10 +425,10 @@ FROM (
     SELECT a.*, m.failure_rate AS configured_rate, m.failure_rate / mean_rate.mean_model_rate AS relative_risk_raw,
            least(greatest(m.failure_rate / mean_rate.mean_model_rate, 0.5), 2.0) AS relative_risk
     FROM (
-        SELECT model_request, count_if(NOT is_synthetic_retry) AS n,
-               count_if(is_synthetic_retry) / count_if(NOT is_synthetic_retry) AS actual_rate,
+        SELECT model_request, count_if(NOT is_synthetic_retry)::BIGINT AS n,
+               count_if(is_synthetic_retry)::BIGINT / count_if(NOT is_synthetic_retry)::BIGINT AS actual_rate,
                avg(CASE WHEN NOT is_synthetic_retry THEN injection_probability END) AS expected_rate
-        FROM attempts GROUP BY model_request HAVING count_if(NOT is_synthetic_retry) > 0
+        FROM attempts GROUP BY model_request HAVING count_if(NOT is_synthetic_retry)::BIGINT > 0
     ) a LEFT JOIN model_rates m ON a.model_request = m.model CROSS JOIN mean_rate
 )
 """
@@ -388,10 +437,10 @@ DRIFT_BY_PAIR = f"""{ATTEMPTS_PREFIX}
 SELECT harness, model_request, n, expected_rate, actual_rate, actual_rate - expected_rate AS drift,
        abs(actual_rate - expected_rate) > 0.05 AS drift_flag
 FROM (
-    SELECT harness, model_request, count_if(NOT is_synthetic_retry) AS n,
+    SELECT harness, model_request, count_if(NOT is_synthetic_retry)::BIGINT AS n,
            max(injection_probability) AS expected_rate,
-           count_if(is_synthetic_retry) / count_if(NOT is_synthetic_retry) AS actual_rate
-    FROM attempts GROUP BY harness, model_request HAVING count_if(NOT is_synthetic_retry) > 0
+           count_if(is_synthetic_retry)::BIGINT / count_if(NOT is_synthetic_retry)::BIGINT AS actual_rate
+    FROM attempts GROUP BY harness, model_request HAVING count_if(NOT is_synthetic_retry)::BIGINT > 0
 )
 """
 
@@ -400,7 +449,7 @@ SELECT s.shard, s.sessions, coalesce(a.spans, 0) AS spans, coalesce(a.synthetic_
        coalesce(a.spans, 0) + coalesce(a.synthetic_rows, 0) AS total_rows, coalesce(a.cost, 0)::DOUBLE AS cost_usd
 FROM (SELECT shard, count(*) AS sessions FROM agent_sessions GROUP BY shard) s
 LEFT JOIN (
-    SELECT shard, count_if(NOT is_synthetic_retry) AS spans, count_if(is_synthetic_retry) AS synthetic_rows,
+    SELECT shard, count_if(NOT is_synthetic_retry)::BIGINT AS spans, count_if(is_synthetic_retry)::BIGINT AS synthetic_rows,
            {_money('execution_cost_usd')} AS cost
     FROM attempts GROUP BY shard
 ) a ON s.shard = a.shard
@@ -409,17 +458,17 @@ LEFT JOIN (
 COST_BY_RUN = f"""{ATTEMPTS_PREFIX}
 SELECT s.run_id, s.sessions, s.successful_sessions, coalesce(a.attempts, 0) AS attempts,
        coalesce(a.synthetic_attempts, 0) AS synthetic_attempts, coalesce(a.cost, 0)::DOUBLE AS total_cost_usd
-FROM (SELECT run_id, count(*) AS sessions, count_if(coalesce(success, false)) AS successful_sessions FROM agent_sessions GROUP BY run_id) s
+FROM (SELECT run_id, count(*) AS sessions, count_if(coalesce(success, false))::BIGINT AS successful_sessions FROM agent_sessions GROUP BY run_id) s
 LEFT JOIN (
-    SELECT run_id, count(*) AS attempts, count_if(is_synthetic_retry) AS synthetic_attempts, {_money('execution_cost_usd')} AS cost
+    SELECT run_id, count(*) AS attempts, count_if(is_synthetic_retry)::BIGINT AS synthetic_attempts, {_money('execution_cost_usd')} AS cost
     FROM attempts GROUP BY run_id
 ) a ON s.run_id = a.run_id
 """
 
 NULL_TOKEN_IMPACT = f"""{ATTEMPTS_PREFIX}
-SELECT model_request, count(*) AS attempts, count_if(input_tokens IS NULL) AS null_input,
-       count_if(output_tokens IS NULL) AS null_output,
-       count_if(input_tokens IS NULL OR output_tokens IS NULL) AS costless_if_null,
+SELECT model_request, count(*) AS attempts, count_if(input_tokens IS NULL)::BIGINT AS null_input,
+       count_if(output_tokens IS NULL)::BIGINT AS null_output,
+       count_if(input_tokens IS NULL OR output_tokens IS NULL)::BIGINT AS costless_if_null,
        coalesce({_money('CASE WHEN (input_tokens IS NULL) <> (output_tokens IS NULL) THEN execution_cost_usd END')}, 0)::DOUBLE
            AS cost_of_partial
 FROM attempts GROUP BY model_request
@@ -430,15 +479,15 @@ SELECT benchmark, harness, total::DOUBLE AS total_cost_usd, successful_calls, to
        {_ratio('total', 'successful_calls')} AS cost_per_success
 FROM (
     SELECT benchmark, harness, coalesce({_money('execution_cost_usd')}, 0) AS total,
-           count_if(outcome_state = 'SUCCESS') AS successful_calls, count(*) AS total_calls,
+           count_if(outcome_state = 'SUCCESS')::BIGINT AS successful_calls, count(*) AS total_calls,
            coalesce({_money('CASE WHEN is_synthetic_retry THEN execution_cost_usd END')}, 0) AS wasted
     FROM attempts GROUP BY benchmark, harness
 )
 """
 
 TIMING_INVERSIONS = f"""{ATTEMPTS_PREFIX}
-SELECT count(*) AS synthetic_rows, count_if(start_time IS NULL OR end_time IS NULL) AS null_timestamps,
-       count_if(coalesce(end_time >= real_start_time, false)) AS inversions
+SELECT count(*) AS synthetic_rows, count_if(start_time IS NULL OR end_time IS NULL)::BIGINT AS null_timestamps,
+       count_if(coalesce(end_time >= real_start_time, false))::BIGINT AS inversions
 FROM synthetic_attempts
 """
 
@@ -454,13 +503,13 @@ FROM synthetic_attempts s
 
 CONSERVATION_CHECK = f"""{ATTEMPTS_PREFIX}
 SELECT 'calls_equal_spans' AS "check",
-       (SELECT coalesce(sum(len(list_filter(spans, lambda s: s IS NOT NULL))), 0) FROM agent_sessions)::BIGINT AS expected,
+       (SELECT coalesce(sum(len(list_filter(spans, lambda s: s IS NOT NULL))), 0)::BIGINT FROM agent_sessions) AS expected,
        (SELECT count(*) FROM calls) AS actual
 UNION ALL
 SELECT 'audit_equals_real_attempts', (SELECT count(*) FROM real_attempts), (SELECT count(*) FROM scored)
 UNION ALL
 SELECT 'attempts_equal_calls_plus_picks',
-       (SELECT count(*) FROM calls) + (SELECT count_if(u_select < injection_probability) FROM scored),
+       (SELECT count(*) FROM calls) + (SELECT count_if(u_select < injection_probability)::BIGINT FROM scored),
        (SELECT count(*) FROM attempts)
 """
 
@@ -468,9 +517,9 @@ COST_INTEGRITY_CHECK = f"""{ATTEMPTS_PREFIX}, {_COST_GROUPS},
 total AS (SELECT sum(execution_cost_usd::DECIMAL(28,12))::DOUBLE AS t FROM attempts),
 by_model AS (SELECT sum(c) AS t FROM (SELECT sum(execution_cost_usd::DECIMAL(28,12))::DOUBLE AS c FROM attempts GROUP BY model_request)),
 mart AS (SELECT sum(total_cost_usd) AS t FROM cost_mart)
-SELECT 'no_null_cost' AS "check", count_if(execution_cost_usd IS NULL) AS violations FROM attempts
-UNION ALL SELECT 'no_negative_cost', count_if(coalesce(execution_cost_usd < 0, false)) FROM attempts
-UNION ALL SELECT 'no_nan_cost', count_if(coalesce(isnan(execution_cost_usd), false)) FROM attempts
+SELECT 'no_null_cost' AS "check", count_if(execution_cost_usd IS NULL)::BIGINT AS violations FROM attempts
+UNION ALL SELECT 'no_negative_cost', count_if(coalesce(execution_cost_usd < 0, false))::BIGINT FROM attempts
+UNION ALL SELECT 'no_nan_cost', count_if(coalesce(isnan(execution_cost_usd), false))::BIGINT FROM attempts
 UNION ALL SELECT 'total_equals_sum_by_model', (abs(total.t - by_model.t) > 1e-6)::BIGINT FROM total, by_model
 UNION ALL SELECT 'mart_equals_attempts', (abs(total.t - mart.t) > 1e-6)::BIGINT FROM total, mart
 """
@@ -500,7 +549,7 @@ per_seed AS (
     SELECT model_request, harness, k,
            coalesce({_money('real_cost')}, 0) + coalesce({_money(f"CASE WHEN {_pmod('h', 1000000)}::DOUBLE / 1e6 < p THEN synthetic_cost END")}, 0) AS total,
            coalesce({_money(f"CASE WHEN {_pmod('h', 1000000)}::DOUBLE / 1e6 < p THEN synthetic_cost END")}, 0) AS wasted,
-           count_if(coalesce(status_code = 1, false)) AS successful_calls
+           count_if(coalesce(status_code = 1, false))::BIGINT AS successful_calls
     FROM priced JOIN hashes USING (call_id)
     GROUP BY model_request, harness, k
 ),
@@ -512,6 +561,103 @@ FROM ratios GROUP BY model_request, harness
 """
 
 
+_STAGE_COLUMNS = """shard, task_id, run_id, trace_id, call_id, attempt_id, span_index, span_name, start_time, end_time,
+       status_code, status_message, model_request, model_response, provider, harness, benchmark, input_tokens,
+       output_tokens, input_message_length, output_message_length, has_tool_definitions, success, agent_cost,
+       execution_time, is_synthetic_retry, error_type"""
+
+FLATTEN_STAGE = f"""WITH calls AS (
+{_CALLS}
+)
+SELECT shard, task_id, run_id, trace_id, call_id, call_id || '_attempt_1' AS attempt_id, parent_span_id, span_index, span_name,
+       start_time, end_time, status_code, status_message, model_request, model_response, provider, harness, benchmark,
+       benchmark_subset, input_tokens, output_tokens, input_message_length, output_message_length, has_tool_definitions,
+       success, agent_cost, execution_time
+FROM calls
+"""
+
+# The local-script settings: CRC-32 draws, error types, picked real calls moved later by the retry's duration.
+_LOCAL_PREFIX = f"""WITH calls AS (
+{_CALLS}
+),
+ids AS (SELECT DISTINCT call_id FROM calls),
+{_text_hash_ctes('crc32')},
+{_text_draws_cte('crc32')},
+mean_rate AS (SELECT avg(failure_rate) AS mean_model_rate FROM model_rates),
+local_scored AS (
+    SELECT c.*, d.u_select, d.d_micros, d.b_micros, d.error_index,
+           d.u_select < least(hr.failure_rate * least(greatest(mr.failure_rate / mean_rate.mean_model_rate, 0.5), 2.0), 0.95) AS picked,
+           pr.input_token_price_per_million AS input_price, pr.output_token_price_per_million AS output_price
+    FROM calls c
+    LEFT JOIN crc32_draws d USING (call_id)
+    LEFT JOIN harness_rates hr ON c.harness = hr.harness
+    LEFT JOIN model_rates mr ON c.model_request = mr.model
+    LEFT JOIN model_prices pr ON c.model_request = pr.model
+    CROSS JOIN mean_rate
+),
+augmented AS (
+    SELECT shard, task_id, run_id, trace_id, call_id, call_id || '_attempt_1' AS attempt_id, span_index, span_name,
+           CASE WHEN picked THEN start_time + to_microseconds(d_micros) ELSE start_time END AS start_time,
+           CASE WHEN picked THEN end_time + to_microseconds(d_micros) ELSE end_time END AS end_time,
+           status_code, status_message, model_request, model_response, provider, harness, benchmark, input_tokens,
+           output_tokens, input_message_length, output_message_length, has_tool_definitions, success, agent_cost,
+           execution_time, false AS is_synthetic_retry, NULL::VARCHAR AS error_type, input_price, output_price
+    FROM local_scored
+    UNION ALL
+    SELECT shard, task_id, run_id, trace_id, call_id, call_id || '_attempt_0', span_index, span_name,
+           start_time - to_microseconds(d_micros + b_micros), start_time - to_microseconds(b_micros),
+           2, 'synthetic_failure', model_request, model_response, provider, harness, benchmark, input_tokens,
+           0::BIGINT, input_message_length, 0::BIGINT, has_tool_definitions, success, agent_cost,
+           execution_time, true, {ERROR_TYPES_SQL}[error_index + 1], input_price, output_price
+    FROM local_scored WHERE picked
+)"""
+
+INJECT_STAGE = f"""{_LOCAL_PREFIX}
+SELECT {_STAGE_COLUMNS} FROM augmented
+"""
+
+PRICE_STAGE = f"""{_LOCAL_PREFIX}
+SELECT {_STAGE_COLUMNS},
+       coalesce(input_tokens, 0) / 1e6 * input_price + coalesce(output_tokens, 0) / 1e6 * output_price AS execution_cost_usd
+FROM augmented
+"""
+
+ERROR_TYPE_MIX = f"""{_LOCAL_PREFIX}
+SELECT error_type, count(*) AS synthetic_rows,
+       min(epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS min_retry_sec,
+       max(epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS max_retry_sec
+FROM augmented WHERE is_synthetic_retry GROUP BY error_type
+"""
+
+
+def _round6(units: str) -> str:
+    """Half-up round to 6 places of a non-negative amount in units of 1e-12."""
+    return f"((2 * ({units}) + 1000000) // 2000000)::DOUBLE / 1e6"
+
+
+HASH_MODE_AGREEMENT = f"""{ATTEMPTS_PREFIX},
+{_text_hash_ctes('crc32')},
+{_text_draws_cte('crc32')},
+{_text_hash_ctes('md5')},
+{_text_draws_cte('md5')},
+modes AS (
+    SELECT s.injection_probability,
+           coalesce(s.input_tokens, 0) / 1e6 * s.input_price + coalesce(s.output_tokens, 0) / 1e6 * s.output_price AS real_cost,
+           coalesce(s.input_tokens, 0) / 1e6 * s.input_price + 0 / 1e6 * s.output_price AS synthetic_cost,
+           coalesce(s.u_select < s.injection_probability, false) AS pick_xxhash64,
+           coalesce(c.u_select < s.injection_probability, false) AS pick_crc32,
+           coalesce(m.u_select < s.injection_probability, false) AS pick_md5
+    FROM scored s LEFT JOIN crc32_draws c USING (call_id) LEFT JOIN md5_draws m USING (call_id)
+),
+sums AS (
+    SELECT {_units(_money('real_cost'))} AS real_units,
+           {', '.join(f"{_units(f'coalesce({_money(f"CASE WHEN pick_{m} THEN synthetic_cost END")}, 0)')} AS w_{m}, count_if(pick_{m})::BIGINT AS n_{m}, count_if(pick_{m} AND pick_xxhash64)::BIGINT AS c_{m}" for m in ("xxhash64", "crc32", "md5"))}
+    FROM modes
+)
+{" UNION ALL ".join(f"SELECT '{m}' AS hash_mode, n_{m} AS synthetic_rows, {_round6(f'real_units + w_{m}')} AS total_cost_usd, {_round6(f'w_{m}')} AS wasted_retry_cost_usd, c_{m} AS picked_in_common FROM sums" for m in ("xxhash64", "crc32", "md5"))}
+"""
+
+
 def attempt_queries() -> dict[str, str]:
     """Reference SQL of every query above, by query name."""
     return {
@@ -544,4 +690,9 @@ def attempt_queries() -> dict[str, str]:
         "conservation_check": CONSERVATION_CHECK,
         "cost_integrity_check": COST_INTEGRITY_CHECK,
         "seed_spread_cost_per_success": SEED_SPREAD_COST_PER_SUCCESS,
+        "flatten_stage": FLATTEN_STAGE,
+        "inject_stage": INJECT_STAGE,
+        "price_stage": PRICE_STAGE,
+        "error_type_mix": ERROR_TYPE_MIX,
+        "hash_mode_agreement": HASH_MODE_AGREEMENT,
     }
