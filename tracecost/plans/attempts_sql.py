@@ -658,6 +658,107 @@ sums AS (
 """
 
 
+def _violations(mart: str, test: str, table: str, failing: str) -> str:
+    return f"SELECT '{mart}' AS mart, '{test}' AS test, count_if({failing})::BIGINT AS violations FROM {table}"
+
+
+def _not_null(mart: str, table: str, column: str) -> str:
+    return _violations(mart, f"{column}_not_null", table, f"{column} IS NULL")
+
+
+def _expression(mart: str, test: str, table: str, expression: str) -> str:
+    """An expression test fails a row only when the expression is false; NULL passes."""
+    return _violations(mart, test, table, f"NOT coalesce({expression}, true)")
+
+
+_RECONCILIATION = """reconciliation AS (
+    SELECT count(*) AS total_sessions, count_if(NOT fully_aligned)::BIGINT AS mismatched_sessions,
+           CASE WHEN count(*) > 0 THEN ((20000 * count_if(NOT fully_aligned) + count(*)) // (2 * count(*)))::DOUBLE / 100 END
+               AS mismatch_rate_pct
+    FROM outcomes
+)"""
+
+_MART_TESTS = f"""mart_tests AS (
+    {_not_null('cost_per_success', 'cost_mart', 'model_request')}
+    UNION ALL {_not_null('cost_per_success', 'cost_mart', 'harness')}
+    UNION ALL {_not_null('cost_per_success', 'cost_mart', 'total_cost_usd')}
+    UNION ALL {_not_null('cost_per_success', 'cost_mart', 'successful_calls')}
+    UNION ALL {_expression('cost_per_success', 'calls_within_total', 'cost_mart', 'successful_calls <= total_calls')}
+    UNION ALL {_expression('cost_per_success', 'total_covers_success', 'cost_mart', 'total_cost_usd >= successful_cost_usd')}
+    UNION ALL {_expression('cost_per_success', 'waste_non_negative', 'cost_mart', 'wasted_retry_cost_usd >= 0')}
+    UNION ALL {_not_null('cost_anomalies', 'anomalies', 'model_request')}
+    UNION ALL {_not_null('cost_anomalies', 'anomalies', 'call_date')}
+    UNION ALL {_expression('cost_anomalies', 'successes_non_negative', 'anomalies', 'daily_successful_calls >= 0')}
+    UNION ALL {_expression('cost_anomalies', 'no_anomaly_on_unreliable', 'anomalies', 'NOT (is_anomaly AND baseline_unreliable)')}
+    UNION ALL {_expression('cost_anomalies', 'no_anomaly_without_stddev', 'anomalies', 'NOT (is_anomaly AND rolling_7day_stddev IS NULL)')}
+    UNION ALL {_not_null('outcome_reconciliation', 'reconciliation', 'total_sessions')}
+    UNION ALL {_not_null('outcome_reconciliation', 'reconciliation', 'mismatch_rate_pct')}
+    UNION ALL {_expression('outcome_reconciliation', 'rate_in_range', 'reconciliation', 'mismatch_rate_pct BETWEEN 0 AND 100')}
+    UNION ALL {_expression('outcome_reconciliation', 'mismatched_within_total', 'reconciliation', 'mismatched_sessions <= total_sessions')}
+    UNION ALL {_expression('outcome_reconciliation', 'sessions_expected', 'reconciliation',
+                           'total_sessions = (SELECT count(DISTINCT task_id) FROM real_attempts)')}
+),
+mart_rows AS (
+    SELECT 'cost_per_success' AS mart, (SELECT count(*) FROM cost_mart) AS rows, 7 AS tests_run
+    UNION ALL SELECT 'cost_anomalies', (SELECT count(*) FROM anomalies), 5
+    UNION ALL SELECT 'outcome_reconciliation', (SELECT count(*) FROM reconciliation), 5
+),
+mart_report AS (
+    SELECT r.mart, r.rows, r.tests_run::INTEGER AS tests_run,
+           (SELECT count_if(violations > 0) FROM mart_tests t WHERE t.mart = r.mart)::INTEGER AS tests_failed
+    FROM mart_rows r
+)"""
+
+_MARTS_PREFIX = f"""{ATTEMPTS_PREFIX}, {_COST_GROUPS}, {_DAILY}, {_SESSIONS}, {_RECONCILIATION}, {_MART_TESTS}"""
+
+MART_DATA_TESTS = f"""{_MARTS_PREFIX}
+SELECT * FROM mart_tests
+"""
+
+MATERIALIZE_MARTS = f"""{_MARTS_PREFIX}
+SELECT mart, rows, tests_run, tests_failed, tests_failed = 0 AS published FROM mart_report
+"""
+
+ORCHESTRATED_REFRESH = f"""{_MARTS_PREFIX}
+SELECT 'ingest_bronze_sessions' AS step, 1 AS position, 'succeeded' AS status, (SELECT count(*) FROM agent_sessions) AS rows_written
+UNION ALL SELECT 'materialize_attempts', 2, 'succeeded', (SELECT count(*) FROM attempts)
+UNION ALL SELECT 'materialize_marts', 3, 'succeeded', (SELECT sum(rows)::BIGINT FROM mart_report)
+"""
+
+GRAIN_CHECK = f"""{ATTEMPTS_PREFIX},
+expected_columns AS (
+    SELECT unnest(['session_id', 'run_id', 'harness', 'benchmark', 'benchmark_subset', 'schema_version', 'config_path',
+                   'models', 'score', 'success', 'status', 'steps', 'action_count', 'agent_cost', 'benchmark_cost',
+                   'execution_time', 'total_tokens', 'max_tokens', 'collected_at', 'spans', 'shard']) AS name
+),
+actual_columns AS (SELECT column_name AS name FROM duckdb_columns() WHERE table_name = 'agent_sessions')
+SELECT 'sessions' AS object, 'column_set' AS "check",
+       (SELECT count(*) FROM (SELECT name FROM expected_columns EXCEPT SELECT name FROM actual_columns))
+       + (SELECT count(*) FROM (SELECT name FROM actual_columns EXCEPT SELECT name FROM expected_columns))::BIGINT AS violations
+UNION ALL SELECT 'sessions', 'session_id_key',
+       (count_if(session_id IS NULL) + count(session_id) - count(DISTINCT session_id))::BIGINT FROM agent_sessions
+UNION ALL SELECT 'calls', 'call_id_key', (count_if(call_id IS NULL) + count(call_id) - count(DISTINCT call_id))::BIGINT FROM calls
+UNION ALL SELECT 'attempts', 'attempt_id_key',
+       (count_if(attempt_id IS NULL) + count(attempt_id) - count(DISTINCT attempt_id))::BIGINT FROM attempts
+"""
+
+# Sessions of the attempts table after the insert-only merge: the sessions
+# table plus each landed session once (renamed copies carry the same rows).
+_MERGED_SESSIONS = """merged_sessions AS (
+    SELECT * EXCLUDE (shard), shard FROM agent_sessions
+    UNION ALL
+    SELECT * EXCLUDE (file_name, arrived_at, copy), NULL::VARCHAR AS shard
+    FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY arrived_at, file_name) AS copy FROM session_landing)
+    WHERE copy = 1
+)"""
+
+MERGE_NEW_ATTEMPTS = ATTEMPTS_PREFIX.replace(
+    "WITH calls AS (", f"WITH {_MERGED_SESSIONS},\ncalls AS (", 1
+).replace("FROM agent_sessions\n    WHERE spans IS NOT NULL", "FROM merged_sessions\n    WHERE spans IS NOT NULL", 1) + f"""
+SELECT {ATTEMPT_COLUMNS} FROM attempts
+"""
+
+
 def attempt_queries() -> dict[str, str]:
     """Reference SQL of every query above, by query name."""
     return {
@@ -695,4 +796,9 @@ def attempt_queries() -> dict[str, str]:
         "price_stage": PRICE_STAGE,
         "error_type_mix": ERROR_TYPE_MIX,
         "hash_mode_agreement": HASH_MODE_AGREEMENT,
+        "mart_data_tests": MART_DATA_TESTS,
+        "materialize_marts": MATERIALIZE_MARTS,
+        "orchestrated_refresh": ORCHESTRATED_REFRESH,
+        "grain_check": GRAIN_CHECK,
+        "merge_new_attempts": MERGE_NEW_ATTEMPTS,
     }
