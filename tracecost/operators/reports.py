@@ -385,24 +385,33 @@ def timestamp_quality_report(sessions: DataFrame) -> DataFrame:
 def landing_file_report(landing: DataFrame) -> DataFrame:
     """Per landing file: arrival, sessions, spans, sessions already delivered
     by a strictly earlier file, and hours from the latest collection time to
-    arrival."""
-    first_arrival = F.min("arrived_at").over(Window.partitionBy("session_id"))
+    arrival.
+
+    Copies can make one session very frequent, so nothing is grouped by
+    session over raw rows: rows are first combined per (file, session), map
+    side, which leaves one row per file that holds the session; the first
+    arrival per session and the repeated counts are taken from those pairs.
+    """
     collected = parse_iso(F.col("collected_at"))
-    rows = landing.select(
-        "file_name", "arrived_at",
-        F.coalesce(F.size(F.filter("spans", lambda s: s.isNotNull())), F.lit(0)).alias("n_spans"),
-        (first_arrival < F.col("arrived_at")).alias("repeated"),
-        F.when(collected.isNotNull(), collected).alias("collected"),
-    )
-    agg = rows.groupBy("file_name").agg(
+    files = landing.groupBy("file_name").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("sessions"),
-        F.sum("n_spans").cast("long").alias("spans"),
-        F.count_if(F.col("repeated")).alias("repeated_sessions"),
-        F.max("collected").alias("latest_collected"),
+        F.sum(F.coalesce(F.size(F.filter("spans", lambda s: s.isNotNull())), F.lit(0))).cast("long").alias("spans"),
+        F.max(collected).alias("latest_collected"),
     )
-    return agg.select(
-        "file_name", "arrived_at", "sessions", "spans", "repeated_sessions",
+    pairs = landing.groupBy("file_name", "session_id").agg(
+        F.max("arrived_at").alias("pair_arrived_at"), F.count(F.lit(1)).alias("rows")
+    )
+    first = pairs.groupBy("session_id").agg(F.min("pair_arrived_at").alias("first_arrival"))
+    repeated = (
+        pairs.join(first, "session_id")
+        .where(F.col("first_arrival") < F.col("pair_arrived_at"))
+        .groupBy("file_name")
+        .agg(F.sum("rows").alias("repeated_sessions"))
+    )
+    return files.join(repeated, "file_name", "left").select(
+        "file_name", "arrived_at", "sessions", "spans",
+        F.coalesce(F.col("repeated_sessions"), F.lit(0)).cast("long").alias("repeated_sessions"),
         (seconds_between(F.col("latest_collected"), F.col("arrived_at")) / 3600.0).alias("hours_after_collection"),
     )
 
