@@ -32,11 +32,19 @@ COMMITTED = "_SUCCESS"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint directory; a local session without one gets
-    a fresh folder of its own, set as its checkpoint directory."""
+    """The session's checkpoint directory.
+
+    Only a local session (one machine) without one gets a fresh folder of its
+    own, set as its checkpoint directory; on a cluster a machine-local folder
+    is not reachable by every executor, so the setting is required.
+    """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                f"set spark.checkpoint.dir or {WAREHOUSE_SETTING} to a folder every executor can reach"
+            )
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tracecost-"))
         folder = sc.getCheckpointDir()
     return folder
