@@ -29,6 +29,8 @@ ATTEMPTS_TABLE = "attempts"
 AUDIT_TABLE = "calibration_audit"
 SESSIONS_TABLE = "sessions"
 ANALYST_VIEW = "analyst_attempts"
+# Largest batch of new attempt ids broadcast by the insert-only merge.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def attempts_gate(plan: AttemptPlan, rates: RateTables) -> DataFrame:
@@ -272,14 +274,18 @@ def merge_new_attempts(landing: DataFrame, rates: RateTables, warehouse: Warehou
         plan = plan_from_scored(scored, rates, calib, guard=False)
         checks.require(attempts_gate(plan, rates), "merge checks")
         candidates = plan.attempts
-        # Only existing ids that also occur among the new attempts matter: a
-        # semi join against the new ids reads the table's id column and lets
-        # adaptive execution broadcast the (small) new side instead of
-        # shuffling every existing id.
+        # Only existing ids that also occur among the new attempts matter. A
+        # landed batch is usually far smaller than the table, so when its
+        # counted size allows, its ids are broadcast and the table's id
+        # column is streamed past them without a shuffle; the matches are at
+        # most that many rows, so they are broadcast back as well. A larger
+        # batch is joined by shuffle.
+        new_ids = candidates.select("attempt_id")
+        small = new_ids.count() <= MAX_BROADCAST_IDS
         seen = warehouse.read(ATTEMPTS_TABLE).select("attempt_id").join(
-            candidates.select("attempt_id"), "attempt_id", "left_semi"
+            F.broadcast(new_ids) if small else new_ids, "attempt_id", "left_semi"
         )
-        new_rows = candidates.join(seen, "attempt_id", "left_anti").select(*ATTEMPT_COLUMNS)
+        new_rows = candidates.join(F.broadcast(seen) if small else seen, "attempt_id", "left_anti").select(*ATTEMPT_COLUMNS)
         new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
         inserted = new_rows.count()
         if inserted:
