@@ -92,11 +92,17 @@ def test_file_stages_one_output_per_shard(spark):
     assert sorted(d for d in os.listdir(f"{out}/calls") if d.startswith("shard=")) == ["shard=s0", "shard=s1", "shard=s2"]
     jobs.run_flatten_stage(spark, sessions, f"{out}/calls")
     assert spark.read.parquet(f"{out}/calls").count() == 3
+    counts = {row["shard"]: (row["sessions"], row["calls"]) for row in spark.read.parquet(f"{out}/calls_reports/shard_counts").collect()}
+    assert counts == {"s0": (1, 2), "s1": (1, 1), "s2": (1, 0)}
     result = jobs.run_inject_stage(spark, f"{out}/calls", r, f"{out}/augmented")
     assert result.reports["timing_inversions"].first()["inversions"] == 0
-    jobs.run_price_stage(spark, f"{out}/augmented", r, f"{out}/final")
+    assert {row["harness"] for row in spark.read.parquet(f"{out}/augmented_reports/drift_by_harness").collect()} == {"h_fast", "h_slow"}
+    priced = jobs.run_price_stage(spark, f"{out}/augmented", r, f"{out}/final")
     final = spark.read.parquet(f"{out}/final")
     assert final.where("execution_cost_usd is null").count() == 0
+    total = spark.read.parquet(f"{out}/final_reports/cost_summary").first()["total_cost_usd"]
+    assert abs(total - final.agg({"execution_cost_usd": "sum"}).first()[0]) < 1e-9
+    assert priced.reports["cost_by_model"].count() == 2
     bad = rates(spark, prices=[("m_big", "p", 1.0, 2.0)])
     with pytest.raises(CheckFailed):
         jobs.run_price_stage(spark, f"{out}/augmented", bad, f"{out}/final2")

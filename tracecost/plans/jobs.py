@@ -331,6 +331,20 @@ def _empty_shards(spark: SparkSession, sessions: DataFrame, path: str, schema: S
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/shard={shard}")
 
 
+def _write_reports(spark: SparkSession, path: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write a stage's reports beside its output, `<path>_reports/<name>`,
+    replacing those of an earlier run, and return them as written.
+
+    Reports are aggregates over shards, harnesses or models, so each is
+    written as one file."""
+    written = {}
+    for name, report in reports.items():
+        target = f"{path}_reports/{name}"
+        report.coalesce(1).write.mode("overwrite").parquet(target)
+        written[name] = spark.read.parquet(target)
+    return written
+
+
 def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a stage output (all shards), optionally only some columns."""
     df = spark.read.parquet(path)
@@ -365,7 +379,7 @@ def run_flatten_stage(spark: SparkSession, sessions: DataFrame, path: str) -> St
         .groupBy("shard")
         .agg(F.sum("s").cast("long").alias("sessions"), F.sum("c").cast("long").alias("calls"))
     )
-    return StageResult(path, {"shard_counts": per_shard})
+    return StageResult(path, _write_reports(spark, path, {"shard_counts": per_shard}))
 
 
 def run_inject_stage(spark: SparkSession, calls_path: str, rates: RateTables, path: str, calib: Calibration = LOCAL_SCRIPTS) -> StageResult:
@@ -374,8 +388,8 @@ def run_inject_stage(spark: SparkSession, calls_path: str, rates: RateTables, pa
     task_id, start_time, attempt_id.
 
     Rate coverage is checked over all shards before any write. Inversions
-    are counted against the original starts, and the drift reports are
-    returned with the result.
+    are counted against the original starts; they and the drift reports are
+    written beside the output and returned with the result.
     """
     if rates.mean_model_rate is None:
         rates.checked()
@@ -387,21 +401,20 @@ def run_inject_stage(spark: SparkSession, calls_path: str, rates: RateTables, pa
     augmented = inject_retries(scored, calib, guard=False)
     _write_per_shard(augmented.select(*INJECT_COLUMNS), path, ["task_id", "start_time", "attempt_id"])
     written = read_stage(spark, path)
-    enriched = augmented
     return StageResult(
         path,
-        {
+        _write_reports(spark, path, {
             "timing_inversions": checks.timing_inversions(written.where("is_synthetic_retry"), calls),
-            "drift_by_harness": reports.drift_by_harness(enriched, calib),
-            "drift_by_model": reports.drift_by_model(enriched, rates.mean_model_rate, calib),
-        },
+            "drift_by_harness": reports.drift_by_harness(augmented, calib),
+            "drift_by_model": reports.drift_by_model(augmented, rates.mean_model_rate, calib),
+        }),
     )
 
 
 def run_price_stage(spark: SparkSession, augmented_path: str, rates: RateTables, path: str, calib: Calibration = LOCAL_SCRIPTS) -> StageResult:
     """Third file stage: price every augmented attempt after checking that
     every model present is fully priced; no shard is written on failure.
-    Returns the cost summary and cost by model."""
+    Writes and returns the cost summary and cost by model."""
     from tracecost.operators.pricing import price_attempts
 
     if rates.mean_model_rate is None:
@@ -411,4 +424,6 @@ def run_price_stage(spark: SparkSession, augmented_path: str, rates: RateTables,
     priced = price_attempts(augmented, rates, calib, guard=True).select(*PRICE_COLUMNS)
     _write_per_shard(priced, path, ["task_id", "start_time", "attempt_id"])
     written = read_stage(spark, path)
-    return StageResult(path, {"cost_summary": reports.cost_summary(written), "cost_by_model": reports.cost_by_model(written)})
+    return StageResult(
+        path, _write_reports(spark, path, {"cost_summary": reports.cost_summary(written), "cost_by_model": reports.cost_by_model(written)})
+    )
