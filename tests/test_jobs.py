@@ -124,3 +124,5 @@ def test_incremental_ingest(spark):
     assert ingest_incremental(spark, f"{source}/*", table) == 1
     assert read_ingested(spark, table).count() == 4
     assert ingest_incremental(spark, f"{source}/*", table, full_refresh=True) == 4
+    # a backlog larger than one batch is taken in several micro-batches, with the same rows
+    assert ingest_incremental(spark, f"{source}/*", table, full_refresh=True, max_files_per_batch=1) == 4

@@ -68,12 +68,15 @@ def ingest_incremental(
     table: str,
     schema: StructType | None = None,
     full_refresh: bool = False,
+    max_files_per_batch: int = 1000,
 ) -> int:
     """Ingest the files of `source` not yet seen by the table's stream;
     returns the number of rows added.
 
     `schema` is needed only on the first run of a generation; later runs use
-    the stored one.
+    the stored one. A large backlog is taken in micro-batches of at most
+    `max_files_per_batch` files, each committed on its own, so a failure
+    mid-backlog keeps the batches already committed and a rerun resumes.
     """
     generation = None if full_refresh else current_generation(spark, table)
     if generation is None:
@@ -89,6 +92,7 @@ def ingest_incremental(
     before = _rows(spark, f"{generation}/data")
     query = (
         spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_batch)
         .parquet(source)
         .writeStream.format("parquet")
         .outputMode("append")
