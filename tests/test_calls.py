@@ -37,3 +37,24 @@ def test_status_and_times(spark):
     assert calls["s1"]["status_code"] is None and calls["s1"]["status_message"] is None
     assert calls["s2"]["status_code"] == 2 and calls["s2"]["status_message"] == "boom"
     assert calls["s2"]["start_time"].hour == 10 and calls["s2"]["end_time"] is None
+
+
+def test_nested_field_missing_from_one_shard_reads_as_null(spark, tmp_path):
+    """Two shard files of one folder; the second was exported without tool
+    definitions and output token counts in its span attributes."""
+    from pyspark.sql import functions as F
+
+    from tracecost.sources.tables import read_sessions
+
+    full = sessions_df(spark, [session("a", [span("s1", tools="[{}]")], shard="s0")])
+    full.write.parquet(str(tmp_path / "sessions" / "s0"))
+    narrow = sessions_df(spark, [session("b", [span("s2")], shard="s1")]).withColumn(
+        "spans", F.transform("spans", lambda sp: sp.withField("attributes", sp["attributes"].dropFields(
+            "`gen_ai.tool.definitions`", "`gen_ai.usage.output_tokens`")))
+    )
+    assert "gen_ai.tool.definitions" not in narrow.schema["spans"].dataType.elementType["attributes"].dataType.names
+    narrow.write.parquet(str(tmp_path / "sessions" / "s1"))
+    calls = {r["call_id"]: r for r in extract_calls(read_sessions(spark, str(tmp_path / "sessions" / "*"))).collect()}
+    assert calls["s1"]["has_tool_definitions"] and calls["s1"]["output_tokens"] == 100
+    assert calls["s2"]["has_tool_definitions"] is False and calls["s2"]["output_tokens"] is None
+    assert calls["s2"]["input_tokens"] == 1000
