@@ -404,7 +404,9 @@ def run_inject_stage(spark: SparkSession, calls_path: str, rates: RateTables, pa
     return StageResult(
         path,
         _write_reports(spark, path, {
-            "timing_inversions": checks.timing_inversions(written.where("is_synthetic_retry"), calls),
+            # each augmented row carries its call's original start, so the
+            # count needs no join back to the calls
+            "timing_inversions": checks.timing_gate(augmented),
             "drift_by_harness": reports.drift_by_harness(augmented, calib),
             "drift_by_model": reports.drift_by_model(augmented, rates.mean_model_rate, calib),
         }),
