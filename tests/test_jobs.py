@@ -126,3 +126,19 @@ def test_incremental_ingest(spark):
     assert ingest_incremental(spark, f"{source}/*", table, full_refresh=True) == 4
     # a backlog larger than one batch is taken in several micro-batches, with the same rows
     assert ingest_incremental(spark, f"{source}/*", table, full_refresh=True, max_files_per_batch=1) == 4
+
+
+def test_a_write_failing_midway_keeps_the_published_version(spark, warehouse):
+    warehouse.publish("t", spark.range(10).select((F.col("id") * 2).alias("v")))
+    kept = warehouse.current_version("t")
+    # the failure is made up: one row raises while other tasks have already written theirs
+    failing = spark.range(0, 10, 1, 4).select(
+        F.when(F.col("id") == 7, F.raise_error(F.lit("simulated task failure"))).otherwise(F.col("id")).alias("v")
+    )
+    with pytest.raises(Exception):
+        warehouse.publish("t", failing)
+    assert warehouse.current_version("t") == kept
+    assert sorted(r["v"] for r in warehouse.read("t").collect()) == [2 * i for i in range(10)]
+    with pytest.raises(Exception):
+        warehouse.append("t", failing)
+    assert sorted(r["v"] for r in warehouse.read("t").collect()) == [2 * i for i in range(10)]
