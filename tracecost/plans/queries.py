@@ -3,8 +3,10 @@
 Each function takes a SparkSession and the folder holding the tables
 (agent_sessions, session_landing, harness_rates, model_rates, model_prices,
 as `<name>.parquet`) and returns a DataFrame. Report queries are lazy plans
-straight from the raw tables; job queries write to the session's shared
-folder (see `tracecost.sources.warehouse`) and return what they published.
+straight from the raw tables, except that those reading the attempts in
+several branches checkpoint the scored calls once; job queries write to the
+session's shared folder (see `tracecost.sources.warehouse`) and return what
+they published.
 
 Every query validates the rate tables first (one small job). Lazy queries
 guard the rate and price lookups inside the plan, so unknown harnesses or
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tracecost.config import CLUSTER, LOCAL_SCRIPTS, Calibration
 from tracecost.operators import checks, marts, reports
-from tracecost.operators.attempts import AttemptPlan, plan_attempts
+from tracecost.operators.attempts import AttemptPlan, plan_attempts, plan_from_scored
 from tracecost.operators.calls import calls_only, extract_calls
 from tracecost.operators.failure_model import joint_failure_model
 from tracecost.operators.pricing import price_calls
@@ -27,7 +29,7 @@ from tracecost.plans import jobs
 from tracecost.schemas import ANALYST_COLUMNS, SESSION_COLUMN_NAMES
 from tracecost.sources.rates import RateTables
 from tracecost.sources.tables import read_landing, read_sessions, read_table, table_path
-from tracecost.sources.warehouse import Warehouse, new_folder
+from tracecost.sources.warehouse import Warehouse, new_folder, shared_folder
 
 SESSIONS = "agent_sessions"
 LANDING = "session_landing"
@@ -54,6 +56,18 @@ def _attempts(spark: SparkSession, folder: str, calib: Calibration = CLUSTER, pa
     return _plan(spark, folder, calib, payload)[0].attempts
 
 
+def _shared_plan(spark: SparkSession, folder: str, calib: Calibration = CLUSTER, guard: bool = True) -> tuple[AttemptPlan, RateTables]:
+    """The plan for queries that read the attempts in several branches or
+    actions: the scored calls (narrow, no message text) are computed once and
+    checkpointed to the session's shared checkpoint folder, so each branch
+    reads them instead of scanning and exploding the nested sessions again,
+    and a lost executor's share is read back rather than recomputed."""
+    rates = _rates(spark, folder)
+    shared_folder(spark)
+    scored = score_calls(_calls(spark, folder), rates, calib, guard).checkpoint(eager=True)
+    return plan_from_scored(scored, rates, calib, guard), rates
+
+
 # ---------------------------------------------------------------- calls and draws
 
 
@@ -207,7 +221,7 @@ def session_outcomes_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
     """One-row reconciliation mart, published after its tests."""
-    attempts = _attempts(spark, folder)
+    attempts = _shared_plan(spark, folder)[0].attempts
     expected = attempts.where(~F.col("is_synthetic_retry")).select(F.count_distinct("task_id")).first()[0]
     mart = marts.outcome_reconciliation(marts.session_outcomes(attempts))
     return _published_mart(spark, "outcome_reconciliation", mart, expected)
@@ -219,7 +233,7 @@ def top_cost_groups_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_data_tests_query(spark: SparkSession, folder: str) -> DataFrame:
     """The seventeen tests of the three marts on freshly built marts."""
-    attempts = _attempts(spark, folder)
+    attempts = _shared_plan(spark, folder)[0].attempts
     built = jobs.build_marts(attempts)
     expected = attempts.where(~F.col("is_synthetic_retry")).select(F.count_distinct("task_id")).scalar()
     return checks.mart_data_tests(built["cost_per_success"], built["cost_anomalies"], built["outcome_reconciliation"], expected)
@@ -331,7 +345,7 @@ def price_coverage_check_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def timing_inversions_query(spark: SparkSession, folder: str) -> DataFrame:
     """The synthetic-timing gate as a report: counts instead of a failure."""
-    plan, _ = _plan(spark, folder, guard=False)
+    plan, _ = _shared_plan(spark, folder, guard=False)
     return checks.timing_inversions(plan.synthetic, plan.scored).drop("passed").withColumn(
         "passed", (F.col("null_timestamps") == 0) & (F.col("inversions") == 0)
     )
@@ -344,7 +358,7 @@ def bronze_constraint_report_query(spark: SparkSession, folder: str) -> DataFram
 
 def grain_check_query(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, SESSIONS)
-    plan, _ = _plan(spark, folder, guard=False)
+    plan, _ = _shared_plan(spark, folder, guard=False)
     return checks.grain_check(raw.columns, raw.select("session_id"), plan.scored, plan.attempts)
 
 
@@ -354,12 +368,12 @@ def rate_table_check_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_integrity_check_query(spark: SparkSession, folder: str) -> DataFrame:
-    attempts = _attempts(spark, folder)
+    attempts = _shared_plan(spark, folder)[0].attempts
     return checks.cost_integrity_check(attempts, reports.cost_by_model(attempts), marts.cost_per_success(attempts))
 
 
 def conservation_check_query(spark: SparkSession, folder: str) -> DataFrame:
-    plan, _ = _plan(spark, folder)
+    plan, _ = _shared_plan(spark, folder)
     return checks.conservation_check(_sessions(spark, folder), plan.scored, plan.audit, plan.attempts)
 
 
