@@ -4,7 +4,7 @@ Each function takes a SparkSession and the folder holding the tables
 (agent_sessions, session_landing, harness_rates, model_rates, model_prices,
 as `<name>.parquet`) and returns a DataFrame. Report queries are lazy plans
 straight from the raw tables, except that those reading the attempts in
-several branches checkpoint the scored calls once; job queries write to the
+several branches write the scored calls once; job queries write to the
 session's shared folder (see `tracecost.sources.warehouse`) and return what
 they published.
 
@@ -29,7 +29,7 @@ from tracecost.plans import jobs
 from tracecost.schemas import ANALYST_COLUMNS, SESSION_COLUMN_NAMES
 from tracecost.sources.rates import RateTables
 from tracecost.sources.tables import read_landing, read_sessions, read_table, table_path
-from tracecost.sources.warehouse import Warehouse, new_folder, shared_folder
+from tracecost.sources.warehouse import Warehouse, new_folder
 
 SESSIONS = "agent_sessions"
 LANDING = "session_landing"
@@ -59,13 +59,14 @@ def _attempts(spark: SparkSession, folder: str, calib: Calibration = CLUSTER, pa
 def _shared_plan(spark: SparkSession, folder: str, calib: Calibration = CLUSTER, guard: bool = True) -> tuple[AttemptPlan, RateTables]:
     """The plan for queries that read the attempts in several branches or
     actions: the scored calls (narrow, no message text) are computed once and
-    checkpointed to the session's shared checkpoint folder, so each branch
-    reads them instead of scanning and exploding the nested sessions again,
-    and a lost executor's share is read back rather than recomputed."""
+    written as a Parquet table under the session's shared folder, so each
+    branch reads only the columns it needs instead of scanning and exploding
+    the nested sessions again, and a lost executor's share is read back
+    rather than recomputed."""
     rates = _rates(spark, folder)
-    shared_folder(spark)
-    scored = score_calls(_calls(spark, folder), rates, calib, guard).checkpoint(eager=True)
-    return plan_from_scored(scored, rates, calib, guard), rates
+    path = f"{new_folder(spark, 'tracecost-scored')}/calls"
+    score_calls(_calls(spark, folder), rates, calib, guard).write.parquet(path)
+    return plan_from_scored(spark.read.parquet(path), rates, calib, guard), rates
 
 
 # ---------------------------------------------------------------- calls and draws
