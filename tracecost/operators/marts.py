@@ -24,8 +24,6 @@ def _synthetic() -> Column:
     return F.col("is_synthetic_retry")
 
 
-
-
 def cost_per_success(attempts: DataFrame) -> DataFrame:
     """Per (model_request, harness): total, successful and wasted retry cost,
     call counts, and cost per successful call with and without waste.

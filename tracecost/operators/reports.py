@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracecost.config import Calibration
 from tracecost.functions.draws import draws
 from tracecost.functions.money import money_sum_or_zero, rounded_ratio, to_usd
-from tracecost.functions.times import is_valid_iso_with_offset, parse_iso, seconds_between, utc_date
+from tracecost.functions.times import is_valid_iso_with_offset, iso_utc_text, parse_iso, seconds_between, utc_date
 from tracecost.operators.checks import unpivot
 from tracecost.operators.pricing import token_cost
 
@@ -37,8 +37,6 @@ def _cost() -> Column:
     return F.col("execution_cost_usd")
 
 
-
-
 # ---------------------------------------------------------------- costs
 
 
@@ -418,6 +416,4 @@ def landing_file_report(landing: DataFrame) -> DataFrame:
 
 def export_iso(attempts: DataFrame) -> DataFrame:
     """Attempt times as uniform ISO 8601 UTC text with six fraction digits."""
-    from tracecost.functions.times import iso_utc_text
-
     return attempts.select("attempt_id", iso_utc_text(F.col("start_time")).alias("start_time_text"), iso_utc_text(F.col("end_time")).alias("end_time_text"))

@@ -20,7 +20,8 @@ from tracecost.config import CLUSTER, LOCAL_SCRIPTS, Calibration
 from tracecost.operators import checks, marts, reports
 from tracecost.operators.attempts import AttemptPlan, plan_from_scored
 from tracecost.operators.calls import calls_only, extract_calls
-from tracecost.operators.retries import score_calls
+from tracecost.operators.pricing import price_attempts
+from tracecost.operators.retries import inject_retries, score_calls
 from tracecost.schemas import ANALYST_COLUMNS, ATTEMPT_COLUMNS, CALL_COLUMNS
 from tracecost.sources.rates import RateTables
 from tracecost.sources.warehouse import Warehouse, list_folders
@@ -396,8 +397,6 @@ def run_inject_stage(spark: SparkSession, calls_path: str, rates: RateTables, pa
     calls = read_stage(spark, calls_path)
     checks.require(checks.rate_coverage_report(calls, rates.harness_rates, rates.model_rates), "rate coverage")
     scored = score_calls(calls, rates, calib, guard=True)
-    from tracecost.operators.retries import inject_retries
-
     augmented = inject_retries(scored, calib, guard=False)
     _write_per_shard(augmented.select(*INJECT_COLUMNS), path, ["task_id", "start_time", "attempt_id"])
     written = read_stage(spark, path)
@@ -417,8 +416,6 @@ def run_price_stage(spark: SparkSession, augmented_path: str, rates: RateTables,
     """Third file stage: price every augmented attempt after checking that
     every model present is fully priced; no shard is written on failure.
     Writes and returns the cost summary and cost by model."""
-    from tracecost.operators.pricing import price_attempts
-
     if rates.mean_model_rate is None:
         rates.checked()
     augmented = read_stage(spark, augmented_path)
