@@ -396,20 +396,21 @@ def run_inject_stage(spark: SparkSession, calls_path: str, rates: RateTables, pa
         rates.checked()
     calls = read_stage(spark, calls_path)
     checks.require(checks.rate_coverage_report(calls, rates.harness_rates, rates.model_rates), "rate coverage")
-    scored = score_calls(calls, rates, calib, guard=True)
-    augmented = inject_retries(scored, calib, guard=False)
-    _write_per_shard(augmented.select(*INJECT_COLUMNS), path, ["task_id", "start_time", "attempt_id"])
-    written = read_stage(spark, path)
-    return StageResult(
-        path,
-        _write_reports(spark, path, {
+    # the write and the three reports share the scored calls
+    scored = score_calls(calls, rates, calib, guard=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        augmented = inject_retries(scored, calib, guard=False)
+        _write_per_shard(augmented.select(*INJECT_COLUMNS), path, ["task_id", "start_time", "attempt_id"])
+        written = _write_reports(spark, path, {
             # each augmented row carries its call's original start, so the
             # count needs no join back to the calls
             "timing_inversions": checks.timing_gate(augmented),
             "drift_by_harness": reports.drift_by_harness(augmented, calib),
             "drift_by_model": reports.drift_by_model(augmented, rates.mean_model_rate, calib),
-        }),
-    )
+        })
+    finally:
+        scored.unpersist()
+    return StageResult(path, written)
 
 
 def run_price_stage(spark: SparkSession, augmented_path: str, rates: RateTables, path: str, calib: Calibration = LOCAL_SCRIPTS) -> StageResult:
