@@ -313,9 +313,9 @@ def seed_spread_cost_per_success(priced_calls: DataFrame, calib: Calibration, se
     )
 
 
-def retry_overlap_report(enriched: DataFrame) -> DataFrame:
-    """Synthetic retries that cross a UTC midnight from their real call, or
-    start before an earlier real call of the same session has ended.
+def _retries_with_earlier_end(enriched: DataFrame) -> DataFrame:
+    """Synthetic rows with `earlier_end`: the latest end of the real calls of
+    the same session that started strictly before the retried call.
 
     Real and synthetic rows share one window per session, ordered by the
     original start of the real call: the running latest end of real calls
@@ -328,14 +328,38 @@ def retry_overlap_report(enriched: DataFrame) -> DataFrame:
     frame = Window.partitionBy("task_id").orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
     real_end = F.when(_real() & F.col("real_start_time").isNotNull(), F.col("end_time"))
     rows = enriched.select("attempt_id", "call_id", "task_id", "is_synthetic_retry", "start_time", "end_time", "real_start_time")
-    flagged = rows.withColumn("earlier_end", F.max(real_end).over(frame)).where(_synthetic())
-    return flagged.select(
+    return rows.withColumn("earlier_end", F.max(real_end).over(frame)).where(_synthetic())
+
+
+def _crosses_midnight() -> Column:
+    return F.coalesce(utc_date(F.col("start_time")) != utc_date(F.col("real_start_time")), F.lit(False))
+
+
+def retry_overlap_report(enriched: DataFrame) -> DataFrame:
+    """Synthetic retries that cross a UTC midnight from their real call, or
+    start before an earlier real call of the same session has ended."""
+    return _retries_with_earlier_end(enriched).select(
         "attempt_id", "call_id", "task_id",
-        F.coalesce(utc_date(F.col("start_time")) != utc_date(F.col("real_start_time")), F.lit(False)).alias("crosses_midnight"),
+        _crosses_midnight().alias("crosses_midnight"),
         F.coalesce(F.col("earlier_end") > F.col("start_time"), F.lit(False)).alias("overlaps_earlier_call"),
     )
 
 
+def retry_timing_audit(enriched: DataFrame) -> DataFrame:
+    """Per synthetic retry, how the timing rule placed it: its duration, the
+    buffer before the real call's original start, and the gap after the
+    latest end of the session's earlier real calls (negative when the retry
+    starts before that call has ended; NULL without an earlier real call)."""
+    return _retries_with_earlier_end(enriched).select(
+        "attempt_id", "call_id", "task_id", "real_start_time", "start_time", "end_time",
+        seconds_between(F.col("start_time"), F.col("end_time")).alias("retry_duration_sec"),
+        seconds_between(F.col("end_time"), F.col("real_start_time")).alias("buffer_sec"),
+        F.col("earlier_end").alias("previous_real_end"),
+        seconds_between(F.col("earlier_end"), F.col("start_time")).alias("gap_after_previous_sec"),
+        _crosses_midnight().alias("crosses_midnight"),
+    )
+
+
 # ---------------------------------------------------------------- input profiles
 
 

@@ -501,6 +501,22 @@ SELECT s.attempt_id, s.call_id, s.task_id,
 FROM synthetic_attempts s
 """
 
+RETRY_TIMING_AUDIT = f"""{ATTEMPTS_PREFIX},
+audited AS (
+    SELECT s.*,
+           (SELECT max(r.end_time) FROM real_attempts r
+            WHERE r.task_id = s.task_id AND r.start_time < s.real_start_time) AS previous_real_end
+    FROM synthetic_attempts s
+)
+SELECT attempt_id, call_id, task_id, real_start_time, start_time, end_time,
+       (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS retry_duration_sec,
+       (epoch_us(real_start_time) - epoch_us(end_time)) / 1e6 AS buffer_sec,
+       previous_real_end,
+       (epoch_us(start_time) - epoch_us(previous_real_end)) / 1e6 AS gap_after_previous_sec,
+       coalesce(timezone('UTC', start_time)::DATE <> timezone('UTC', real_start_time)::DATE, false) AS crosses_midnight
+FROM audited
+"""
+
 CONSERVATION_CHECK = f"""{ATTEMPTS_PREFIX}
 SELECT 'calls_equal_spans' AS "check",
        (SELECT coalesce(sum(len(list_filter(spans, lambda s: s IS NOT NULL))), 0)::BIGINT FROM agent_sessions) AS expected,
@@ -788,6 +804,7 @@ def attempt_queries() -> dict[str, str]:
         "cost_per_success_by_benchmark": COST_PER_SUCCESS_BY_BENCHMARK,
         "timing_inversions": TIMING_INVERSIONS,
         "retry_overlap_report": RETRY_OVERLAP_REPORT,
+        "retry_timing_audit": RETRY_TIMING_AUDIT,
         "conservation_check": CONSERVATION_CHECK,
         "cost_integrity_check": COST_INTEGRITY_CHECK,
         "seed_spread_cost_per_success": SEED_SPREAD_COST_PER_SUCCESS,

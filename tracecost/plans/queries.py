@@ -305,6 +305,11 @@ def retry_overlap_report_query(spark: SparkSession, folder: str) -> DataFrame:
     return reports.retry_overlap_report(_plan(spark, folder)[0].enriched)
 
 
+def retry_timing_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per synthetic retry: duration, buffer and gap after the session's earlier real calls."""
+    return reports.retry_timing_audit(_plan(spark, folder)[0].enriched)
+
+
 def error_type_mix_query(spark: SparkSession, folder: str) -> DataFrame:
     """Error types of the file stages' CRC-32 retries with their duration range."""
     return reports.error_type_mix(_plan(spark, folder, LOCAL_SCRIPTS)[0].attempts)
