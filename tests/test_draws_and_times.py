@@ -71,3 +71,30 @@ def test_half_up_rounding_of_costs(spark):
 
     row = spark.range(1).select(rounded_ratio(F.lit(0.0001245).cast("decimal(28,12)"), F.lit(1))).first()
     assert math.isclose(row[0], 0.000125)
+
+
+def test_export_text_round_trips_many_instants(spark):
+    """Seeded random instants from 1900 to 2100, whole microseconds, under a
+    non-UTC session zone: the export text matches Python's UTC rendering and
+    parses back to the same instant, and the UTC day matches too."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = [rng.randrange(-2_208_988_800_000_000, 4_102_444_800_000_000) for _ in range(2000)]
+    micros += [0, -1, 1, 86_400_000_000 - 1, -86_400_000_000]
+    expected = {m: epoch + dt.timedelta(microseconds=m) for m in micros}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(m,) for m in micros], "m long").select("m", F.timestamp_micros("m").alias("ts"))
+        out = df.select(
+            "m", iso_utc_text(F.col("ts")).alias("text"), utc_date(F.col("ts")).cast("string").alias("day"),
+            F.unix_micros(parse_iso(iso_utc_text(F.col("ts")))).alias("back"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for r in out:
+        e = expected[r["m"]]
+        assert r["text"] == e.strftime("%Y-%m-%dT%H:%M:%S.%f+00:00"), r
+        assert r["day"] == e.date().isoformat() and r["back"] == r["m"], r
