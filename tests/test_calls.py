@@ -58,3 +58,11 @@ def test_nested_field_missing_from_one_shard_reads_as_null(spark, tmp_path):
     assert calls["s1"]["has_tool_definitions"] and calls["s1"]["output_tokens"] == 100
     assert calls["s2"]["has_tool_definitions"] is False and calls["s2"]["output_tokens"] is None
     assert calls["s2"]["input_tokens"] == 1000
+
+
+def test_shard_comes_from_the_file_name_without_a_shard_column(spark, tmp_path):
+    from tracecost.sources.tables import read_sessions
+
+    sessions_df(spark, [session("a", [span("s1")])]).drop("shard").coalesce(1).write.parquet(str(tmp_path / "raw"))
+    rows = read_sessions(spark, str(tmp_path / "raw")).select("session_id", "shard").collect()
+    assert len(rows) == 1 and rows[0]["shard"].startswith("part-") and rows[0]["shard"].endswith(".parquet")

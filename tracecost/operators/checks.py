@@ -243,11 +243,6 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def unique_call_report(calls: DataFrame) -> DataFrame:
-    out = key_violations(calls, "call_id").select(F.lit("unique_call_id").alias("check"), F.lit(4).alias("position"), "violations")
-    return out.withColumns({"missing": empty_strings(), "passed": F.col("violations") == 0})
-
-
 def timing_inversions(synthetic: DataFrame, real_calls: DataFrame) -> DataFrame:
     """One row: synthetic rows, those with NULL times, and those ending at or
     after the original start of the real call with the same call_id.
@@ -278,18 +273,6 @@ def _timing_row(df: DataFrame, real_start: Column) -> DataFrame:
     return out.withColumn("passed", (F.col("null_timestamps") == 0) & (F.col("inversions") == 0))
 
 
-def timing_report_rows(timing: DataFrame) -> DataFrame:
-    """The timing row as two ordered report rows: NULL times, then inversions."""
-    rows = unpivot(
-        timing,
-        [("null_synthetic_timestamps", 5, F.col("null_timestamps")), ("timing_inversions", 6, F.col("inversions"))],
-        ["check", "position", "violations"],
-    )
-    return rows.withColumns(
-        {"position": F.col("position").cast("int"), "missing": empty_strings(), "passed": F.col("violations") == 0}
-    )
-
-
 # ---------------------------------------------------------------- sessions
 
 

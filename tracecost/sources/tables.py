@@ -30,7 +30,8 @@ def read_sessions(spark: SparkSession, path: str, payload: bool = True, shard: b
     column is kept when the table has one, else taken from the file name.
     """
     extra = [("shard", StringType())] if shard else []
-    return spark.read.schema(sessions_read_schema(payload, extra)).parquet(path)
+    df = spark.read.schema(sessions_read_schema(payload, extra)).parquet(path)
+    return with_shard_from_file(df) if shard else df
 
 
 def read_landing(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
@@ -40,5 +41,5 @@ def read_landing(spark: SparkSession, path: str, payload: bool = True) -> DataFr
 
 
 def with_shard_from_file(df: DataFrame) -> DataFrame:
-    """Shard name from the file each row was read from, when no column holds it."""
-    return df.withColumn("shard", F.col("_metadata.file_name"))
+    """Shard name from the file each row was read from, where no column holds it."""
+    return df.withColumn("shard", F.coalesce(F.col("shard"), F.col("_metadata.file_name")))
