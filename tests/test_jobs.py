@@ -142,3 +142,20 @@ def test_a_write_failing_midway_keeps_the_published_version(spark, warehouse):
     with pytest.raises(Exception):
         warehouse.append("t", failing)
     assert sorted(r["v"] for r in warehouse.read("t").collect()) == [2 * i for i in range(10)]
+
+
+def test_expected_row_counts_gate_publishing(spark, warehouse):
+    r = rates(spark)
+    r.checked()
+    sessions = good_sessions(spark)
+    assert jobs.ingest_bronze_sessions(sessions, r.harness_rates, warehouse, expected_rows=2) == 2
+    kept = warehouse.current_version(jobs.SESSIONS_TABLE)
+    with pytest.raises(CheckFailed):
+        jobs.ingest_bronze_sessions(sessions, r.harness_rates, warehouse, expected_rows=3)
+    assert warehouse.current_version(jobs.SESSIONS_TABLE) == kept
+    n = jobs.materialize_attempts(sessions, r, warehouse)
+    assert jobs.materialize_attempts(sessions, r, warehouse, expected_rows=n) == n
+    kept = warehouse.current_version(jobs.ATTEMPTS_TABLE), warehouse.current_version(jobs.AUDIT_TABLE)
+    with pytest.raises(CheckFailed):
+        jobs.materialize_attempts(sessions, r, warehouse, expected_rows=n + 1)
+    assert (warehouse.current_version(jobs.ATTEMPTS_TABLE), warehouse.current_version(jobs.AUDIT_TABLE)) == kept

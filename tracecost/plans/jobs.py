@@ -96,18 +96,26 @@ def prepare_attempts(sessions: DataFrame, rates: RateTables, calib: Calibration
 
 
 def materialize_attempts(
-    sessions: DataFrame, rates: RateTables, warehouse: Warehouse, calib: Calibration = CLUSTER
+    sessions: DataFrame,
+    rates: RateTables,
+    warehouse: Warehouse,
+    calib: Calibration = CLUSTER,
+    expected_rows: int | None = None,
 ) -> int:
     """Sessions to the validated attempts table and its calibration audit.
 
     Checks run before any write; the audit and the attempts are written as
-    new versions and published only when both writes succeeded. Returns the
-    attempt row count.
+    new versions and published only when both writes succeeded and, with
+    `expected_rows`, the written attempts hold exactly that many rows.
+    Returns the attempt row count.
     """
     prepared = prepare_attempts(sessions, rates, calib)
     try:
         audit_version = warehouse.write_version(AUDIT_TABLE, prepared.plan.audit)
         attempts_version = warehouse.write_version(ATTEMPTS_TABLE, prepared.plan.attempts)
+        if expected_rows is not None:
+            written = warehouse.read_version(attempts_version)
+            checks.require(checks.row_count_check(written, expected_rows, "attempts_row_count"), "attempts row count")
         warehouse.mark_published(audit_version)
         warehouse.mark_published(attempts_version)
         warehouse.register_view(AUDIT_TABLE)
@@ -127,11 +135,20 @@ def publish_analyst_view(warehouse: Warehouse) -> DataFrame:
     return spark.table(ANALYST_VIEW)
 
 
-def ingest_bronze_sessions(raw_sessions: DataFrame, harness_rates: DataFrame, warehouse: Warehouse) -> int:
+def ingest_bronze_sessions(
+    raw_sessions: DataFrame, harness_rates: DataFrame, warehouse: Warehouse, expected_rows: int | None = None
+) -> int:
     """Copy raw sessions unchanged into the sessions table after checking its
-    named constraints; a rerun replaces the table. Returns the row count."""
+    named constraints; a rerun replaces the table. With `expected_rows` the
+    written rows must number exactly that many before they are published.
+    Returns the row count."""
     checks.require(checks.bronze_constraint_report(raw_sessions, harness_rates), "sessions constraints")
-    warehouse.publish(SESSIONS_TABLE, raw_sessions)
+
+    def validate(written: DataFrame) -> None:
+        if expected_rows is not None:
+            checks.require(checks.row_count_check(written, expected_rows, "sessions_row_count"), "sessions row count")
+
+    warehouse.publish(SESSIONS_TABLE, raw_sessions, validate)
     return warehouse.read(SESSIONS_TABLE).count()
 
 
