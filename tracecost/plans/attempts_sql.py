@@ -341,7 +341,7 @@ anomalies AS (
                stddev_samp(cost_per_success) OVER w AS rolling_7day_stddev,
                count(*) OVER w AS days_in_window
         FROM daily
-        WINDOW w AS (PARTITION BY model_request ORDER BY call_date ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
+        WINDOW w AS (PARTITION BY model_request ORDER BY call_date NULLS FIRST ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
     )
 )"""
 
