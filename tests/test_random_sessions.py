@@ -96,3 +96,39 @@ def test_attempts_and_cost_mart_match_plain_python(spark, seed):
     for key, w in want.items():
         g = mart[key]
         assert all((x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(g, w)), key
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_daily_anomaly_and_session_marts_match_plain_python(spark, seed):
+    rng = random.Random(seed)
+    folder = tempfile.mkdtemp(prefix="tracecost-random-")
+    sessions_df(spark, random_sessions(rng, 150)).write.parquet(f"{folder}/agent_sessions.parquet")
+    r = rates(spark)
+    for name, df in (("harness_rates", r.harness_rates), ("model_rates", r.model_rates), ("model_prices", r.model_prices)):
+        df.write.parquet(f"{folder}/{name}.parquet")
+    rows = brute.attempts(folder)
+    for a in rows:
+        a["start_time"] = naive_utc(a["start_time"])
+    attempts = q._attempts(spark, folder)
+
+    want_daily = brute.daily(rows)
+    daily = marts.daily_cost_per_success(attempts)
+    got_daily = {(d["model_request"], d["call_date"]): (d["daily_total_cost"], d["daily_successful_calls"], d["cost_per_success"])
+                 for d in daily.collect()}
+    assert got_daily.keys() == want_daily.keys()
+    for key, w in want_daily.items():
+        g = got_daily[key]
+        assert g[1] == w[1] and math.isclose(g[0], w[0], abs_tol=1e-12), key
+        assert (g[2] is None and w[2] is None) or math.isclose(g[2], w[2], abs_tol=1e-12), key
+
+    want_anomalies = brute.anomalies(want_daily)
+    for a in marts.cost_anomalies(daily).collect():
+        mean, sd, n, anomaly, unreliable = want_anomalies[(a["model_request"], a["call_date"])]
+        assert (a["days_in_window"], a["is_anomaly"], a["baseline_unreliable"]) == (n, anomaly, unreliable)
+        for x, y in ((a["rolling_7day_mean"], mean), (a["rolling_7day_stddev"], sd)):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+
+    want_sessions = brute.session_outcomes(rows)
+    got_sessions = {s["task_id"]: (s["session_success"], s["total_calls"], s["successful_calls"], s["fully_aligned"])
+                    for s in marts.session_outcomes(attempts).collect()}
+    assert got_sessions == want_sessions
