@@ -187,13 +187,14 @@ def publish_mart(warehouse: Warehouse, name: str, mart: DataFrame, expected_sess
     only if every test passes; a failing mart stays invisible."""
     version = warehouse.write_version(name, mart)
     written = warehouse.read_version(version)
-    results = checks.mart_tests(name, written, mart_test_list(name, expected_sessions)).collect()
-    failed = sum(1 for r in results if not r["passed"])
+    tests = mart_test_list(name, expected_sessions)
+    # the tests and the row count of the written rows are one aggregate
+    row = written.agg(F.count(F.lit(1)).alias("rows"), *[agg.alias(f"test_{i}") for i, (_, agg) in enumerate(tests)]).first()
+    failed = sum(1 for i in range(len(tests)) if row[f"test_{i}"] != 0)
     if failed == 0:
         warehouse.mark_published(version)
         warehouse.register_view(name)
-    rows = written.count()
-    return Row(mart=name, rows=rows, tests_run=len(results), tests_failed=failed, published=failed == 0)
+    return Row(mart=name, rows=row["rows"], tests_run=len(tests), tests_failed=failed, published=failed == 0)
 
 
 def materialize_marts(attempts: DataFrame, warehouse: Warehouse, expected_sessions: int | None = None) -> DataFrame:
