@@ -173,8 +173,8 @@ def outcome_reconciliation(outcomes: DataFrame) -> DataFrame:
 def top_cost_groups(mart: DataFrame, k: int = 20) -> DataFrame:
     """The k most expensive groups of the cost mart with their 1-based rank.
 
-    The mart has one row per model and harness, so ranking it in a single
-    partition is bounded by the number of groups, not by attempts.
+    The top k rows are taken first (a per-partition top-k, then one merge of
+    k rows per partition); only those k rows are ranked in one partition.
     """
     order = [F.col("total_cost_usd").desc(), F.col("model_request").asc(), F.col("harness").asc()]
     top = mart.orderBy(*order).limit(k)
