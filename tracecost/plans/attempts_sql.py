@@ -651,6 +651,25 @@ def _round6(units: str) -> str:
     return f"((2 * ({units}) + 1000000) // 2000000)::DOUBLE / 1e6"
 
 
+HASH_MODES = ("xxhash64", "crc32", "md5")
+
+
+def _mode_sums(mode: str) -> str:
+    """Waste in 1e-12 units, picks, and picks shared with the cluster draws, of one mode."""
+    waste = _money(f"CASE WHEN pick_{mode} THEN synthetic_cost END")
+    return (
+        f"{_units(f'coalesce({waste}, 0)')} AS w_{mode}, count_if(pick_{mode})::BIGINT AS n_{mode}, "
+        f"count_if(pick_{mode} AND pick_xxhash64)::BIGINT AS c_{mode}"
+    )
+
+
+def _mode_row(mode: str) -> str:
+    return (
+        f"SELECT '{mode}' AS hash_mode, n_{mode} AS synthetic_rows, {_round6(f'real_units + w_{mode}')} AS total_cost_usd, "
+        f"{_round6(f'w_{mode}')} AS wasted_retry_cost_usd, c_{mode} AS picked_in_common FROM sums"
+    )
+
+
 HASH_MODE_AGREEMENT = f"""{ATTEMPTS_PREFIX},
 {_text_hash_ctes('crc32')},
 {_text_draws_cte('crc32')},
@@ -667,10 +686,10 @@ modes AS (
 ),
 sums AS (
     SELECT {_units(_money('real_cost'))} AS real_units,
-           {', '.join(f"{_units(f'coalesce({_money(f"CASE WHEN pick_{m} THEN synthetic_cost END")}, 0)')} AS w_{m}, count_if(pick_{m})::BIGINT AS n_{m}, count_if(pick_{m} AND pick_xxhash64)::BIGINT AS c_{m}" for m in ("xxhash64", "crc32", "md5"))}
+           {', '.join(_mode_sums(m) for m in HASH_MODES)}
     FROM modes
 )
-{" UNION ALL ".join(f"SELECT '{m}' AS hash_mode, n_{m} AS synthetic_rows, {_round6(f'real_units + w_{m}')} AS total_cost_usd, {_round6(f'w_{m}')} AS wasted_retry_cost_usd, c_{m} AS picked_in_common FROM sums" for m in ("xxhash64", "crc32", "md5"))}
+{' UNION ALL '.join(_mode_row(m) for m in HASH_MODES)}
 """
 
 
