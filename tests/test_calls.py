@@ -64,5 +64,6 @@ def test_shard_comes_from_the_file_name_without_a_shard_column(spark, tmp_path):
     from tracecost.sources.tables import read_sessions
 
     sessions_df(spark, [session("a", [span("s1")])]).drop("shard").coalesce(1).write.parquet(str(tmp_path / "raw"))
-    rows = read_sessions(spark, str(tmp_path / "raw")).select("session_id", "shard").collect()
+    assert read_sessions(spark, str(tmp_path / "raw")).select("shard").first()["shard"] is None
+    rows = read_sessions(spark, str(tmp_path / "raw"), shard_from_file=True).select("session_id", "shard").collect()
     assert len(rows) == 1 and rows[0]["shard"].startswith("part-") and rows[0]["shard"].endswith(".parquet")

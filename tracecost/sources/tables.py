@@ -22,16 +22,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_sessions(spark: SparkSession, path: str, payload: bool = True, shard: bool = True) -> DataFrame:
+def read_sessions(
+    spark: SparkSession, path: str, payload: bool = True, shard: bool = True, shard_from_file: bool = False
+) -> DataFrame:
     """Sessions with only the fields the calls need, spans nested.
 
     payload=False leaves message and tool text out of the scan entirely; the
     calls then carry NULL payload sizes, which no cost figure uses. The shard
-    column is kept when the table has one, else taken from the file name.
+    column is read as stored; with shard_from_file, raw shards that carry no
+    such column take the name of the file each row came from.
     """
     extra = [("shard", StringType())] if shard else []
     df = spark.read.schema(sessions_read_schema(payload, extra)).parquet(path)
-    return with_shard_from_file(df) if shard else df
+    return with_shard_from_file(df) if shard and shard_from_file else df
 
 
 def read_landing(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
