@@ -34,6 +34,8 @@ STEMS = (4, 6)
 #: A beginning becomes a voter if this share of the labelled toxic documents hold it (LEARNED_LEAST
 #: at least) and it is LEARNED_RATIO times as frequent there as in clean ones; LEARNED_MOST do at most.
 LEARNED_SHARE, LEARNED_LEAST, LEARNED_RATIO, LEARNED_MOST = 0.02, 8, 20, 48
+#: Labelled documents of each class, by least hash of their id, whose texts the voters are learned from.
+LEARNED_FROM = 25_000
 #: Rounds of either estimation, and the share of toxic documents assumed at first.
 ROUNDS, PRIOR = 8, 0.05
 
@@ -175,10 +177,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     `labels` has doc_id and toxic (0, 1 or NULL); labels of held-out ids are
     never read. Returns doc_id, held_out and score (0 to 1, higher is likelier
     toxic). NULL and empty texts get the score of a text that no voter speaks
-    about. An id with several labels counts as toxic if any of them says so.
+    about. An id with several labels counts as toxic if any of them says so. The
+    telling terms come from a bounded sample of labelled documents; the label
+    model and the classifier use the votes of all documents.
     """
     known = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    learned = telling_terms(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"))
+    samples = [known.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNED_FROM) for value in (0, 1)]
+    sample = F.broadcast(samples[0].union(samples[1]))  # at most 2 * LEARNED_FROM ids, so that no text is shuffled
+    learned = telling_terms(docs.select("doc_id", "text").join(sample, "doc_id").select("text", "toxic"))
     voters = len(INSULTS) + len(learned) + len(PATTERNS)
     voted = votes(docs.select("doc_id", "text"), learned).checkpoint()
     patterns = voted.join(known, "doc_id", "left").groupBy("votes", F.coalesce("toxic", F.lit(-1)).cast("int").alias("toxic")).agg(F.count("*").alias("n")).checkpoint()
