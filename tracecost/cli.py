@@ -72,7 +72,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             df.show(args.show, truncate=False)
     elif args.command == "refresh":
-        queries.orchestrated_refresh_query(spark, args.folder).show(truncate=False)
+        steps = queries.orchestrated_refresh_query(spark, args.folder)
+        steps.show(truncate=False)
+        return int(steps.filter("status != 'succeeded'").count() > 0)
     elif args.command == "merge":
         rates = RateTables.read(spark, args.folder).checked()
         inserted = jobs.merge_new_attempts(read_landing(spark, args.landing), rates, Warehouse.for_session(spark))

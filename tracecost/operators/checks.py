@@ -114,31 +114,6 @@ def rate_table_check(harness_rates: DataFrame, model_rates: DataFrame, model_pri
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def summarize_rate_rows(rows: list[Row]) -> dict:
-    """The rate_table_summary figures from the collected rows of small
-    configuration tables, tagged t = 'harness', 'model' or 'price' with key
-    k, rate r and prices pi, po."""
-
-    def nan(x) -> bool:
-        return x is not None and x != x
-
-    out: dict = {}
-    for tag in ("harness", "model", "price"):
-        part = [r for r in rows if r["t"] == tag]
-        keys = [r["k"] for r in part if r["k"] is not None]
-        out[f"{tag}_rows"] = len(part)
-        out[f"{tag}_null_keys"] = len(part) - len(keys)
-        out[f"{tag}_repeated_keys"] = len(keys) - len(set(keys))
-        if tag != "price":
-            out[f"{tag}_bad_rates"] = sum(1 for r in part if r["r"] is None or nan(r["r"]) or not 0 <= r["r"] <= 1)
-    rates = [r["r"] for r in rows if r["t"] == "model"]
-    out["mean_model_rate"] = sum(rates) / len(rates) if rates and None not in rates else None
-    out["price_bad"] = sum(
-        1 for r in rows if r["t"] == "price" and any(nan(v) or (v is not None and v < 0) for v in (r["pi"], r["po"]))
-    )
-    return out
-
-
 def require_rate_tables(summary: Row | dict) -> None:
     d = summary if isinstance(summary, dict) else summary.asDict()
     problems = []
@@ -187,16 +162,16 @@ def coverage_row(
     aggs = [F.count_if(model.isNull()).alias("null_models")]
     if harness_rates is not None:
         h = harness_rates.select("harness").distinct().withColumn("harness_known", F.lit(True))
-        looked_up = looked_up.join(F.broadcast(h), "harness", "left")
+        looked_up = looked_up.join(h, "harness", "left")
         aggs.append(sorted_set(F.col("harness"), F.col("harness_known").isNull()).alias("unknown_harness"))
     if model_rates is not None:
         m = model_rates.select(F.col("model").alias("model_request")).distinct().withColumn("model_known", F.lit(True))
-        looked_up = looked_up.join(F.broadcast(m), "model_request", "left")
+        looked_up = looked_up.join(m, "model_request", "left")
         aggs.append(sorted_set(model, model.isNotNull() & F.col("model_known").isNull()).alias("unknown_model"))
     if model_prices is not None:
         incomplete = F.col("input_token_price_per_million").isNull() | F.col("output_token_price_per_million").isNull()
         p = model_prices.groupBy(F.col("model").alias("model_request")).agg(F.bool_or(incomplete).alias("price_incomplete"))
-        looked_up = looked_up.join(F.broadcast(p), "model_request", "left")
+        looked_up = looked_up.join(p, "model_request", "left")
         aggs.append(sorted_set(model, model.isNotNull() & F.col("price_incomplete").isNull()).alias("unpriced_model"))
         aggs.append(sorted_set(model, model.isNotNull() & F.coalesce(F.col("price_incomplete"), F.lit(False))).alias("incomplete_price"))
     return looked_up.agg(*aggs)
@@ -280,7 +255,7 @@ def bronze_constraint_report(sessions: DataFrame, harness_rates: DataFrame) -> D
     """Rows breaking each named constraint of the sessions table. A predicate
     that is NULL counts as broken. Raw numbers are deliberately not checked."""
     known = harness_rates.select("harness").distinct().withColumn("known", F.lit(True))
-    joined = sessions.select("session_id", "run_id", "harness").join(F.broadcast(known), "harness", "left")
+    joined = sessions.select("session_id", "run_id", "harness").join(known, "harness", "left")
     rules = constraint_rules()
     row = joined.agg(*[F.count_if(~F.coalesce(pred, F.lit(False))).alias(name) for name, pred in rules])
     out = unpivot(row, [(name, F.col(name).cast("long")) for name, _ in rules], ["constraint_name", "violations"])

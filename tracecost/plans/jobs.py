@@ -9,7 +9,9 @@ nested sessions for every action.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
+from urllib.parse import quote, unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,12 +28,16 @@ from tracecost.schemas import ANALYST_COLUMNS, ATTEMPT_COLUMNS, CALL_COLUMNS
 from tracecost.sources.rates import RateTables
 from tracecost.sources.warehouse import Warehouse, list_folders
 
+log = logging.getLogger(__name__)
+
 ATTEMPTS_TABLE = "attempts"
 AUDIT_TABLE = "calibration_audit"
 SESSIONS_TABLE = "sessions"
 ANALYST_VIEW = "analyst_attempts"
 # Largest batch of new attempt ids broadcast by the insert-only merge.
 MAX_BROADCAST_IDS = 1_000_000
+# Characters that partition folder names keep as they are, beside letters and digits.
+UNESCAPED = " !$&()+,;<>@`|}~-._"
 
 
 def attempts_gate(plan: AttemptPlan, rates: RateTables) -> DataFrame:
@@ -265,6 +271,7 @@ def orchestrated_refresh(
                 out.append(Row(step=name, position=position, status="succeeded", rows_written=rows))
                 break
             except Exception:
+                log.exception("%s failed (attempt %d of %d)", name, attempt + 1, retries + 1)
                 if attempt == retries:
                     out.append(Row(step=name, position=position, status="failed", rows_written=None))
                     stopped = True
@@ -340,14 +347,17 @@ def _write_per_shard(df: DataFrame, path: str, order: list[str] | None = None) -
     )
 
 
-def _empty_shards(spark: SparkSession, sessions: DataFrame, path: str, schema: StructType) -> None:
-    """Give shards whose sessions have no rows an empty output of the stage schema."""
-    written = {c.split("=", 1)[1] for c in list_folders(spark, path) if c.startswith("shard=")}
-    shards = [r["shard"] for r in sessions.select("shard").distinct().collect()]
-    data_schema = StructType([f for f in schema.fields if f.name != "shard"])
-    for shard in shards:
-        if shard not in written:
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/shard={shard}")
+def _empty_shards(spark: SparkSession, shards: set[str], rows: DataFrame, path: str) -> None:
+    """Replace the output of every input shard that yields no rows by an empty one."""
+    filled = {r["shard"] for r in rows.select("shard").distinct().collect()}
+    data_schema = StructType([f for f in rows.schema.fields if f.name != "shard"])
+    for shard in sorted(shards - filled):
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/shard={quote(shard, safe=UNESCAPED)}")
+
+
+def _stage_shards(spark: SparkSession, path: str) -> set[str]:
+    """Every shard of a stage's output, also those without rows."""
+    return {unquote(c.split("=", 1)[1]) for c in list_folders(spark, path) if c.startswith("shard=")}
 
 
 def _write_reports(spark: SparkSession, path: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -366,7 +376,9 @@ def _write_reports(spark: SparkSession, path: str, reports: dict[str, DataFrame]
 
 def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a stage output (all shards), optionally only some columns."""
-    df = spark.read.parquet(path)
+    found = spark.read.parquet(path).schema
+    text = StructType([StructField(f.name, StringType() if f.name == "shard" else f.dataType, f.nullable) for f in found])
+    df = spark.read.schema(text).parquet(path)  # a shard named 0001 stays text
     return df.select(*columns) if columns else df
 
 
@@ -390,7 +402,7 @@ def run_flatten_stage(spark: SparkSession, sessions: DataFrame, path: str) -> St
     calls = calls_only(extract_calls(sessions)).withColumn("attempt_id", F.concat(F.col("call_id"), F.lit("_attempt_1")))
     out = calls.select(*FLATTEN_COLUMNS)
     _write_per_shard(out, path)
-    _empty_shards(spark, sessions, path, out.schema)
+    _empty_shards(spark, {r["shard"] for r in sessions.select("shard").distinct().collect()}, out, path)
     written = read_stage(spark, path)
     per_shard = (
         sessions.select("shard", F.lit(1).alias("s"), F.lit(0).alias("c"))
@@ -419,6 +431,7 @@ def run_inject_stage(spark: SparkSession, calls_path: str, rates: RateTables, pa
     try:
         augmented = inject_retries(scored, calib, guard=False)
         _write_per_shard(augmented.select(*INJECT_COLUMNS), path, ["task_id", "start_time", "attempt_id"])
+        _empty_shards(spark, _stage_shards(spark, calls_path), augmented.select(*INJECT_COLUMNS), path)
         written = _write_reports(spark, path, {
             # each augmented row carries its call's original start, so the
             # count needs no join back to the calls
@@ -440,7 +453,8 @@ def run_price_stage(spark: SparkSession, augmented_path: str, rates: RateTables,
     augmented = read_stage(spark, augmented_path)
     checks.require(checks.price_coverage_report(augmented, rates.model_prices), "price coverage")
     priced = price_attempts(augmented, rates, calib, guard=True).select(*PRICE_COLUMNS)
-    _write_per_shard(priced, path, ["task_id", "start_time", "attempt_id"])
+    _write_per_shard(priced, path)  # rows keep the order of the stage before; nothing is shuffled
+    _empty_shards(spark, _stage_shards(spark, augmented_path), priced, path)
     written = read_stage(spark, path)
     return StageResult(
         path, _write_reports(spark, path, {"cost_summary": reports.cost_summary(written), "cost_by_model": reports.cost_by_model(written)})

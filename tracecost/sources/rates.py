@@ -48,38 +48,12 @@ class RateTables:
         )
 
     def checked(self) -> "RateTables":
-        """Validate the tables and keep their sizes and the mean model rate.
-
-        The tables are configuration: one job takes at most
-        3 * MAX_BROADCAST_ROWS + 1 of their rows, and when every table is
-        within MAX_BROADCAST_ROWS the checks run on those rows.
-        A table beyond that bound is checked by Spark aggregates instead and
-        is later joined by shuffle rather than broadcast.
-        """
-        from tracecost.operators.checks import rate_table_summary, require_rate_tables, summarize_rate_rows
-
-        def tagged(df: DataFrame, tag: str, key: str, rate: str | None, prices: bool) -> DataFrame:
-            none = F.lit(None).cast("double")
-            return df.select(
-                F.lit(tag).alias("t"),
-                F.col(key).alias("k"),
-                F.col(rate).alias("r") if rate else none.alias("r"),
-                F.col("input_token_price_per_million").alias("pi") if prices else none.alias("pi"),
-                F.col("output_token_price_per_million").alias("po") if prices else none.alias("po"),
-            )
-
-        cap = 3 * MAX_BROADCAST_ROWS
-        union = (
-            tagged(self.harness_rates, "harness", "harness", "failure_rate", False)
-            .unionByName(tagged(self.model_rates, "model", "model", "failure_rate", False))
-            .unionByName(tagged(self.model_prices, "price", "model", None, True))
-        )
-        rows = union.take(cap + 1)
-        sizes = {t: sum(1 for row in rows if row["t"] == t) for t in ("harness", "model", "price")}
-        if len(rows) <= cap and max(sizes.values()) <= MAX_BROADCAST_ROWS:
-            summary = summarize_rate_rows(rows)
-        else:
-            summary = rate_table_summary(self.harness_rates, self.model_rates, self.model_prices).first().asDict()
+        """Validate the tables with one aggregate and keep their sizes and the
+        mean model rate. Tables beyond MAX_BROADCAST_ROWS are later joined by
+        shuffle rather than broadcast."""
+        from tracecost.operators.checks import rate_table_summary, require_rate_tables
+
+        summary = rate_table_summary(self.harness_rates, self.model_rates, self.model_prices).first().asDict()
         require_rate_tables(summary)
         self.mean_model_rate = summary["mean_model_rate"]
         self.row_counts = {

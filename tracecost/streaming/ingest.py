@@ -12,11 +12,12 @@ Layout of a table folder:
     <table>/generation-<time>-<id>/data/          file sink output
                                    _checkpoint/   stream checkpoint
                                    stream-schema.json   schema fixed at first run
+                                   complete.txt   written after the first successful run
 
 The schema is stored on the first run and reused, so files that add columns
 later do not change the table. A full refresh starts a new generation: the
-old one is left in place, unused, and everything in the folder is ingested
-again.
+old one is left in place and stays current until the new one is complete, so
+a failed refresh hides nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 from tracecost.sources.warehouse import _stamp, list_folders
 
 GENERATION_PREFIX = "generation-"
+COMPLETE = "complete.txt"
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -50,8 +52,10 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def current_generation(spark: SparkSession, table: str) -> str | None:
-    generations = [g for g in list_folders(spark, table) if g.startswith(GENERATION_PREFIX)]
-    return f"{table.rstrip('/')}/{generations[-1]}" if generations else None
+    """The newest generation whose first run succeeded, or the one begun if there is none yet."""
+    generations = [f"{table.rstrip('/')}/{g}" for g in list_folders(spark, table) if g.startswith(GENERATION_PREFIX)]
+    complete = [g for g in generations if _read_text(spark, f"{g}/{COMPLETE}") is not None]
+    return (complete or generations or [None])[-1]
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -103,6 +107,7 @@ def ingest_incremental(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    _write_text(spark, f"{generation}/{COMPLETE}", "complete")
     return _rows(spark, f"{generation}/data") - before
 
 
