@@ -1,24 +1,28 @@
 """Command line: run the jobs and named queries with spark-submit or python -m.
 
     python -m tracecost query cost_per_success /data/traces --output /data/out/cost
-    python -m tracecost refresh /data/traces --warehouse /shared/tracecost
-    python -m tracecost merge /data/landing/new /data/traces --warehouse /shared/tracecost
+    python -m tracecost --warehouse /shared/tracecost refresh /data/traces --seed 7
+    python -m tracecost --warehouse /shared/tracecost merge /data/landing/new /data/traces
     python -m tracecost stages /data/traces /shared/stages/run-1
     python -m tracecost ingest '/data/landing/*' /shared/sessions-stream
 
 FOLDER holds the tables as `<name>.parquet` (agent_sessions, harness_rates,
 model_rates, model_prices, session_landing). The session is taken with
 `SparkSession.builder.getOrCreate()`, so spark-submit settings apply;
-`--warehouse` sets the shared folder of published tables.
+`--warehouse` sets the shared folder of published tables. refresh, merge and
+stages take every calibration setting as an option (`--seed`, `--risk-max`,
+`--null-tokens` ...; see `tracecost.config.Calibration`).
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from tracecost.config import CLUSTER, LOCAL_SCRIPTS, Calibration
 from tracecost.plans import jobs, queries
 from tracecost.sources.rates import RateTables
 from tracecost.sources.tables import read_landing, read_sessions, table_path
@@ -30,6 +34,19 @@ def query_names() -> list[str]:
     return sorted(n[: -len("_query")] for n in dir(queries) if n.endswith("_query") and not n.startswith("_"))
 
 
+def _add_calibration(parser: argparse.ArgumentParser) -> None:
+    for setting in fields(Calibration):
+        kind = type(setting.default)
+        how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+        parser.add_argument(f"--{setting.name.replace('_', '-')}", **how)
+
+
+def _calibration(args: argparse.Namespace, defaults: Calibration) -> Calibration:
+    """The defaults with every setting given on the command line."""
+    given = {f.name: getattr(args, f.name) for f in fields(Calibration)}
+    return defaults.with_(**{name: value for name, value in given.items() if value is not None})
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tracecost", description="Cost of AI-agent traces on Spark.")
     p.add_argument("--warehouse", help=f"shared folder of published tables (sets {WAREHOUSE_SETTING})")
@@ -52,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("folder")
     s.add_argument("out")
 
+    for command in (r, m, s):
+        _add_calibration(command)
+
     i = sub.add_parser("ingest", help="append unseen landing files to a sessions table")
     i.add_argument("source", help="landing folder or glob of Parquet files")
     i.add_argument("table")
@@ -72,19 +92,19 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             df.show(args.show, truncate=False)
     elif args.command == "refresh":
-        steps = queries.orchestrated_refresh_query(spark, args.folder)
+        steps = queries.orchestrated_refresh_query(spark, args.folder, _calibration(args, CLUSTER))
         steps.show(truncate=False)
         return int(steps.filter("status != 'succeeded'").count() > 0)
     elif args.command == "merge":
         rates = RateTables.read(spark, args.folder).checked()
-        inserted = jobs.merge_new_attempts(read_landing(spark, args.landing), rates, Warehouse.for_session(spark))
+        inserted = jobs.merge_new_attempts(read_landing(spark, args.landing), rates, Warehouse.for_session(spark), _calibration(args, CLUSTER))
         print(f"inserted {inserted} attempts")
     elif args.command == "stages":
-        rates = RateTables.read(spark, args.folder).checked()
+        rates, calib = RateTables.read(spark, args.folder).checked(), _calibration(args, LOCAL_SCRIPTS)
         sessions = read_sessions(spark, table_path(args.folder, queries.SESSIONS))
         jobs.run_flatten_stage(spark, sessions, f"{args.out}/calls")
-        jobs.run_inject_stage(spark, f"{args.out}/calls", rates, f"{args.out}/augmented")
-        result = jobs.run_price_stage(spark, f"{args.out}/augmented", rates, f"{args.out}/final")
+        jobs.run_inject_stage(spark, f"{args.out}/calls", rates, f"{args.out}/augmented", calib)
+        result = jobs.run_price_stage(spark, f"{args.out}/augmented", rates, f"{args.out}/final", calib)
         result.reports["cost_summary"].show(truncate=False)
     elif args.command == "ingest":
         added = ingest_incremental(spark, args.source, args.table, full_refresh=args.full_refresh)

@@ -272,6 +272,18 @@ def constraint_rules() -> list[tuple[str, Column]]:
     ]
 
 
+def session_constraints(harness_rates: DataFrame) -> dict[str, str]:
+    """The same constraints as SQL predicates that can stay with a table. The
+    known harnesses are listed in full: one short name for each agent framework."""
+    names = sorted(r["harness"] for r in harness_rates.select("harness").dropna().distinct().collect())
+    quoted = ", ".join("'" + n.replace("\\", "\\\\").replace("'", "\\'") + "'" for n in names)
+    return {
+        "session_id_not_null": "session_id IS NOT NULL",
+        "run_id_not_null": "run_id IS NOT NULL",
+        "harness_known": f"harness IN ({quoted})" if names else "false",
+    }
+
+
 def grain_check(sessions_columns: Sequence[str], sessions: DataFrame, calls: DataFrame, attempts: DataFrame) -> DataFrame:
     """Column set of the sessions table and key uniqueness of sessions, calls
     and attempts."""

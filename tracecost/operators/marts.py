@@ -132,6 +132,15 @@ def cost_anomalies(daily: DataFrame, min_rows: int = 3, deviations: float = 2.0)
     )
 
 
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every model-day of the later anomaly mart beside its figures in the earlier one."""
+    figures = {"cost": "daily_total_cost", "cost_per_success": "cost_per_success", "anomaly": "is_anomaly"}
+    old = before.select(F.col("model_request").alias("m"), F.col("call_date").alias("d"), *[F.col(c).alias(f"{n}_before") for n, c in figures.items()])
+    new = after.select("model_request", "call_date", *[F.col(c).alias(f"{n}_after") for n, c in figures.items()])
+    same_day = F.col("model_request").eqNullSafe(F.col("m")) & F.col("call_date").eqNullSafe(F.col("d"))
+    return new.join(old, same_day, "left").select("model_request", "call_date", *[f"{n}_{when}" for n in figures for when in ("before", "after")])
+
+
 def session_outcomes(attempts: DataFrame) -> DataFrame:
     """Per session with real calls: task success against call outcomes.
 

@@ -8,7 +8,7 @@ instead of re-running the pipeline per variant.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +56,19 @@ def cost_by_model(attempts: DataFrame) -> DataFrame:
     return out.orderBy(F.col("cost_usd").desc(), F.col("model_request").asc())
 
 
+def cost_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Attempts and total cost of every model before and after a new pricing."""
+    none = F.lit(None).cast("double")
+    both = before.select("model_request", _cost().alias("old"), none.alias("new"), F.lit(0).alias("n")).unionByName(
+        after.select("model_request", none.alias("old"), _cost().alias("new"), F.lit(1).alias("n"))
+    )
+    return both.groupBy("model_request").agg(
+        F.sum("n").cast("long").alias("attempts"),
+        to_usd(money_sum_or_zero(F.col("old"))).alias("old_cost_usd"),
+        to_usd(money_sum_or_zero(F.col("new"))).alias("new_cost_usd"),
+    )
+
+
 def cost_by_run(sessions: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per evaluation run: sessions, task successes, attempts, synthetic
     attempts and cost. Runs without calls still appear. One shuffle: the
@@ -438,6 +451,37 @@ def landing_file_report(landing: DataFrame) -> DataFrame:
     )
 
 
+def judged_files(landing: DataFrame, constraints: Mapping[str, str], present: int) -> DataFrame:
+    """Per landing file, the constraints that its rows break, and the rows of a
+    table that held `present` and took every file without any, in order of arrival.
+
+    The running count goes by day first, so no task sees more than the files of
+    one day.
+    """
+    broken = F.array(*[F.when(F.count_if(~F.coalesce(F.expr(p), F.lit(False))) > 0, F.lit(n)) for n, p in sorted(constraints.items())])
+    files = landing.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("sessions"), F.array_compact(broken).cast("array<string>").alias("broken_constraints")
+    )
+    files = files.withColumns({
+        "accepted": F.size("broken_constraints") == 0,
+        "day": utc_date(F.col("arrived_at")),
+        "added": F.when(F.size("broken_constraints") == 0, F.col("sessions")).otherwise(0),
+    })
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = files.groupBy("day").agg(F.sum("added").alias("added"), F.count(F.lit(1)).alias("files")).select(
+        F.col("day").alias("on"), F.coalesce(F.sum("added").over(earlier), F.lit(0)).alias("rows_before"), F.coalesce(F.sum("files").over(earlier), F.lit(0)).alias("files_before")
+    )
+    so_far = Window.partitionBy("day").orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return files.join(days, F.col("day").eqNullSafe(F.col("on"))).select(
+        "file_name",
+        (F.col("files_before") + F.row_number().over(Window.partitionBy("day").orderBy("arrived_at", "file_name"))).alias("position"),
+        "sessions",
+        "broken_constraints",
+        "accepted",
+        (F.lit(present) + F.col("rows_before") + F.sum("added").over(so_far)).cast("long").alias("table_rows"),
+    )
+
+
 def export_iso(attempts: DataFrame) -> DataFrame:
     """Attempt times as uniform ISO 8601 UTC text with six fraction digits."""
     return attempts.select("attempt_id", iso_utc_text(F.col("start_time")).alias("start_time_text"), iso_utc_text(F.col("end_time")).alias("end_time_text"))

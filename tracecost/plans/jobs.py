@@ -24,14 +24,15 @@ from tracecost.operators.attempts import AttemptPlan, plan_from_scored
 from tracecost.operators.calls import calls_only, extract_calls
 from tracecost.operators.pricing import price_attempts
 from tracecost.operators.retries import inject_retries, score_calls
-from tracecost.schemas import ANALYST_COLUMNS, ATTEMPT_COLUMNS, CALL_COLUMNS
+from tracecost.schemas import ANALYST_COLUMNS, ATTEMPT_COLUMNS, AUDIT_COLUMNS, CALL_COLUMNS
 from tracecost.sources.rates import RateTables
-from tracecost.sources.warehouse import Warehouse, list_folders
+from tracecost.sources.warehouse import ROWS, Warehouse, list_folders
 
 log = logging.getLogger(__name__)
 
 ATTEMPTS_TABLE = "attempts"
-AUDIT_TABLE = "calibration_audit"
+AUDIT = "calibration_audit"
+AUDIT_TABLE = f"{ATTEMPTS_TABLE}/{AUDIT}"  # a companion: both change together
 SESSIONS_TABLE = "sessions"
 ANALYST_VIEW = "analyst_attempts"
 # Largest batch of new attempt ids broadcast by the insert-only merge.
@@ -110,22 +111,19 @@ def materialize_attempts(
 ) -> int:
     """Sessions to the validated attempts table and its calibration audit.
 
-    Checks run before any write; the audit and the attempts are written as
-    new versions and published only when both writes succeeded and, with
-    `expected_rows`, the written attempts hold exactly that many rows.
+    Checks run before any write; the audit and the attempts are written
+    together and published by one marker, only when both writes succeeded and,
+    with `expected_rows`, the written attempts hold exactly that many rows.
     Returns the attempt row count.
     """
-    prepared = prepare_attempts(sessions, rates, calib)
-    try:
-        audit_version = warehouse.write_version(AUDIT_TABLE, prepared.plan.audit)
-        attempts_version = warehouse.write_version(ATTEMPTS_TABLE, prepared.plan.attempts)
+
+    def validate(written: DataFrame) -> None:
         if expected_rows is not None:
-            written = warehouse.read_version(attempts_version)
             checks.require(checks.row_count_check(written, expected_rows, "attempts_row_count"), "attempts row count")
-        warehouse.mark_published(audit_version)
-        warehouse.mark_published(attempts_version)
-        warehouse.register_view(AUDIT_TABLE)
-        warehouse.register_view(ATTEMPTS_TABLE)
+
+    prepared = prepare_attempts(sessions, rates, calib)
+    try:
+        warehouse.publish(ATTEMPTS_TABLE, prepared.plan.attempts, validate, {AUDIT: prepared.plan.audit})
         publish_analyst_view(warehouse)
     finally:
         prepared.release()
@@ -134,10 +132,16 @@ def materialize_attempts(
 
 def publish_analyst_view(warehouse: Warehouse) -> DataFrame:
     """Create or replace the restricted view over the published attempts:
-    nine columns, no ids, messages, tokens or times."""
+    nine columns, no ids, messages, tokens or times.
+
+    It is a view of the session catalog, not a temporary one, so every session
+    on that catalog sees it; each change of the attempts replaces it.
+    """
     spark = warehouse.spark
-    warehouse.register_view(ATTEMPTS_TABLE)
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {ANALYST_VIEW} AS SELECT {', '.join(ANALYST_COLUMNS)} FROM {ATTEMPTS_TABLE}")
+    paths = warehouse.paths(ATTEMPTS_TABLE)
+    version = paths[0].rsplit("/", 2)[0]
+    batches = ",".join(p.rsplit("/", 2)[1] for p in paths)
+    spark.sql(f"CREATE OR REPLACE VIEW {ANALYST_VIEW} AS SELECT {', '.join(ANALYST_COLUMNS)} FROM parquet.`{version}/{{{batches}}}/{ROWS}`")
     return spark.table(ANALYST_VIEW)
 
 
@@ -145,16 +149,17 @@ def ingest_bronze_sessions(
     raw_sessions: DataFrame, harness_rates: DataFrame, warehouse: Warehouse, expected_rows: int | None = None
 ) -> int:
     """Copy raw sessions unchanged into the sessions table after checking its
-    named constraints; a rerun replaces the table. With `expected_rows` the
-    written rows must number exactly that many before they are published.
-    Returns the row count."""
+    named constraints; a rerun replaces the table. The constraints stay with the
+    table and hold for later appends too. With `expected_rows` the written rows
+    must number exactly that many before they are published. Returns the row
+    count."""
     checks.require(checks.bronze_constraint_report(raw_sessions, harness_rates), "sessions constraints")
 
     def validate(written: DataFrame) -> None:
         if expected_rows is not None:
             checks.require(checks.row_count_check(written, expected_rows, "sessions_row_count"), "sessions row count")
 
-    warehouse.publish(SESSIONS_TABLE, raw_sessions, validate)
+    warehouse.publish(SESSIONS_TABLE, raw_sessions, validate, constraints=checks.session_constraints(harness_rates))
     return warehouse.read(SESSIONS_TABLE).count()
 
 
@@ -191,15 +196,14 @@ def mart_test_list(name: str, expected_sessions) -> list:
 def publish_mart(warehouse: Warehouse, name: str, mart: DataFrame, expected_sessions=None) -> Row:
     """Write a mart as a new version, test the written rows, and publish it
     only if every test passes; a failing mart stays invisible."""
-    version = warehouse.write_version(name, mart)
-    written = warehouse.read_version(version)
+    batch = warehouse.write(name, mart)
+    written = warehouse.read_batch(batch)
     tests = mart_test_list(name, expected_sessions)
     # the tests and the row count of the written rows are one aggregate
     row = written.agg(F.count(F.lit(1)).alias("rows"), *[agg.alias(f"test_{i}") for i, (_, agg) in enumerate(tests)]).first()
     failed = sum(1 for i in range(len(tests)) if row[f"test_{i}"] != 0)
     if failed == 0:
-        warehouse.mark_published(version)
-        warehouse.register_view(name)
+        warehouse.commit(batch)
     return Row(mart=name, rows=row["rows"], tests_run=len(tests), tests_failed=failed, published=failed == 0)
 
 
@@ -288,8 +292,9 @@ def merge_new_attempts(landing: DataFrame, rates: RateTables, warehouse: Warehou
     calls are identical, so calls are de-duplicated on (task_id, span_index)
     before the attempts are built and checked. Only attempts whose id is not
     yet in the table are appended; existing rows are never touched, so a
-    rerun or another file order gives the same table. Returns the number of
-    inserted rows.
+    rerun or another file order gives the same table. The inserted calls join
+    the calibration audit in the same commit. Returns the number of inserted
+    rows.
     """
     sessions = landing.drop("file_name", "arrived_at", "collected_at")
     if rates.mean_model_rate is None:
@@ -299,7 +304,7 @@ def merge_new_attempts(landing: DataFrame, rates: RateTables, warehouse: Warehou
     try:
         plan = plan_from_scored(scored, rates, calib, guard=False)
         checks.require(attempts_gate(plan, rates), "merge checks")
-        candidates = plan.attempts
+        candidates = plan.enriched
         # Only existing ids that also occur among the new attempts matter. A
         # landed batch is usually far smaller than the table, so when its
         # counted size allows, its ids are broadcast and the table's id
@@ -311,17 +316,78 @@ def merge_new_attempts(landing: DataFrame, rates: RateTables, warehouse: Warehou
         seen = warehouse.read(ATTEMPTS_TABLE).select("attempt_id").join(
             F.broadcast(new_ids) if small else new_ids, "attempt_id", "left_semi"
         )
-        new_rows = candidates.join(F.broadcast(seen) if small else seen, "attempt_id", "left_anti").select(*ATTEMPT_COLUMNS)
+        columns = list(dict.fromkeys(ATTEMPT_COLUMNS + AUDIT_COLUMNS))
+        new_rows = candidates.join(F.broadcast(seen) if small else seen, "attempt_id", "left_anti").select(*columns)
         new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
-        inserted = new_rows.count()
-        if inserted:
-            warehouse.append(ATTEMPTS_TABLE, new_rows)
-        new_rows.unpersist()
+        try:
+            inserted = new_rows.count()
+            if inserted:
+                audit = new_rows.where("not is_synthetic_retry").select(*AUDIT_COLUMNS)
+                warehouse.append(ATTEMPTS_TABLE, new_rows.select(*ATTEMPT_COLUMNS), {AUDIT: audit})
+                publish_analyst_view(warehouse)
+        finally:
+            new_rows.unpersist()
     finally:
         scored.unpersist()
     return inserted
 
 
+def refresh_after_landing(landing: DataFrame, rates: RateTables, warehouse: Warehouse, calib: Calibration = CLUSTER) -> DataFrame:
+    """Merge landed sessions, then rebuild, test and publish the three marts.
+
+    Late calls also move the baselines of later days, so the marts are built
+    from all attempts. Returns every model-day with its figures before and
+    after the merge, whether or not the new marts passed their tests. A rerun
+    without new sessions changes no row.
+    """
+    before = warehouse.read(ATTEMPTS_TABLE)  # reads the batches committed so far, also after the merge
+    merge_new_attempts(landing, rates, warehouse, calib)
+    after = warehouse.read(ATTEMPTS_TABLE)
+    materialize_marts(after, warehouse)
+    anomalies = [marts.cost_anomalies(marts.daily_cost_per_success(attempts)) for attempts in (before, after)]
+    return marts.restated_days(*anomalies)
+
+
+def reprice_attempts(rates: RateTables, warehouse: Warehouse, calib: Calibration = CLUSTER) -> DataFrame:
+    """Price the published attempts anew by the given price list.
+
+    Attempts are neither added nor removed, and only their cost changes. The
+    list is checked against all attempts before anything is written; the marts
+    that hold costs follow, each published only if it passes its tests. Returns
+    the cost of every model before and after.
+    """
+    before = warehouse.read(ATTEMPTS_TABLE)
+    checks.require(checks.price_coverage_report(before, rates.model_prices), "price coverage")
+    priced = price_attempts(before.drop("execution_cost_usd"), rates, calib).select(*ATTEMPT_COLUMNS)
+    warehouse.publish(ATTEMPTS_TABLE, priced, companions={AUDIT: warehouse.read(AUDIT_TABLE)})
+    publish_analyst_view(warehouse)
+    after = warehouse.read(ATTEMPTS_TABLE)
+    built = build_marts(after)
+    for name in ("cost_per_success", "cost_anomalies"):
+        publish_mart(warehouse, name, built[name])
+    return reports.cost_changes(before, after)
+
+
+def append_landing_files(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append landing files to the sessions table, each whole or not at all.
+
+    A file is rejected if any of its rows breaks a constraint of the table.
+    Whether one is depends on its own rows alone, so all files are judged in one
+    pass and the accepted ones appended in one write, with the file as their
+    shard. Returns a row for each file: its sessions, the constraints broken,
+    whether it was accepted, and the rows of the table once it and the files
+    that arrived before it were handled.
+    """
+    table = warehouse.read(SESSIONS_TABLE)
+    present = table.count()
+    constraints = warehouse.constraints(warehouse.current_version(SESSIONS_TABLE))
+    files = reports.judged_files(landing, constraints, present).checkpoint()
+    accepted = landing.join(files.where("accepted").select("file_name"), "file_name", "left_semi")
+    if files.where("accepted").limit(1).count():
+        warehouse.append(SESSIONS_TABLE, accepted.withColumn("shard", F.col("file_name")).select(*table.columns))
+    return files
+
+
 # ---------------------------------------------------------------- file stages
 
 

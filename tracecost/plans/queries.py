@@ -3,8 +3,8 @@
 Each function takes a SparkSession and the folder holding the tables
 (agent_sessions, session_landing, harness_rates, model_rates, model_prices,
 as `<name>.parquet`) and returns a DataFrame. Report queries are lazy plans
-straight from the raw tables, except that those reading the attempts in
-several branches write the scored calls once; job queries write to the
+straight from the raw tables, except that small ones reading the attempts in
+several branches are computed at once, from a passing copy of the scored calls; job queries write to the
 session's shared folder (see `tracecost.sources.warehouse`) and return what
 they published.
 
@@ -15,21 +15,23 @@ models fail the query instead of getting default rates.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecost.config import CLUSTER, LOCAL_SCRIPTS, Calibration
-from tracecost.operators import checks, marts, reports
+from tracecost.operators import checks, marts, reports, task_costs
 from tracecost.operators.attempts import AttemptPlan, plan_attempts, plan_from_scored
 from tracecost.operators.calls import calls_only, extract_calls
 from tracecost.operators.failure_model import joint_failure_model
 from tracecost.operators.pricing import price_calls
 from tracecost.operators.retries import score_calls
 from tracecost.plans import jobs
-from tracecost.schemas import ANALYST_COLUMNS, SESSION_COLUMN_NAMES
+from tracecost.schemas import ANALYST_COLUMNS, COST_FIELDS, DAILY_FIELDS, MODEL_FIELDS
 from tracecost.sources.rates import RateTables
 from tracecost.sources.tables import read_landing, read_sessions, read_table, table_path
-from tracecost.sources.warehouse import Warehouse, new_folder
+from tracecost.sources.warehouse import Warehouse, delete_folder, new_folder
 
 SESSIONS = "agent_sessions"
 LANDING = "session_landing"
@@ -39,34 +41,42 @@ def _rates(spark: SparkSession, folder: str) -> RateTables:
     return RateTables.read(spark, folder).checked()
 
 
-def _sessions(spark: SparkSession, folder: str, payload: bool = False) -> DataFrame:
-    return read_sessions(spark, table_path(folder, SESSIONS), payload=payload)
+def _sessions(spark: SparkSession, folder: str, payload: bool = False, only: Collection[str] | None = None) -> DataFrame:
+    return read_sessions(spark, table_path(folder, SESSIONS), payload=payload, only=only)
 
 
-def _calls(spark: SparkSession, folder: str, payload: bool = False) -> DataFrame:
-    return extract_calls(_sessions(spark, folder, payload))
+def _calls(spark: SparkSession, folder: str, payload: bool = False, only: Collection[str] | None = None) -> DataFrame:
+    return extract_calls(_sessions(spark, folder, payload, only))
 
 
-def _plan(spark: SparkSession, folder: str, calib: Calibration = CLUSTER, payload: bool = False, guard: bool = True) -> tuple[AttemptPlan, RateTables]:
+def _plan(
+    spark: SparkSession, folder: str, calib: Calibration = CLUSTER, payload: bool = False, only: Collection[str] | None = None
+) -> tuple[AttemptPlan, RateTables]:
     rates = _rates(spark, folder)
-    return plan_attempts(_calls(spark, folder, payload), rates, calib, guard), rates
+    return plan_attempts(_calls(spark, folder, payload, only), rates, calib), rates
+
 
+def _attempts(spark: SparkSession, folder: str, calib: Calibration = CLUSTER, only: Collection[str] | None = None) -> DataFrame:
+    return _plan(spark, folder, calib, only=only)[0].attempts
 
-def _attempts(spark: SparkSession, folder: str, calib: Calibration = CLUSTER, payload: bool = False) -> DataFrame:
-    return _plan(spark, folder, calib, payload)[0].attempts
 
+def _small_report(spark: SparkSession, folder: str, report: Callable[[AttemptPlan], DataFrame], guard: bool = True) -> DataFrame:
+    """A report of a few rows that reads the attempts in several branches.
 
-def _shared_plan(spark: SparkSession, folder: str, calib: Calibration = CLUSTER, guard: bool = True) -> tuple[AttemptPlan, RateTables]:
-    """The plan for queries that read the attempts in several branches or
-    actions: the scored calls (narrow, no message text) are computed once and
-    written as a Parquet table under the session's shared folder, so each
-    branch reads only the columns it needs instead of scanning and exploding
-    the nested sessions again, and a lost executor's share is read back
-    rather than recomputed."""
+    The scored calls (narrow, no message text) are written once under the
+    session's shared folder, so each branch reads only the columns it needs
+    instead of exploding the nested sessions again, and a lost executor's share
+    is read back rather than recomputed. The copy is deleted once the report is
+    there.
+    """
     rates = _rates(spark, folder)
-    path = f"{new_folder(spark, 'tracecost-scored')}/calls"
-    score_calls(_calls(spark, folder), rates, calib, guard).write.parquet(path)
-    return plan_from_scored(spark.read.parquet(path), rates, calib, guard), rates
+    copy = new_folder(spark, "tracecost-scored")
+    try:
+        score_calls(_calls(spark, folder), rates, CLUSTER, guard).write.parquet(f"{copy}/calls")
+        rows = report(plan_from_scored(spark.read.parquet(f"{copy}/calls"), rates, CLUSTER, guard))
+        return spark.createDataFrame(rows.collect(), rows.schema)
+    finally:
+        delete_folder(spark, copy)
 
 
 # ---------------------------------------------------------------- calls and draws
@@ -80,7 +90,7 @@ def extract_calls_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_draws_query(spark: SparkSession, folder: str) -> DataFrame:
     """The selection, duration and buffer draws of every call (seed 42)."""
-    return reports.retry_draws(_calls(spark, folder), CLUSTER)
+    return reports.retry_draws(_calls(spark, folder, only=["span_id"]), CLUSTER)
 
 
 def synthetic_retries_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,11 +107,11 @@ def calibration_audit_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_resolution_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.model_resolution_report(_calls(spark, folder))
+    return reports.model_resolution_report(_calls(spark, folder, only=MODEL_FIELDS))
 
 
 def timestamp_quality_report_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.timestamp_quality_report(_sessions(spark, folder))
+    return reports.timestamp_quality_report(_sessions(spark, folder, only=["start_time", "end_time"]))
 
 
 # ---------------------------------------------------------------- attempts and jobs
@@ -148,15 +158,14 @@ def materialize_marts_query(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.materialize_marts(warehouse.read(jobs.ATTEMPTS_TABLE), warehouse)
 
 
-def orchestrated_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
+def orchestrated_refresh_query(spark: SparkSession, folder: str, calib: Calibration = CLUSTER) -> DataFrame:
     """Bronze ingest, attempts and marts in order, stopping at the first failure."""
     warehouse = Warehouse.for_session(spark)
 
     def narrow_sessions(w: Warehouse) -> DataFrame:
-        version = w.current_version(jobs.SESSIONS_TABLE)
-        return read_sessions(spark, f"{version}/batch=*", payload=True)
+        return read_sessions(spark, w.paths(jobs.SESSIONS_TABLE), payload=True)
 
-    return jobs.orchestrated_refresh(read_table(spark, folder, SESSIONS), _rates(spark, folder), warehouse, reader=narrow_sessions)
+    return jobs.orchestrated_refresh(read_table(spark, folder, SESSIONS), _rates(spark, folder), warehouse, calib, reader=narrow_sessions)
 
 
 def flatten_stage_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,102 +206,138 @@ def _published_mart(spark: SparkSession, name: str, mart: DataFrame, expected_se
 
 def cost_per_success_query(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship mart: cost per successful call by model and harness, published after its tests."""
-    return _published_mart(spark, "cost_per_success", marts.cost_per_success(_attempts(spark, folder)))
+    return _published_mart(spark, "cost_per_success", marts.cost_per_success(_attempts(spark, folder, only=COST_FIELDS)))
 
 
 def cost_per_success_null_tokens_query(spark: SparkSession, folder: str) -> DataFrame:
     """The cost mart when missing token counts make an attempt's cost NULL."""
-    return marts.cost_per_success_null_tokens(_attempts(spark, folder, CLUSTER.with_(null_tokens="null")))
+    return marts.cost_per_success_null_tokens(_attempts(spark, folder, CLUSTER.with_(null_tokens="null"), COST_FIELDS))
 
 
 def daily_cost_per_success_query(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.daily_cost_per_success(_attempts(spark, folder))
+    return marts.daily_cost_per_success(_attempts(spark, folder, only=DAILY_FIELDS))
 
 
 def cost_anomalies_query(spark: SparkSession, folder: str) -> DataFrame:
     """Daily anomaly mart, published after its tests."""
-    anomalies = marts.cost_anomalies(marts.daily_cost_per_success(_attempts(spark, folder)))
+    anomalies = marts.cost_anomalies(marts.daily_cost_per_success(_attempts(spark, folder, only=DAILY_FIELDS)))
     return _published_mart(spark, "cost_anomalies", anomalies).orderBy("model_request", "call_date")
 
 
 def session_outcomes_query(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.session_outcomes(_attempts(spark, folder))
+    return marts.session_outcomes(_attempts(spark, folder, only=COST_FIELDS))
 
 
 def outcome_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
     """One-row reconciliation mart, published after its tests."""
-    attempts = _shared_plan(spark, folder)[0].attempts
-    expected = attempts.where(~F.col("is_synthetic_retry")).select(F.count_distinct("task_id")).first()[0]
-    mart = marts.outcome_reconciliation(marts.session_outcomes(attempts))
-    return _published_mart(spark, "outcome_reconciliation", mart, expected)
+
+    def publish(plan: AttemptPlan) -> DataFrame:
+        expected = plan.attempts.where(~F.col("is_synthetic_retry")).select(F.count_distinct("task_id")).first()[0]
+        return _published_mart(spark, "outcome_reconciliation", marts.outcome_reconciliation(marts.session_outcomes(plan.attempts)), expected)
+
+    return _small_report(spark, folder, publish)
 
 
 def top_cost_groups_query(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.top_cost_groups(marts.cost_per_success(_attempts(spark, folder)))
+    return marts.top_cost_groups(marts.cost_per_success(_attempts(spark, folder, only=COST_FIELDS)))
 
 
 def mart_data_tests_query(spark: SparkSession, folder: str) -> DataFrame:
     """The seventeen tests of the three marts on freshly built marts."""
-    attempts = _shared_plan(spark, folder)[0].attempts
-    built = jobs.build_marts(attempts)
-    expected = attempts.where(~F.col("is_synthetic_retry")).select(F.count_distinct("task_id")).scalar()
-    return checks.mart_data_tests(built["cost_per_success"], built["cost_anomalies"], built["outcome_reconciliation"], expected)
+
+    def tests(plan: AttemptPlan) -> DataFrame:
+        built = jobs.build_marts(plan.attempts)
+        expected = plan.attempts.where(~F.col("is_synthetic_retry")).select(F.count_distinct("task_id")).scalar()
+        return checks.mart_data_tests(built["cost_per_success"], built["cost_anomalies"], built["outcome_reconciliation"], expected)
+
+    return _small_report(spark, folder, tests)
 
 
 def anomaly_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.anomaly_counts(marts.cost_anomalies(marts.daily_cost_per_success(_attempts(spark, folder))))
+    return reports.anomaly_counts(marts.cost_anomalies(marts.daily_cost_per_success(_attempts(spark, folder, only=DAILY_FIELDS))))
+
+
+def refresh_after_landing_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts and marts of agent_sessions brought up to date with the landed
+    sessions; every model-day before and after."""
+    warehouse = Warehouse.for_session(spark)
+    rates = _rates(spark, folder)
+    jobs.materialize_attempts(_sessions(spark, folder, payload=True), rates, warehouse)
+    jobs.materialize_marts(warehouse.read(jobs.ATTEMPTS_TABLE), warehouse)
+    return jobs.refresh_after_landing(read_landing(spark, table_path(folder, LANDING), payload=True), rates, warehouse)
+
+
+# ---------------------------------------------------------------- tasks
+
+
+def cost_per_successful_task_query(spark: SparkSession, folder: str) -> DataFrame:
+    sessions = read_table(spark, folder, SESSIONS).select("session_id", "harness", "success")
+    return task_costs.cost_per_successful_task(sessions, _attempts(spark, folder, only=COST_FIELDS))
+
+
+def session_cost_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    sessions = read_table(spark, folder, SESSIONS).select("session_id", "agent_cost", "execution_time")
+    return task_costs.session_cost_audit(sessions, _attempts(spark, folder, only=[*DAILY_FIELDS, "end_time"]))
+
+
+def failure_episodes_query(spark: SparkSession, folder: str) -> DataFrame:
+    return task_costs.failure_episodes(_attempts(spark, folder, only=DAILY_FIELDS))
+
+
+def calibration_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
+    return task_costs.calibration_comparison(_priced_calls(spark, folder), _rates(spark, folder).mean_model_rate, CLUSTER)
 
 
 # ---------------------------------------------------------------- reports
 
 
 def cost_by_model_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cost_by_model(_attempts(spark, folder))
+    return reports.cost_by_model(_attempts(spark, folder, only=COST_FIELDS))
 
 
 def cost_summary_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cost_summary(_attempts(spark, folder))
+    return reports.cost_summary(_attempts(spark, folder, only=COST_FIELDS))
 
 
 def cost_by_run_query(spark: SparkSession, folder: str) -> DataFrame:
     sessions = read_table(spark, folder, SESSIONS).select("run_id", "success")
-    return reports.cost_by_run(sessions, _attempts(spark, folder))
+    return reports.cost_by_run(sessions, _attempts(spark, folder, only=COST_FIELDS))
 
 
 def shard_summary_query(spark: SparkSession, folder: str) -> DataFrame:
-    plan, _ = _plan(spark, folder)
+    plan, _ = _plan(spark, folder, only=COST_FIELDS)
     return reports.shard_summary(read_table(spark, folder, SESSIONS).select("shard"), plan.enriched)
 
 
 def null_token_impact_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.null_token_impact(_attempts(spark, folder))
+    return reports.null_token_impact(_attempts(spark, folder, only=COST_FIELDS))
 
 
 def attempt_cost_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.attempt_cost_quantiles(_attempts(spark, folder))
+    return reports.attempt_cost_quantiles(_attempts(spark, folder, only=COST_FIELDS))
 
 
 def cost_per_success_by_benchmark_query(spark: SparkSession, folder: str) -> DataFrame:
     """Analyst query using only the nine columns of the analyst view."""
-    return reports.cost_per_success_by_benchmark(_attempts(spark, folder).select(*ANALYST_COLUMNS))
+    return reports.cost_per_success_by_benchmark(_attempts(spark, folder, only=COST_FIELDS).select(*ANALYST_COLUMNS))
 
 
 def injection_summary_query(spark: SparkSession, folder: str) -> DataFrame:
-    plan, rates = _plan(spark, folder)
+    plan, rates = _plan(spark, folder, only=COST_FIELDS)
     return reports.injection_summary(plan.attempts, rates.mean_model_rate)
 
 
 def drift_by_harness_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.drift_by_harness(_plan(spark, folder)[0].enriched, CLUSTER)
+    return reports.drift_by_harness(_plan(spark, folder, only=COST_FIELDS)[0].enriched, CLUSTER)
 
 
 def drift_by_model_query(spark: SparkSession, folder: str) -> DataFrame:
-    plan, rates = _plan(spark, folder)
+    plan, rates = _plan(spark, folder, only=COST_FIELDS)
     return reports.drift_by_model(plan.enriched, rates.mean_model_rate, CLUSTER)
 
 
 def drift_by_pair_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.drift_by_pair(_plan(spark, folder)[0].enriched, CLUSTER)
+    return reports.drift_by_pair(_plan(spark, folder, only=COST_FIELDS)[0].enriched, CLUSTER)
 
 
 def injection_probability_grid_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +361,7 @@ def error_type_mix_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def _priced_calls(spark: SparkSession, folder: str) -> DataFrame:
     rates = _rates(spark, folder)
-    return price_calls(score_calls(_calls(spark, folder), rates, CLUSTER), rates, CLUSTER)
+    return price_calls(score_calls(_calls(spark, folder, only=COST_FIELDS), rates, CLUSTER), rates, CLUSTER)
 
 
 def hash_mode_agreement_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,7 +373,7 @@ def seed_spread_cost_per_success_query(spark: SparkSession, folder: str) -> Data
 
 
 def joint_failure_model_query(spark: SparkSession, folder: str) -> DataFrame:
-    return joint_failure_model(_calls(spark, folder))
+    return joint_failure_model(_calls(spark, folder, only=[*MODEL_FIELDS, "code"]))
 
 
 def landing_file_report_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,20 +385,18 @@ def landing_file_report_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_coverage_check_query(spark: SparkSession, folder: str) -> DataFrame:
     rates = _rates(spark, folder)
-    return checks.rate_coverage_report(_calls(spark, folder), rates.harness_rates, rates.model_rates)
+    return checks.rate_coverage_report(_calls(spark, folder, only=MODEL_FIELDS), rates.harness_rates, rates.model_rates)
 
 
 def price_coverage_check_query(spark: SparkSession, folder: str) -> DataFrame:
     rates = _rates(spark, folder)
-    return checks.price_coverage_report(_calls(spark, folder), rates.model_prices)
+    return checks.price_coverage_report(_calls(spark, folder, only=MODEL_FIELDS), rates.model_prices)
 
 
 def timing_inversions_query(spark: SparkSession, folder: str) -> DataFrame:
     """The synthetic-timing gate as a report: counts instead of a failure."""
-    plan, _ = _shared_plan(spark, folder, guard=False)
-    return checks.timing_inversions(plan.synthetic, plan.scored).drop("passed").withColumn(
-        "passed", (F.col("null_timestamps") == 0) & (F.col("inversions") == 0)
-    )
+    counts = _small_report(spark, folder, lambda plan: checks.timing_inversions(plan.synthetic, plan.scored), guard=False)
+    return counts.drop("passed").withColumn("passed", (F.col("null_timestamps") == 0) & (F.col("inversions") == 0))
 
 
 def bronze_constraint_report_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,8 +406,7 @@ def bronze_constraint_report_query(spark: SparkSession, folder: str) -> DataFram
 
 def grain_check_query(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, SESSIONS)
-    plan, _ = _shared_plan(spark, folder, guard=False)
-    return checks.grain_check(raw.columns, raw.select("session_id"), plan.scored, plan.attempts)
+    return _small_report(spark, folder, lambda plan: checks.grain_check(raw.columns, raw.select("session_id"), plan.scored, plan.attempts), guard=False)
 
 
 def rate_table_check_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,13 +415,10 @@ def rate_table_check_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_integrity_check_query(spark: SparkSession, folder: str) -> DataFrame:
-    attempts = _shared_plan(spark, folder)[0].attempts
-    return checks.cost_integrity_check(attempts, reports.cost_by_model(attempts), marts.cost_per_success(attempts))
+    return _small_report(
+        spark, folder, lambda plan: checks.cost_integrity_check(plan.attempts, reports.cost_by_model(plan.attempts), marts.cost_per_success(plan.attempts))
+    )
 
 
 def conservation_check_query(spark: SparkSession, folder: str) -> DataFrame:
-    plan, _ = _shared_plan(spark, folder)
-    return checks.conservation_check(_sessions(spark, folder), plan.scored, plan.audit, plan.attempts)
-
-
-SESSION_TABLE_COLUMNS = SESSION_COLUMN_NAMES
+    return _small_report(spark, folder, lambda plan: checks.conservation_check(_sessions(spark, folder), plan.scored, plan.audit, plan.attempts))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -39,21 +41,23 @@ PAYLOAD_ATTRIBUTES = [
 ]
 
 
-def span_schema(payload: bool) -> StructType:
-    """The span fields the pipeline reads; payload adds message and tool text."""
-    attributes = LIGHT_ATTRIBUTES + (PAYLOAD_ATTRIBUTES if payload else [])
-    return StructType(
-        [
-            StructField("span_id", StringType()),
-            StructField("trace_id", StringType()),
-            StructField("parent_span_id", StringType()),
-            StructField("name", StringType()),
-            StructField("start_time", StringType()),
-            StructField("end_time", StringType()),
-            StructField("status", STATUS),
-            StructField("attributes", StructType(attributes)),
-        ]
-    )
+# Span fields and attributes that figures need: the model, the cost, and the day of a cost.
+MODEL_FIELDS = (ATTR_REQUEST_MODEL, ATTR_RESPONSE_MODEL)
+COST_FIELDS = ("span_id", "code", *MODEL_FIELDS, ATTR_INPUT_TOKENS, ATTR_OUTPUT_TOKENS)
+DAILY_FIELDS = (*COST_FIELDS, "start_time")
+
+
+def span_schema(payload: bool, only: Collection[str] | None = None) -> StructType:
+    """The span fields the pipeline reads; payload adds message and tool text,
+    `only` keeps the named fields, status parts and attributes."""
+
+    def kept(fields: Iterable[StructField]) -> list[StructField]:
+        return [f for f in fields if only is None or f.name in only]
+
+    texts = ("span_id", "trace_id", "parent_span_id", "name", "start_time", "end_time")
+    fields = kept(StructField(name, StringType()) for name in texts)
+    parts = {"status": kept(STATUS), "attributes": kept(LIGHT_ATTRIBUTES + (PAYLOAD_ATTRIBUTES if payload else []))}
+    return StructType(fields + [StructField(name, StructType(inner)) for name, inner in parts.items() if inner])
 
 
 # The top-level columns of a raw sessions table, in order.
@@ -95,14 +99,15 @@ SESSION_FIELDS_FOR_CALLS = [
 ]
 
 
-def sessions_read_schema(payload: bool, extra: list[tuple[str, object]] | None = None) -> StructType:
+def sessions_read_schema(payload: bool, extra: list[tuple[str, object]] | None = None, only: Collection[str] | None = None) -> StructType:
     """Narrow read schema: only the session and span fields the calls need.
 
     Declaring it keeps large message text out of the scan unless asked for,
-    and turns a nested field missing from one file into NULL.
+    and turns a nested field missing from one file into NULL. Spark does not
+    prune the fields of exploded spans by itself; `only` names those to read.
     """
     fields = [StructField(n, t) for n, t in SESSION_FIELDS_FOR_CALLS]
-    fields.append(StructField("spans", ArrayType(span_schema(payload))))
+    fields.append(StructField("spans", ArrayType(span_schema(payload, only))))
     for name, dtype in extra or []:
         fields.append(StructField(name, dtype))
     return StructType(fields)

@@ -3,14 +3,20 @@
 Overwriting Parquet in place is not atomic: a failed overwrite loses the old
 rows. A table here is a folder of versions instead:
 
-    <root>/<table>/v<time>-<id>/batch=<time>-<id>/part-*.parquet
-                                _PUBLISHED
+    <root>/<table>/v<time>-<id>/batch=<time>-<id>/rows/part-*.parquet
+                                                  <companion>/part-*.parquet
+                                                  _COMMITTED
+                                constraints/part-*.parquet
 
-Publishing writes a new version, optionally validates the written rows, and
-only then marks it `_PUBLISHED`; readers take the newest marked version, so a
-failed or rejected write is never visible and the previous version stays.
-Insert-only appends add a batch folder to the current version; Spark's
-`_SUCCESS` file marks a batch as committed. Old versions are kept.
+A batch holds new rows of the table and of its companions (tables that must
+always match it); one `_COMMITTED` file makes them all visible together.
+Publishing writes a new version, appending adds a batch to the current one.
+Readers take the newest version with a committed batch, so a failed or
+rejected write is never visible. Old versions are kept.
+
+A version can carry named constraints, SQL predicates that every row must
+meet. They are checked on each write, replacing or appending, and pass on to
+later versions unless those state their own.
 
 The root is a folder every executor can reach: the session setting
 `spark.tracecost.warehouse`, else a folder under the session's checkpoint
@@ -22,13 +28,17 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracecost.operators.checks import CheckFailed
 
 WAREHOUSE_SETTING = "spark.tracecost.warehouse"
-PUBLISHED = "_PUBLISHED"
-COMMITTED = "_SUCCESS"
+COMMITTED = "_COMMITTED"
+ROWS = "rows"
+CONSTRAINTS = "constraints"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +65,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return Warehouse(spark, path)._children(path)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, p = Warehouse(spark, path)._fs(path)
+    fs.delete(p, True)
+
+
 def new_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the shared folder for one run's outputs."""
     return f"{shared_folder(spark)}/{kind}/{_stamp()}"
@@ -102,56 +118,92 @@ class Warehouse:
         fs.create(p, True).close()
 
     # -- tables --------------------------------------------------------------
-    def table_folder(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    # A table is named `table`, a companion of it `table/companion`.
+    def _committed(self, version: str) -> list[str]:
+        return [f"{version}/{b}" for b in self._children(version) if b.startswith("batch=") and self._exists(f"{version}/{b}/{COMMITTED}")]
 
     def current_version(self, name: str) -> str | None:
-        folder = self.table_folder(name)
-        versions = [v for v in self._children(folder) if v.startswith("v") and self._exists(f"{folder}/{v}/{PUBLISHED}")]
-        return f"{folder}/{versions[-1]}" if versions else None
-
-    def write_version(self, name: str, df: DataFrame) -> str:
-        """Write rows as a new, not yet published version; returns its folder."""
-        version = f"{self.table_folder(name)}/v{_stamp()}"
-        df.write.mode("errorifexists").parquet(f"{version}/batch={_stamp()}")
-        return version
-
-    def mark_published(self, version: str) -> None:
-        self._touch(f"{version}/{PUBLISHED}")
-
-    def publish(self, name: str, df: DataFrame, validate: Callable[[DataFrame], None] | None = None) -> str:
+        folder = f"{self.root}/{name.partition('/')[0]}"
+        for version in reversed(self._children(folder)):
+            if version.startswith("v") and self._committed(f"{folder}/{version}"):
+                return f"{folder}/{version}"
+        return None
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        companions: Mapping[str, DataFrame] | None = None,
+        constraints: Mapping[str, str] | None = None,
+        version: str | None = None,
+    ) -> str:
+        """Write a batch without making it visible, as a new version unless one
+        is given; returns its folder. Raises CheckFailed, naming them, if rows
+        break constraints."""
+        current = self.current_version(name)
+        if constraints is None:
+            constraints = self.constraints(current) if current else {}
+        if version is None:
+            version = f"{self.root}/{name}/v{_stamp()}"
+            if constraints:
+                stated = self.spark.createDataFrame(list(constraints.items()), "name string, predicate string")
+                stated.coalesce(1).write.parquet(f"{version}/{CONSTRAINTS}")
+        batch = f"{version}/batch={_stamp()}"
+        for part, df in {ROWS: rows, **(companions or {})}.items():
+            df.write.mode("errorifexists").parquet(f"{batch}/{part}")
+        if constraints:
+            broken = [F.count_if(~F.coalesce(F.expr(p), F.lit(False))).alias(n) for n, p in constraints.items()]
+            violations = {n: v for n, v in self.read_batch(batch).agg(*broken).first().asDict().items() if v}
+            if violations:
+                raise CheckFailed(f"table {name!r}: rows break constraints {violations}")
+        return batch
+
+    def commit(self, batch: str) -> None:
+        """Make a written batch visible, with all its companions."""
+        self._touch(f"{batch}/{COMMITTED}")
+
+    def publish(
+        self,
+        name: str,
+        rows: DataFrame,
+        validate: Callable[[DataFrame], None] | None = None,
+        companions: Mapping[str, DataFrame] | None = None,
+        constraints: Mapping[str, str] | None = None,
+    ) -> None:
         """Replace a table's rows and schema; `validate` may raise to reject
         the written rows, which then never become visible."""
-        version = self.write_version(name, df)
+        batch = self.write(name, rows, companions, constraints)
         if validate is not None:
-            validate(self.read_version(version))
-        self.mark_published(version)
-        self.register_view(name)
-        return version
+            validate(self.read_batch(batch))
+        self.commit(batch)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Insert rows into the current version as a new committed batch."""
+    def append(self, name: str, rows: DataFrame, companions: Mapping[str, DataFrame] | None = None) -> None:
+        """Insert rows into the current version of a table and its companions."""
         version = self.current_version(name)
         if version is None:
             raise ValueError(f"table {name!r} has no published version to append to")
-        df.write.mode("errorifexists").parquet(f"{version}/batch={_stamp()}")
-        self.register_view(name)
+        parts = set(self._children(self._committed(version)[0]))
+        if parts != {ROWS, *(companions or {})}:
+            raise ValueError(f"an append to {name!r} needs rows for {sorted(parts)}")
+        self.commit(self.write(name, rows, companions, version=version))
 
-    def read_version(self, version: str) -> DataFrame:
-        batches = [f"{version}/{b}" for b in self._children(version) if b.startswith("batch=") and self._exists(f"{version}/{b}/{COMMITTED}")]
-        if not batches:
-            raise ValueError(f"version {version} holds no committed batch")
-        return self.spark.read.option("basePath", version).parquet(*batches).drop("batch")
+    def constraints(self, version: str) -> dict[str, str]:
+        """Named predicates that rows of a version must meet."""
+        folder = f"{version}/{CONSTRAINTS}"
+        return dict(self.spark.read.parquet(folder).collect()) if self._exists(folder) else {}
 
-    def read(self, name: str) -> DataFrame:
+    def read_batch(self, batch: str) -> DataFrame:
+        return self.spark.read.parquet(f"{batch}/{ROWS}")
+
+    def paths(self, name: str) -> list[str]:
+        """Folders of the current rows of a table or companion."""
         version = self.current_version(name)
         if version is None:
             raise ValueError(f"table {name!r} is not published in {self.root}")
-        return self.read_version(version)
+        return [f"{batch}/{name.partition('/')[2] or ROWS}" for batch in self._committed(version)]
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(*self.paths(name))
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
-
-    def register_view(self, name: str) -> None:
-        """Point the session view `name` at the table's current rows."""
-        self.read(name).createOrReplaceTempView(name)
