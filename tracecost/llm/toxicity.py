@@ -1,12 +1,13 @@
 """Toxicity scores from weak supervision.
 
 Many voters each say only "this looks toxic" or nothing: groups of general
-insults, word beginnings that the labelled documents prove to be telling (in
-whatever language), and patterns of writing. A generative model with a hidden
-toxic or clean state estimates how often each voter speaks in either state, and
-which voters merely repeat each other; documents with a label pin the state
-down, all others are explained by it. A linear classifier is then trained on
-the model's posterior labels and scores every text.
+insults, word beginnings (alone, or shared by several words of a text) that the
+labelled documents prove to be telling, in whatever language, and patterns of
+writing. A generative model with a hidden toxic or clean state estimates how
+often each voter speaks in either state, and which voters merely repeat each
+other; documents with a label pin the state down, all others are explained by
+it. A linear classifier is then trained on the model's posterior labels and
+scores every text.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ INSULTS = {
 PATTERNS = (r"(?i)\byou('re| are)? (an? )?(such an? )?(idiot|moron|loser|clown|fool)", r"\b[A-Z]{4,} [A-Z]{4,}[^a-z]{0,40}!!")
 #: Lengths of the word beginnings that can become voters.
 STEMS = (4, 6)
+#: Follows a beginning that stands for two or more words of a text; no word holds this character.
+REPEATED = "+"
 #: A beginning becomes a voter if this share of the labelled toxic documents hold it (LEARNED_LEAST
 #: at least) and it is LEARNED_RATIO times as frequent there as in clean ones; LEARNED_MOST do at most.
 LEARNED_SHARE, LEARNED_LEAST, LEARNED_RATIO, LEARNED_MOST = 0.02, 8, 20, 48
@@ -40,14 +43,22 @@ LEARNED_FROM = 25_000
 ROUNDS, PRIOR = 8, 0.05
 
 
-def _terms() -> Column:
-    """Distinct words of a text and their beginnings."""
-    words = F.array_distinct(F.split(fold_ascii(F.coalesce("text", F.lit(""))), SEPARATORS))
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """Adds `terms`: the distinct words of a text, their beginnings, and, marked with REPEATED,
+    beginnings that several different words share, as the forms and compounds of one insult do."""
+    rows = texts.withColumn("words", F.array_distinct(F.split(fold_ascii(F.coalesce("text", F.lit(""))), SEPARATORS)))
 
-    def beginnings(length: int) -> Column:
-        return F.transform(words, lambda word: F.substring(word, 1, length))
+    def beginning(length: int) -> Column:
+        return F.sort_array(F.transform("words", lambda word: F.substring(word, 1, length)))
 
-    return F.array_distinct(F.concat(words, *map(beginnings, STEMS)))
+    beginnings = {f"beginnings_{n}": beginning(n) for n in STEMS}
+
+    def shared(name: str) -> Column:
+        following = F.slice(name, 2, F.greatest(F.size(name), F.lit(1)))
+        return F.array_compact(F.zip_with(name, following, lambda a, b: F.when(a == b, F.concat(a, F.lit(REPEATED)))))
+
+    terms = F.array_distinct(F.concat("words", *beginnings, *map(shared, beginnings)))
+    return rows.withColumns(beginnings).withColumn("terms", terms).drop("words", *beginnings)
 
 
 def telling_terms(labelled: DataFrame) -> list[str]:
@@ -60,7 +71,8 @@ def telling_terms(labelled: DataFrame) -> list[str]:
     """
     totals = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    terms = lambda value: labelled.filter(F.col("toxic") == value).select(F.explode(_terms()).alias("term"))
+    worded = _with_terms(labelled)
+    terms = lambda value: worded.filter(F.col("toxic") == value).select(F.explode("terms").alias("term"))
     candidates = terms(1).groupBy("term").agg(F.count("*").alias("toxic_n"))
     candidates = candidates.filter((F.length("term") >= min(STEMS)) & (F.col("toxic_n") >= max(LEARNED_LEAST, LEARNED_SHARE * toxic))).checkpoint()
     in_clean = terms(0).join(F.broadcast(candidates.select("term")), "term").groupBy("term").agg(F.count("*").alias("clean_n"))
@@ -84,7 +96,7 @@ def votes(docs: DataFrame, learned: list[str]) -> DataFrame:
     total = bits[0]
     for bit in bits[1:]:
         total = total + bit
-    return docs.withColumn("hits", F.array_intersect(_terms(), known)).select("doc_id", total.alias("votes"))
+    return _with_terms(docs).withColumn("hits", F.array_intersect("terms", known)).select("doc_id", total.alias("votes"))
 
 
 def _speaks(votes_: np.ndarray, voters: int) -> np.ndarray:
