@@ -9,7 +9,6 @@ again, so a lost executor never costs more than the step it was working on.
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecost.llm.exact_dedup import exact_duplicates
-from tracecost.llm.language_id import SYMBOLS, UNKNOWN, identify_languages
+from tracecost.llm.language_id import UNKNOWN, identify, learn
 from tracecost.llm.packing import pack_documents
 from tracecost.llm.queries import rank_file
 from tracecost.llm.secrets import remove_secrets
@@ -31,9 +30,14 @@ def _keep(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in some language: those with letters that a learned language explains better than chance."""
-    found = identify_languages(docs)
-    return _keep(docs, found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("bits_per_byte") < math.log2(SYMBOLS))))
+    """Documents with a letter of any script; a missing lang is filled with the language found, if any was learned.
+
+    How well a language explains a text decides nothing here: unusual wording costs
+    more bits the larger the corpus is, so a limit would drop clean documents.
+    """
+    written = docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(written, learn(written), docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -67,3 +67,15 @@ def test_pipeline(spark, data_dir):
     assert kept <= set(texts) and len({texts[i] for i in kept}) == len(kept) >= 0.9 * len(set(texts.values()))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
+
+
+def test_language_stage_keeps_clean_text_whatever_the_corpus(spark):
+    random = np.random.default_rng(5)
+    words = ["".join(random.choice(list("aeinrst"), 5)) for _ in range(50)]
+    sentence = "The committee will meet on Tuesday, because half of them have questions about next year's budget."
+    asked = [(-1, sentence, None, None, None), (-2, "12 34 !", "en", None, None), (-3, None, "en", None, None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for size, lang in ((2, "en"), (2000, "en"), (20, None)):
+        learnt = [(i, " ".join(random.choice(words, 200)), lang, None, None) for i in range(size)]
+        kept = corpus_pipeline.known_language(spark, spark.createDataFrame(learnt + asked, schema), "")
+        assert {r.doc_id: r.lang for r in kept.collect()} == dict.fromkeys([-1, *range(size)], lang)

@@ -10,12 +10,13 @@ fewest bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracecost.llm.text import chunks, held_out
 
@@ -125,10 +126,10 @@ def learn(docs: DataFrame) -> Model:
     return Model(rows["lang"].to_numpy(object), rows["run"].to_numpy(np.int64), rows["n"].to_numpy(np.float64))
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
+def identify(docs: DataFrame, model: Model, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The language of each document, from its text alone.
 
-    Returns doc_id, lang_pred, score (probability of that language among those
+    Returns the carried columns, lang_pred, score (probability of that language among those
     learned, all equally likely beforehand) and bits_per_byte (how well the
     language explains the text). NULL texts, texts without a letter, and all
     texts if no language was learned, are `und` with score 0 and NULL bits.
@@ -147,10 +148,12 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 values = np.where(known, chance, 0.0), pa.array(least / np.maximum(sizes, 1), mask=~known)
             else:
                 found, values = [UNKNOWN] * len(batch), (np.zeros(len(batch)), pa.nulls(len(batch), pa.float64()))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(found, pa.string()), "score": pa.array(values[0]), "bits_per_byte": values[1]})
+            own_columns = {name: batch.column(name) for name in carried}
+            yield pa.RecordBatch.from_pydict(own_columns | {"lang_pred": pa.array(found, pa.string()), "score": pa.array(values[0]), "bits_per_byte": values[1]})
 
-    rows = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, bits_per_byte double")
+    rows = docs.select(*dict.fromkeys([*carried, "text"]), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    schema = StructType([rows.schema[name] for name in carried])
+    return rows.mapInArrow(score, schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double"))
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
