@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecost.llm.exact_dedup import exact_duplicates
@@ -23,10 +23,20 @@ from tracecost.llm.secrets import remove_secrets
 from tracecost.llm.simhash import near_duplicates
 
 
-def _keep(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """The documents whose id is in the other table; a NULL id is an id of its own."""
-    ids = kept_ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+def _row_key(text_key: Column) -> Column:
+    """Id and text of a row as one string; a NULL id differs from every other."""
+    return F.concat(F.coalesce(F.concat(F.col("doc_id").cast("string"), F.lit(" ")), F.lit("")), text_key.cast("string"))
+
+
+def _one_row_each(docs: DataFrame, text_key: Column, kept: DataFrame) -> DataFrame:
+    """Exactly one row of the documents for each id and text in `kept` (doc_id, text_key).
+
+    Repeated rows are combined before they are compared with `kept`, so a row
+    loaded many times never gathers in one task.
+    """
+    rows = docs.withColumn("_row_key", _row_key(text_key)).dropDuplicates(["_row_key"])
+    keys = kept.select(_row_key(F.col("text_key")).alias("_row_key")).distinct()
+    return rows.join(keys, "_row_key", "left_semi").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,12 +52,20 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    return _keep(docs, exact_duplicates(docs).filter("kept"))
+    kept = exact_duplicates(docs).filter("kept").select("doc_id", F.col("text_sha256").alias("text_key"))
+    return _one_row_each(docs, F.sha2(F.coalesce("text", F.lit("")), 256), kept)
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    return _keep(docs, near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One document of each near-duplicate group: the one with the smallest id, or any if none has an id.
+
+    Groups are formed over texts, not ids, so missing and repeated ids take part like all others.
+    """
+    text_key = F.xxhash64(F.coalesce("text", F.lit("")))
+    groups = near_duplicates(docs.select(text_key.alias("doc_id"), "text")).select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    first_ids = docs.groupBy(text_key.alias("text_key")).agg(F.min("doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    return _one_row_each(docs, text_key, first_ids.join(groups, "text_key").groupBy("component_id").agg(first).select("first.*"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

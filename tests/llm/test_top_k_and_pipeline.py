@@ -79,3 +79,17 @@ def test_language_stage_keeps_clean_text_whatever_the_corpus(spark):
         learnt = [(i, " ".join(random.choice(words, 200)), lang, None, None) for i in range(size)]
         kept = corpus_pipeline.known_language(spark, spark.createDataFrame(learnt + asked, schema), "")
         assert {r.doc_id: r.lang for r in kept.collect()} == dict.fromkeys([-1, *range(size)], lang)
+
+
+def test_deduplication_stages_leave_one_row_of_repeated_rows_and_missing_ids(spark):
+    long = " ".join(f"word{i}" for i in range(300))
+    texts = {"a": long, "b": long + " end", "c": "some other text", "d": "a text without any id", "e": " ".join(f"term{i}" for i in range(300))}
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (None, "c"), (None, "d"), (None, "d"), (None, "e"), (4, "a")]
+    made = [(i, texts[t], "en", "web", 1) for i, t in rows * 3]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string, n_chars long").repartition(4)
+    names = {text: name for name, text in texts.items()}
+    left = lambda kept: sorted(((r.doc_id, names[r.text]) for r in kept.collect()), key=str)
+    exact = corpus_pipeline.distinct_texts(spark, docs, "")
+    assert left(exact) == [(2, "b"), (3, "c"), (4, "a"), (None, "d"), (None, "e")]
+    assert left(corpus_pipeline.distinct_fingerprints(spark, exact, "")) == [(2, "b"), (3, "c"), (None, "d"), (None, "e")]
+    assert left(corpus_pipeline.distinct_fingerprints(spark, docs, "")) == [(1, "a"), (3, "c"), (None, "d"), (None, "e")]
