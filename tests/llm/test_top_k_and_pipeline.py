@@ -1,5 +1,7 @@
 """Vector search against brute force, components against union by hand, and the pipeline as a whole."""
 
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -27,6 +29,23 @@ def test_top_products_over_many_small_trees(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute(made, [x for x in made if x[0] % 10 == 0], 7)
 
 
+def test_repeated_ids_take_one_place_each(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "TREE", 50)
+    random = np.random.default_rng(6)
+    made = [(i, random.integers(-9, 9, 6).astype(float).tolist()) for i in range(200)]
+    other = [(i, random.integers(-9, 9, 6).astype(float).tolist()) for i in range(0, 200, 5)]  # a second vector of the same id
+    rows = spark.createDataFrame(made * 2 + other, "vec_id long, vector array<double>")
+    found = top_k.top_products(rows, rows.filter("vec_id % 10 = 0"), 7)
+    expected = []
+    for i in range(0, 200, 10):
+        products = defaultdict(list)
+        for j, v in made + other:
+            products[j] += [int(np.dot(q, v)) for q in (made[i][1], other[i // 5][1])]
+        best = sorted((-max(scores), j) for j, scores in products.items() if j != i)[:7]
+        expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_quantised_leaves_out_broken_vectors(spark):
     rows = spark.createDataFrame([([0.5, -0.01],), ([1.0, None],), ([float("nan"), 0.0],), ([float("inf")],), (None,)], "e array<float>")
     assert [r.v for r in rows.select(top_k.quantised(F.col("e")).alias("v")).collect()] == [[32.0, -1.0], None, None, None, None]

@@ -51,6 +51,7 @@ class Tree:
         self.bounds = np.searchsorted(page[order], np.arange(len(routing) + 1))
         self.radius = np.array([self.parent[a:b].max(initial=0) for a, b in zip(self.bounds, self.bounds[1:])])
         self.routing = routing
+        self.repeated = len(np.unique(ids)) < len(ids)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, best: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Improve the k best (scores, ids) of every query, highest score and then smallest id first."""
@@ -76,8 +77,10 @@ class Tree:
                     better &= products >= scores[-1]
                 if better.any():
                     scores, found = np.concatenate([scores, products[better]]), np.concatenate([found, near[better]])
-                    kept = np.lexsort((found, -scores))[:k]
-                    scores, found = scores[kept], found[kept]
+                    kept = np.lexsort((found, -scores))
+                    if self.repeated:  # only the best vector of an id takes a place
+                        kept = kept[np.sort(np.unique(found[kept], return_index=True)[1])]
+                    scores, found = scores[kept[:k]], found[kept[:k]]
             best[i] = scores, found
 
 
@@ -96,10 +99,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     doubles, not NULL). Returns query_id, rank (from 1), vec_id and score; ties
     go to the smaller vec_id; with fewer than k candidates, all are returned.
     Rows with the query's own id are no candidates for it, and rows without an
-    id take no part. Queries meet the trees block by block, in tasks of bounded
+    id take no part. An id that is repeated, among the queries or the vectors, is
+    one query or one candidate: of its vectors the one with the largest product
+    counts. Queries meet the trees block by block, in tasks of bounded
     size.
     """
-    vectors, queries = vectors.select("vec_id", "vector").dropna(), queries.select("vec_id", "vector").dropna()
+    vectors, queries = vectors.select("vec_id", "vector").dropna(), queries.select("vec_id", "vector").dropna().distinct()
     n, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     asked, wide = queries.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     width, trees, blocks = max(width, wide, 1), -(-n // TREE) or 1, -(-asked // QUERIES) or 1
@@ -137,5 +142,6 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     parts = packed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
     tasks = indexed.withColumn("part", F.col("tree") % groups).join(parts, "part")
     found = tasks.repartition(blocks * groups, "block", "part").sortWithinPartitions("block", "part").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
