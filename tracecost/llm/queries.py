@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tracecost.llm import secrets
 from tracecost.llm.bpe import encode_documents
+from tracecost.llm.embedding_dedup import near_duplicate_vectors
 from tracecost.llm.exact_dedup import exact_duplicates
 from tracecost.llm.kd_shards import shard_documents
 from tracecost.llm.language_id import identify_languages
 from tracecost.llm.license_scan import scan_licenses
 from tracecost.llm.packing import pack_documents
+from tracecost.llm.ranked_search import rank_documents
 from tracecost.llm.simhash import near_duplicates
 from tracecost.llm.top_k import quantised, top_products
 from tracecost.llm.toxicity import score_toxicity
@@ -98,3 +100,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document."""
     scored = score_toxicity(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding with a cosine of 0.93 or more to others of its label."""
+    return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.93)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
