@@ -13,7 +13,7 @@ from tracecost.operators.checks import CheckFailed
 from tracecost.plans import jobs
 from tracecost.plans import queries as q
 from tracecost.schemas import ANALYST_COLUMNS, COST_FIELDS
-from tracecost.sources.warehouse import Warehouse, shared_folder
+from tracecost.sources.warehouse import WAREHOUSE_SETTING, Warehouse, shared_folder
 
 
 @pytest.fixture()
@@ -40,8 +40,24 @@ def audit_matches(warehouse):
     return audit.count() == real.count() and audit.exceptAll(real).count() == 0
 
 
-def test_a_merge_extends_the_audit_and_the_view_of_every_session(spark, warehouse):
-    r = rates(spark)
+@pytest.fixture()
+def configured(spark, warehouse):
+    """The warehouse that the session's setting names."""
+    spark.conf.set(WAREHOUSE_SETTING, warehouse.root)
+    yield warehouse
+    spark.conf.unset(WAREHOUSE_SETTING)
+
+
+def test_attempts_kept_elsewhere_leave_the_analyst_view_alone(spark, configured, data_dir):
+    jobs.materialize_attempts(sessions_df(spark, [session("a", [span("a0")])]), rates(spark), configured)
+    seen = spark.table(jobs.ANALYST_VIEW).collect()
+    spark.conf.unset(WAREHOUSE_SETTING)
+    q.calibration_audit_query(spark, f"{data_dir}/sf0.001")
+    assert spark.table(jobs.ANALYST_VIEW).collect() == seen
+
+
+def test_a_merge_extends_the_audit_and_the_view_of_every_session(spark, configured):
+    r, warehouse = rates(spark), configured
     jobs.materialize_attempts(sessions_df(spark, [session("a", [span("a0"), span("a1")])]), r, warehouse)
     other = spark.newSession()
     before = other.table(jobs.ANALYST_VIEW)

@@ -349,6 +349,11 @@ def reconciliation_tests(expected_sessions: Column | int | None) -> list[tuple[s
     ]
 
 
+def sessions_with_calls(sessions: DataFrame) -> int:
+    """Sessions with at least one call, counted in the sessions themselves."""
+    return sessions.filter(F.exists("spans", lambda span: span.isNotNull())).count()
+
+
 def mart_tests(mart_name: str, mart: DataFrame, tests: list[tuple[str, Column]]) -> DataFrame:
     """Run a mart's tests in one aggregate: (mart, test, violations, passed)."""
     row = mart.agg(*[agg.alias(name) for name, agg in tests])

@@ -124,7 +124,7 @@ def materialize_attempts(
     prepared = prepare_attempts(sessions, rates, calib)
     try:
         warehouse.publish(ATTEMPTS_TABLE, prepared.plan.attempts, validate, {AUDIT: prepared.plan.audit})
-        publish_analyst_view(warehouse)
+        _update_analyst_view(warehouse)
     finally:
         prepared.release()
     return warehouse.read(ATTEMPTS_TABLE).count()
@@ -135,7 +135,8 @@ def publish_analyst_view(warehouse: Warehouse) -> DataFrame:
     nine columns, no ids, messages, tokens or times.
 
     It is a view of the session catalog, not a temporary one, so every session
-    on that catalog sees it; each change of the attempts replaces it.
+    on that catalog sees it. Changes of the attempts in the configured warehouse
+    replace it; attempts kept elsewhere reach it only by a call of this function.
     """
     spark = warehouse.spark
     paths = warehouse.paths(ATTEMPTS_TABLE)
@@ -145,6 +146,12 @@ def publish_analyst_view(warehouse: Warehouse) -> DataFrame:
     return spark.table(ANALYST_VIEW)
 
 
+def _update_analyst_view(warehouse: Warehouse) -> None:
+    """Let the view follow the configured warehouse, and leave it alone for any other."""
+    if warehouse.configured:
+        publish_analyst_view(warehouse)
+
+
 def ingest_bronze_sessions(
     raw_sessions: DataFrame, harness_rates: DataFrame, warehouse: Warehouse, expected_rows: int | None = None
 ) -> int:
@@ -257,7 +264,8 @@ def orchestrated_refresh(
         return materialize_attempts(sessions, rates, warehouse, calib)
 
     def build_and_test_marts() -> int:
-        summary = materialize_marts(warehouse.read(ATTEMPTS_TABLE), warehouse).collect()
+        expected = checks.sessions_with_calls(warehouse.read(SESSIONS_TABLE))
+        summary = materialize_marts(warehouse.read(ATTEMPTS_TABLE), warehouse, expected).collect()
         failed = [r["mart"] for r in summary if not r["published"]]
         if failed:
             raise checks.CheckFailed(f"mart tests failed: {failed}")
@@ -285,6 +293,20 @@ def orchestrated_refresh(
 # ---------------------------------------------------------------- merge
 
 
+def rows_not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in a table that is usually far larger.
+
+    Only existing keys that also occur among the rows matter. When the counted
+    size of the rows allows, their keys are broadcast and the table's key column
+    is streamed past them without a shuffle; the matches are at most that many, so
+    they are broadcast back as well. More rows are joined by shuffle.
+    """
+    keys = rows.select(key)
+    small = keys.count() <= MAX_BROADCAST_IDS
+    seen = table.select(key).join(F.broadcast(keys) if small else keys, key, "left_semi")
+    return rows.join(F.broadcast(seen) if small else seen, key, "left_anti")
+
+
 def merge_new_attempts(landing: DataFrame, rates: RateTables, warehouse: Warehouse, calib: Calibration = CLUSTER) -> int:
     """Insert-only merge of newly landed sessions into the attempts table.
 
@@ -305,26 +327,15 @@ def merge_new_attempts(landing: DataFrame, rates: RateTables, warehouse: Warehou
         plan = plan_from_scored(scored, rates, calib, guard=False)
         checks.require(attempts_gate(plan, rates), "merge checks")
         candidates = plan.enriched
-        # Only existing ids that also occur among the new attempts matter. A
-        # landed batch is usually far smaller than the table, so when its
-        # counted size allows, its ids are broadcast and the table's id
-        # column is streamed past them without a shuffle; the matches are at
-        # most that many rows, so they are broadcast back as well. A larger
-        # batch is joined by shuffle.
-        new_ids = candidates.select("attempt_id")
-        small = new_ids.count() <= MAX_BROADCAST_IDS
-        seen = warehouse.read(ATTEMPTS_TABLE).select("attempt_id").join(
-            F.broadcast(new_ids) if small else new_ids, "attempt_id", "left_semi"
-        )
         columns = list(dict.fromkeys(ATTEMPT_COLUMNS + AUDIT_COLUMNS))
-        new_rows = candidates.join(F.broadcast(seen) if small else seen, "attempt_id", "left_anti").select(*columns)
+        new_rows = rows_not_in(candidates, warehouse.read(ATTEMPTS_TABLE), "attempt_id").select(*columns)
         new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             inserted = new_rows.count()
             if inserted:
                 audit = new_rows.where("not is_synthetic_retry").select(*AUDIT_COLUMNS)
                 warehouse.append(ATTEMPTS_TABLE, new_rows.select(*ATTEMPT_COLUMNS), {AUDIT: audit})
-                publish_analyst_view(warehouse)
+                _update_analyst_view(warehouse)
         finally:
             new_rows.unpersist()
     finally:
@@ -360,7 +371,7 @@ def reprice_attempts(rates: RateTables, warehouse: Warehouse, calib: Calibration
     checks.require(checks.price_coverage_report(before, rates.model_prices), "price coverage")
     priced = price_attempts(before.drop("execution_cost_usd"), rates, calib).select(*ATTEMPT_COLUMNS)
     warehouse.publish(ATTEMPTS_TABLE, priced, companions={AUDIT: warehouse.read(AUDIT_TABLE)})
-    publish_analyst_view(warehouse)
+    _update_analyst_view(warehouse)
     after = warehouse.read(ATTEMPTS_TABLE)
     built = build_marts(after)
     for name in ("cost_per_success", "cost_anomalies"):

@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecost.config import CLUSTER, LOCAL_SCRIPTS, Calibration
-from tracecost.operators import checks, marts, reports, task_costs
+from tracecost.operators import checks, marts, prompts, reports, task_costs
 from tracecost.operators.attempts import AttemptPlan, plan_attempts, plan_from_scored
 from tracecost.operators.calls import calls_only, extract_calls
 from tracecost.operators.failure_model import joint_failure_model
 from tracecost.operators.pricing import price_calls
 from tracecost.operators.retries import score_calls
 from tracecost.plans import jobs
-from tracecost.schemas import ANALYST_COLUMNS, COST_FIELDS, DAILY_FIELDS, MODEL_FIELDS
+from tracecost.schemas import ANALYST_COLUMNS, COST_FIELDS, DAILY_FIELDS, MODEL_FIELDS, PROMPT_FIELDS
 from tracecost.sources.rates import RateTables
 from tracecost.sources.tables import read_landing, read_sessions, read_table, table_path
 from tracecost.sources.warehouse import Warehouse, delete_folder, new_folder
@@ -247,7 +247,7 @@ def mart_data_tests_query(spark: SparkSession, folder: str) -> DataFrame:
 
     def tests(plan: AttemptPlan) -> DataFrame:
         built = jobs.build_marts(plan.attempts)
-        expected = plan.attempts.where(~F.col("is_synthetic_retry")).select(F.count_distinct("task_id")).scalar()
+        expected = checks.sessions_with_calls(_sessions(spark, folder, only=["span_id"]))
         return checks.mart_data_tests(built["cost_per_success"], built["cost_anomalies"], built["outcome_reconciliation"], expected)
 
     return _small_report(spark, folder, tests)
@@ -284,6 +284,12 @@ def failure_episodes_query(spark: SparkSession, folder: str) -> DataFrame:
     return task_costs.failure_episodes(_attempts(spark, folder, only=DAILY_FIELDS))
 
 
+def prompt_cache_savings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What caching the repeated beginnings of prompts could save at most."""
+    calls = prompts.repeated_prompts(_sessions(spark, folder, payload=True, only=PROMPT_FIELDS))
+    return prompts.prompt_cache_savings(calls, read_table(spark, folder, "model_prices"))
+
+
 def calibration_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
     return task_costs.calibration_comparison(_priced_calls(spark, folder), _rates(spark, folder).mean_model_rate, CLUSTER)
 

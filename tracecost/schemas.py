@@ -26,6 +26,8 @@ ATTR_RESPONSE_MODEL = "gen_ai.response.model"
 ATTR_TOOL_DEFINITIONS = "gen_ai.tool.definitions"
 ATTR_INPUT_TOKENS = "gen_ai.usage.input_tokens"
 ATTR_OUTPUT_TOKENS = "gen_ai.usage.output_tokens"
+ATTR_SYSTEM_INSTRUCTIONS = "gen_ai.system_instructions"
+ATTR_FINISH_REASONS = "gen_ai.response.finish_reasons"
 
 LIGHT_ATTRIBUTES = [
     StructField(ATTR_PROVIDER, StringType()),
@@ -39,12 +41,17 @@ PAYLOAD_ATTRIBUTES = [
     StructField(ATTR_OUTPUT_MESSAGES, StringType()),
     StructField(ATTR_TOOL_DEFINITIONS, StringType()),
 ]
+# Read only where they are named: the calls don't carry them.
+NAMED_ATTRIBUTES = [StructField(ATTR_SYSTEM_INSTRUCTIONS, StringType()), StructField(ATTR_FINISH_REASONS, ArrayType(StringType()))]
 
 
 # Span fields and attributes that figures need: the model, the cost, and the day of a cost.
 MODEL_FIELDS = (ATTR_REQUEST_MODEL, ATTR_RESPONSE_MODEL)
 COST_FIELDS = ("span_id", "code", *MODEL_FIELDS, ATTR_INPUT_TOKENS, ATTR_OUTPUT_TOKENS)
 DAILY_FIELDS = (*COST_FIELDS, "start_time")
+# Fields of the text that a call sends, in its order, and of what places the call among others and prices it.
+PROMPT_TEXTS = (ATTR_TOOL_DEFINITIONS, ATTR_SYSTEM_INSTRUCTIONS, ATTR_INPUT_MESSAGES)
+PROMPT_FIELDS = (*PROMPT_TEXTS, *MODEL_FIELDS, ATTR_INPUT_TOKENS, "start_time")
 
 
 def span_schema(payload: bool, only: Collection[str] | None = None) -> StructType:
@@ -56,7 +63,8 @@ def span_schema(payload: bool, only: Collection[str] | None = None) -> StructTyp
 
     texts = ("span_id", "trace_id", "parent_span_id", "name", "start_time", "end_time")
     fields = kept(StructField(name, StringType()) for name in texts)
-    parts = {"status": kept(STATUS), "attributes": kept(LIGHT_ATTRIBUTES + (PAYLOAD_ATTRIBUTES if payload else []))}
+    attributes = LIGHT_ATTRIBUTES + (PAYLOAD_ATTRIBUTES if payload else []) + (NAMED_ATTRIBUTES if only else [])
+    parts = {"status": kept(STATUS), "attributes": kept(attributes)}
     return StructType(fields + [StructField(name, StructType(inner)) for name, inner in parts.items() if inner])
 
 

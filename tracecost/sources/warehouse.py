@@ -98,6 +98,11 @@ class Warehouse:
             root = f"{shared_folder(spark)}/tracecost-warehouse/{name or _stamp()}"
         return cls(spark, root)
 
+    @property
+    def configured(self) -> bool:
+        """Whether this is the warehouse that the session's setting names."""
+        return self.root == (self.spark.conf.get(WAREHOUSE_SETTING, None) or "").rstrip("/")
+
     # -- file system helpers -------------------------------------------------
     def _fs(self, path: str):
         p = self._Path(path)
