@@ -56,7 +56,13 @@ def session_cost_audit(sessions: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def failure_episodes(attempts: DataFrame) -> DataFrame:
     """Every unbroken series of failed real calls within a session, its cost, and
-    the time from its start to the next call that succeeded.
+    the time from its start to the next call that succeeded."""
+    return watched_episodes(attempts).drop("model_request", "watched_seconds")
+
+
+def watched_episodes(attempts: DataFrame) -> DataFrame:
+    """The failure episodes with the model of their first call and the time from
+    their start to the latest start of any call of the session.
 
     Calls are ordered by start, those without one last, then by position. The
     windows hold the calls of one session, which come from one input row.
@@ -64,11 +70,12 @@ def failure_episodes(attempts: DataFrame) -> DataFrame:
     failed = F.coalesce(F.col("status_code") == 2, F.lit(False))
     onwards = Window.partitionBy("task_id").orderBy(F.col("start_time").asc_nulls_last(), "span_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     backwards = Window.partitionBy("task_id").orderBy(F.col("start_time").desc_nulls_first(), F.desc("span_index")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    calls = attempts.where("not is_synthetic_retry").select("task_id", "call_id", "span_index", "start_time", "status_code", "execution_cost_usd").withColumns({
+    calls = attempts.where("not is_synthetic_retry").select("task_id", "call_id", "span_index", "start_time", "status_code", "model_request", "execution_cost_usd").withColumns({
+        "latest": F.max("start_time").over(Window.partitionBy("task_id")),
         "others_before": F.count_if(~failed).over(onwards),
         "recovery": F.last(F.when(F.col("status_code") == 1, F.struct("start_time")), ignorenulls=True).over(backwards),
     })
-    first = F.min_by(F.struct("call_id", "start_time"), F.struct(F.col("start_time").isNull(), "start_time", "span_index"))
+    first = F.min_by(F.struct("call_id", "start_time", "model_request", "latest"), F.struct(F.col("start_time").isNull(), "start_time", "span_index"))
     episodes = calls.where(failed).groupBy("task_id", "others_before").agg(
         first.alias("first"), F.count(F.lit(1)).alias("failed_calls"), money_sum(F.col("execution_cost_usd")).alias("cost"), F.any_value("recovery").alias("recovery")
     )
@@ -79,6 +86,8 @@ def failure_episodes(attempts: DataFrame) -> DataFrame:
         to_usd(F.col("cost")).alias("failed_cost_usd"),
         F.col("recovery").isNotNull().alias("recovered"),
         seconds_between(F.col("first.start_time"), F.col("recovery.start_time")).alias("recovery_seconds"),
+        F.col("first.model_request").alias("model_request"),
+        seconds_between(F.col("first.start_time"), F.col("first.latest")).alias("watched_seconds"),
     )
 
 

@@ -21,17 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecost.config import CLUSTER, LOCAL_SCRIPTS, Calibration
-from tracecost.operators import checks, marts, prompts, reports, task_costs
+from tracecost.operators import call_patterns, checks, marts, parallel_calls, prompts, reports, task_costs, trends
 from tracecost.operators.attempts import AttemptPlan, plan_attempts, plan_from_scored
 from tracecost.operators.calls import calls_only, extract_calls
 from tracecost.operators.failure_model import joint_failure_model
 from tracecost.operators.pricing import price_calls
 from tracecost.operators.retries import score_calls
 from tracecost.plans import jobs
-from tracecost.schemas import ANALYST_COLUMNS, COST_FIELDS, DAILY_FIELDS, MODEL_FIELDS, PROMPT_FIELDS
+from tracecost.schemas import ANALYST_COLUMNS, ATTR_FINISH_REASONS, ATTR_INPUT_MESSAGES, COST_FIELDS, DAILY_FIELDS, MODEL_FIELDS, PROMPT_FIELDS
 from tracecost.sources.rates import RateTables
 from tracecost.sources.tables import read_landing, read_sessions, read_table, table_path
-from tracecost.sources.warehouse import Warehouse, delete_folder, new_folder
+from tracecost.sources.warehouse import Warehouse, delete_folder, new_folder, shared_folder
 
 SESSIONS = "agent_sessions"
 LANDING = "session_landing"
@@ -257,6 +257,22 @@ def anomaly_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     return reports.anomaly_counts(marts.cost_anomalies(marts.daily_cost_per_success(_attempts(spark, folder, only=DAILY_FIELDS))))
 
 
+def cost_per_success_intervals_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost per success of each model and harness with its 95 % interval."""
+    shared_folder(spark)  # holds the sessions' sums
+    return trends.cost_per_success_intervals(_attempts(spark, folder, only=COST_FIELDS))
+
+
+def weekly_cost_change_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Why cost changed from one week to the next."""
+    return trends.weekly_cost_change(_attempts(spark, folder, only=DAILY_FIELDS))
+
+
+def lasting_cost_shifts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The days from which a model's cost per success keeps a new level."""
+    return trends.lasting_cost_shifts(daily_cost_per_success_query(spark, folder))
+
+
 def refresh_after_landing_query(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts and marts of agent_sessions brought up to date with the landed
     sessions; every model-day before and after."""
@@ -290,6 +306,28 @@ def prompt_cache_savings_query(spark: SparkSession, folder: str) -> DataFrame:
     return prompts.prompt_cache_savings(calls, read_table(spark, folder, "model_prices"))
 
 
+def missing_token_estimates_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Probable input tokens and cost of the calls that report no count."""
+    calls = _calls(spark, folder, payload=True, only=[*COST_FIELDS, ATTR_INPUT_MESSAGES])
+    return call_patterns.missing_token_estimates(calls, read_table(spark, folder, "model_prices"))
+
+
+def failure_precursors_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of calls that often come before a failed one."""
+    return call_patterns.failure_precursors(call_patterns.call_histories(_sessions(spark, folder, only=["start_time", "code", ATTR_FINISH_REASONS])))
+
+
+def recovery_times_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each model takes to recover from failed calls."""
+    return trends.recovery_times(task_costs.watched_episodes(_attempts(spark, folder, only=DAILY_FIELDS)))
+
+
+def peak_parallel_calls_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Model calls that each run had in progress at once."""
+    sessions = _sessions(spark, folder, only=["span_id", "start_time", "end_time"])
+    return parallel_calls.peak_parallel_calls(sessions.select("run_id"), extract_calls(sessions))
+
+
 def calibration_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
     return task_costs.calibration_comparison(_priced_calls(spark, folder), _rates(spark, folder).mean_model_rate, CLUSTER)
 
