@@ -129,7 +129,7 @@ def learn(docs: DataFrame) -> Model:
 def identify(docs: DataFrame, model: Model, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The language of each document, from its text alone.
 
-    Returns the carried columns, lang_pred, score (probability of that language among those
+    Returns row (a struct of the carried columns), lang_pred, score (probability of that language among those
     learned, all equally likely beforehand) and bits_per_byte (how well the
     language explains the text). NULL texts, texts without a letter, and all
     texts if no language was learned, are `und` with score 0 and NULL bits.
@@ -148,19 +148,18 @@ def identify(docs: DataFrame, model: Model, carried: Sequence[str] = ("doc_id",)
                 values = np.where(known, chance, 0.0), pa.array(least / np.maximum(sizes, 1), mask=~known)
             else:
                 found, values = [UNKNOWN] * len(batch), (np.zeros(len(batch)), pa.nulls(len(batch), pa.float64()))
-            own_columns = {name: batch.column(name) for name in carried}
-            yield pa.RecordBatch.from_pydict(own_columns | {"lang_pred": pa.array(found, pa.string()), "score": pa.array(values[0]), "bits_per_byte": values[1]})
+            yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "lang_pred": pa.array(found, pa.string()), "score": pa.array(values[0]), "bits_per_byte": values[1]})
 
-    rows = docs.select(*dict.fromkeys([*carried, "text"]), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    schema = StructType([rows.schema[name] for name in carried])
+    rows = docs.select(F.struct(*carried).alias("row"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    schema = StructType([rows.schema["row"]])
     return rows.mapInArrow(score, schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double"))
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Learns from the documents that are not held out, then predicts for all.
 
-    Returns the columns of `identify` and held_out, which is true for the quarter
-    of ids that took no part in learning.
+    Returns doc_id, the results of `identify` and held_out, which is true for the
+    quarter of ids that took no part in learning.
     """
     found = identify(docs, learn(docs.filter(~held_out(F.col("doc_id")))))
-    return found.withColumn("held_out", held_out(F.col("doc_id")))
+    return found.select("row.doc_id", "lang_pred", "score", "bits_per_byte").withColumn("held_out", held_out(F.col("doc_id")))

@@ -11,6 +11,7 @@ value in a sliding window, kept in a monotone queue, so the time is linear.
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,10 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tracecost.llm.bpe import read_ranks
+from tracecost.llm.bpe import codec, read_ranks
 from tracecost.llm.text import chunks, id_and_text
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The tokenizer library fails on very long white space (between 500,000 and 1,000,000 characters).
+LONG_SPACE, LONG_TEXT = re.compile(r"(?<!\s)\s{100000}"), 100_000
 #: What a cut costs, in tokens of padding, after a sentence and inside an overlong one.
 SENTENCE_CUT, INNER_CUT = 4, 64
 #: Places to cut in a sentence that is longer than a sequence lie this many tokens apart.
@@ -105,13 +108,18 @@ class Packer:
     """Cuts the documents of one partition, block by block."""
 
     def __init__(self, rank_file: bytes, length: int, end_id: int, first_sequence: int):
-        self.encoding, self.closes, self.opens = _tokenizer(rank_file)
+        self.rank_file, (self.encoding, self.closes, self.opens) = rank_file, _tokenizer(rank_file)
         self.length, self.end_id, self.sequence = length, end_id, first_sequence
         self.parts: list[tuple[object, int, int, np.ndarray]] = []  # id, tokens before, tokens of the document, ids
         self.held = 0
 
+    def encode(self, text: str) -> list[int] | np.ndarray:
+        if len(text) >= LONG_TEXT and LONG_SPACE.search(text):
+            return np.frombuffer(codec(self.rank_file).encode([text])[0], "<u4")
+        return self.encoding.encode_ordinary(text)
+
     def add(self, doc_id: object, text: str) -> None:
-        ids = np.array([*self.encoding.encode_ordinary(text), self.end_id], "<u4")
+        ids = np.array([*self.encode(text), self.end_id], "<u4")
         self.parts.append((doc_id, 0, len(ids), ids))
         self.held += len(ids)
 

@@ -72,9 +72,14 @@ def _by_encoding(value: Column, choose) -> Column:
     return chosen
 
 
+def _length(value: Column) -> Column:
+    """Length as a double: products of it must not overflow for long strings."""
+    return F.length(value).cast("double")
+
+
 def _coincidences(value: Column) -> Column:
     """Pairs of equal characters."""
-    n = lambda c: F.length(value) - F.length(F.replace(value, c, F.lit("")))
+    n = lambda c: _length(value) - F.length(F.replace(value, c, F.lit("")))
     return F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), lambda sum_, c: sum_ + n(c) * (n(c) - 1) / 2)
 
 
@@ -83,10 +88,10 @@ def _looks_random(value: Column) -> Column:
     alphabet, k = _by_encoding(value, lambda a, _: a), _by_encoding(value, lambda a, _: float(len(a)))
     plain = F.when(k < 64, F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
     codes = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c) - (k + 1) / 2)
-    n = F.length(value)
+    n = _length(value)
     pairs = n * (n - 1) / 2
     uneven = (_coincidences(plain) - pairs / k) / F.sqrt(pairs / k)
-    neighbours = F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    neighbours = F.zip_with(F.slice(codes, 1, F.length(value) - 1), F.slice(codes, 2, F.length(value) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     changes = F.size(F.filter(neighbours, lambda x: (x["a"] > 0) != (x["b"] > 0)))
     runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     serial = F.aggregate(neighbours, F.lit(0.0), lambda sum_, x: sum_ + x["a"] * x["b"]) / ((k * k - 1) / 12 * F.sqrt(n - 1))
@@ -95,7 +100,7 @@ def _looks_random(value: Column) -> Column:
 
 def _text_chance(value: Column) -> Column:
     """Minus log10 of the chance that ordinary text has only these characters and repeats them so seldom, in steps."""
-    n = F.length(value)
+    n = _length(value)
     expected = n * (n - 1) / 2 * TEXT_COINCIDENCE
     z = F.greatest((expected - _coincidences(value) - 0.5) / F.sqrt(expected), F.lit(0.0))
     tail = math.log10(2) + (0.717 * z + 0.416 * z * z) / math.log(10)  # the usual exponential bound of a normal tail

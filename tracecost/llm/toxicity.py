@@ -39,7 +39,8 @@ REPEATED = "+"
 LEARNED_LEAST, LEARNED_RATIO, SURPRISE = 8, 20, 18.4
 #: Labelled documents of each class, by least hash of their id, whose texts the voters are learned from.
 LEARNED_FROM = 25_000
-#: Each turns the same hashes into another order.
+#: Words from which on a text can be a copy of another, and masks that each turn the same hashes into another order.
+COPIED_WORDS = 20
 ORDERS = tuple(int(mask) for mask in np.random.default_rng(11).integers(0, 1 << 62, 6))
 #: Rounds of either estimation, and the share of toxic documents assumed at first.
 ROUNDS, PRIOR = 8, 0.05
@@ -67,11 +68,12 @@ def _repeating(labelled: DataFrame) -> DataFrame:
     """doc_id of documents that largely repeat another one of the (bounded) labelled documents.
 
     Texts whose sequences of four words are mostly the same agree in the least hash of
-    them, under several orders of the hashes; the smallest doc_id stays.
+    them, under several orders of the hashes; the smallest doc_id stays. Texts of fewer
+    than COPIED_WORDS words are left alone: different people do write the same few words.
     """
     words = F.filter(F.split(fold_ascii(F.coalesce("text", F.lit(""))), SEPARATORS), lambda word: word != "")
-    hashed = labelled.select("doc_id", words.alias("words")).withColumn(
-        "hashes", F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 3, F.lit(1))), lambda at: F.xxhash64(F.slice("words", at, 4)))
+    hashed = labelled.select("doc_id", words.alias("words")).filter(F.size("words") >= COPIED_WORDS).withColumn(
+        "hashes", F.transform(F.sequence(F.lit(1), F.size("words") - 3), lambda at: F.xxhash64(F.slice("words", at, 4)))
     )
     least = [F.struct(F.lit(i).alias("order"), F.array_min(F.transform("hashes", lambda h, mask=mask: h.bitwiseXOR(F.lit(mask)))).alias("least")) for i, mask in enumerate(ORDERS)]
     marked = hashed.select("doc_id", F.inline(F.array(*least)))
