@@ -46,8 +46,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     more bits the larger the corpus is, so a limit would drop clean documents.
     """
     written = docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify(written, learn(written), docs.columns)
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN)))
+    columns = ((lang if name == "lang" else F.col("row").getField(name)).alias(name) for name in docs.columns)
+    return identify(written, learn(written), docs.columns).select(*columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
