@@ -1,11 +1,11 @@
 """Shards of equal size that keep similar documents together, by k-d tree.
 
-Documents are points in a space of metadata: source, language, length and
-content. The tree cuts the bytes of the table in two along the dimension in
-which a part is widest, at the weighted median (or the share that fits an odd
-number of shards), until every part is one shard. Documents with equal texts
-share their metadata, and ties along a dimension are ordered by content and then
-by id. Copies therefore stay in one shard unless they outweigh WHOLE; larger
+Documents are points in a space of metadata: source, language and length. The
+tree cuts the bytes of the table in two along the dimension in which a part is
+widest, at the weighted median (or the share that fits an odd number of shards),
+until every part is one shard. Documents with equal texts share their metadata,
+and ties along a dimension are ordered by content and then by id; where all
+metadata of a part are equal, that order alone decides. Copies therefore stay in one shard unless they outweigh WHOLE; larger
 groups, and a source that holds a third of the table, are cut like any other
 part.
 """
@@ -29,7 +29,10 @@ TOLERANCE, WHOLE = 0.001, 0.05
 #: Rows of a shard numbered together, on average.
 NUMBERED = 5000
 
-DIMENSIONS = ("source", "lang", "length", "content")
+#: Groups that copies of one text are spread over to learn their shared metadata; at most 64, one bit each.
+SALTS = 32
+
+DIMENSIONS = ("source", "lang", "length")
 
 
 @dataclass
@@ -52,17 +55,19 @@ def points(docs: DataFrame) -> DataFrame:
     """doc_id, size, text_crc32 and one sortable key for each dimension."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "source", "lang", (F.octet_length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
-    shared = rows.groupBy("text_hash").agg(F.min("source").alias("source"), F.min("lang").alias("lang"))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.getbit("salts", s) == 1)
+    shared = rows.groupBy("text_hash").agg(F.min("source").alias("source"), F.min("lang").alias("lang"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+    shared = shared.select("text_hash", "source", "lang", F.explode(used).alias("salt"))
     content = _top_bits(F.col("text_hash"))
     coordinates = {
         "source": _top_bits(F.xxhash64("source")),
         "lang": _top_bits(F.xxhash64("lang")),
         "length": F.floor(F.log2("size") * (1 << FIELD_BITS) / 64),
-        "content": content,
     }
     tie = F.shiftleft(content, FIELD_BITS) + _top_bits(F.xxhash64("doc_id"))
     keys = [(F.shiftleft(c.cast("long"), 2 * FIELD_BITS) + tie).alias(f"key_{d}") for d, c in coordinates.items()]
-    return rows.drop("source", "lang").join(shared, "text_hash").select("doc_id", "size", "text_crc32", *keys)
+    return rows.drop("source", "lang").join(shared, ["text_hash", "salt"]).select("doc_id", "size", "text_crc32", *keys)
 
 
 def _leaf(node: Node) -> Column:
