@@ -112,3 +112,28 @@ def test_deduplication_stages_leave_one_row_of_repeated_rows_and_missing_ids(spa
     assert left(exact) == [(2, "b"), (3, "c"), (4, "a"), (None, "d"), (None, "e")]
     assert left(corpus_pipeline.distinct_fingerprints(spark, exact, "")) == [(2, "b"), (3, "c"), (None, "d"), (None, "e")]
     assert left(corpus_pipeline.distinct_fingerprints(spark, docs, "")) == [(1, "a"), (3, "c"), (None, "d"), (None, "e")]
+
+
+def test_tree_of_nodes_finds_the_best_and_skips_most_vectors(monkeypatch):
+    """Clustered vectors: whole nodes and pages are left out, and every query still gets its best candidates."""
+    monkeypatch.setattr(top_k, "PAGE", 16)
+    draw = np.random.default_rng(9)
+    centres = draw.normal(size=(40, 16)) * 60
+    vectors = np.floor(centres[draw.integers(0, 40, 4000)] + draw.normal(size=(4000, 16)) * 3)
+    tree, ids = top_k.Tree(np.arange(4000), vectors), np.arange(0, 4000, 100)
+    assert len(tree.top) == -(-250 // top_k.NODE) and (np.diff(tree.node_bounds) > 0).sum() > 10
+    computed = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            computed.append(len(self))
+            return np.asarray(self) @ np.asarray(other)
+
+    tree.vectors = tree.vectors.view(Counted)
+    best = [(np.zeros(0), np.zeros(0, np.int64))] * len(ids)
+    tree.search(ids, vectors[ids], 5, best)
+    for i, (scores, found) in zip(ids.tolist(), best):
+        products = vectors @ vectors[i]
+        expected = sorted((-p, j) for j, p in enumerate(products.tolist()) if j != i)[:5]
+        assert list(zip((-scores).tolist(), found.tolist())) == expected
+    assert sum(computed) < len(ids) * len(vectors) / 2
