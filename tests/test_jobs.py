@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracecost.operators.checks import CheckFailed
 from tracecost.plans import jobs
-from tracecost.sources.warehouse import Warehouse
+from tracecost.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from tracecost.streaming.ingest import ingest_incremental, read_ingested
 
 
@@ -32,7 +32,7 @@ def test_materialize_attempts_publishes_and_reruns(spark, warehouse):
     assert n == 8 + picks
     assert jobs.materialize_attempts(good_sessions(spark), r, warehouse) == n
     assert warehouse.read(jobs.ATTEMPTS_TABLE).count() == n
-    assert spark.table(jobs.ANALYST_VIEW).columns == jobs.ANALYST_COLUMNS
+    assert jobs.publish_analyst_view(warehouse).columns == jobs.ANALYST_COLUMNS
 
 
 def test_bad_input_publishes_nothing_and_keeps_previous(spark, warehouse):
@@ -48,10 +48,14 @@ def test_bad_input_publishes_nothing_and_keeps_previous(spark, warehouse):
 
 def test_analyst_view_follows_republished_attempts(spark, warehouse):
     r = rates(spark)
-    jobs.materialize_attempts(good_sessions(spark), r, warehouse)
-    smaller = sessions_df(spark, [session("a", [span("a0")])])
-    n = jobs.materialize_attempts(smaller, r, warehouse)
-    assert spark.table(jobs.ANALYST_VIEW).count() == n
+    spark.conf.set(WAREHOUSE_SETTING, warehouse.root)
+    try:
+        jobs.materialize_attempts(good_sessions(spark), r, warehouse)
+        smaller = sessions_df(spark, [session("a", [span("a0")])])
+        n = jobs.materialize_attempts(smaller, r, warehouse)
+        assert spark.table(jobs.ANALYST_VIEW).count() == n
+    finally:
+        spark.conf.unset(WAREHOUSE_SETTING)
 
 
 def test_merge_is_insert_only_and_idempotent(spark, warehouse):

@@ -408,12 +408,14 @@ class StageResult:
     reports: dict
 
 
-def _write_per_shard(df: DataFrame, path: str, order: list[str] | None = None) -> None:
-    """One output folder per shard; a rerun replaces the shards it writes.
+def _write_per_shard(df: DataFrame, path: str, empty: set[str], order: list[str] | None = None) -> None:
+    """One output folder for each of the input's shards, also for the `empty` ones,
+    which give no rows; a rerun replaces them.
 
     With an order, rows are range-partitioned on (shard, order...) so a large
     shard is split over many tasks while its files stay in order.
     """
+    data_schema = StructType([f for f in df.schema.fields if f.name != "shard"])
     if order:
         df = df.repartitionByRange("shard", *order).sortWithinPartitions("shard", *order)
     (
@@ -422,14 +424,8 @@ def _write_per_shard(df: DataFrame, path: str, order: list[str] | None = None) -
         .partitionBy("shard")
         .parquet(path)
     )
-
-
-def _empty_shards(spark: SparkSession, shards: set[str], rows: DataFrame, path: str) -> None:
-    """Replace the output of every input shard that yields no rows by an empty one."""
-    filled = {r["shard"] for r in rows.select("shard").distinct().collect()}
-    data_schema = StructType([f for f in rows.schema.fields if f.name != "shard"])
-    for shard in sorted(shards - filled):
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/shard={quote(shard, safe=UNESCAPED)}")
+    for shard in sorted(empty):
+        df.sparkSession.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/shard={quote(shard, safe=UNESCAPED)}")
 
 
 def _stage_shards(spark: SparkSession, path: str) -> set[str]:
@@ -437,6 +433,12 @@ def _stage_shards(spark: SparkSession, path: str) -> set[str]:
     return {unquote(c.split("=", 1)[1]) for c in list_folders(spark, path) if c.startswith("shard=")}
 
 
+def _empty_shards(spark: SparkSession, path: str) -> set[str]:
+    """Shards of a stage's output that hold no rows. Only the folder names are read: the next
+    stage gives at least one row for each of these rows, so it need not run for this."""
+    return _stage_shards(spark, path) - {r["shard"] for r in read_stage(spark, path, ["shard"]).distinct().collect()}
+
+
 def _write_reports(spark: SparkSession, path: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write a stage's reports beside its output, `<path>_reports/<name>`,
     replacing those of an earlier run, and return them as written.
@@ -478,8 +480,9 @@ def run_flatten_stage(spark: SparkSession, sessions: DataFrame, path: str) -> St
     """
     calls = calls_only(extract_calls(sessions)).withColumn("attempt_id", F.concat(F.col("call_id"), F.lit("_attempt_1")))
     out = calls.select(*FLATTEN_COLUMNS)
-    _write_per_shard(out, path)
-    _empty_shards(spark, {r["shard"] for r in sessions.select("shard").distinct().collect()}, out, path)
+    has_calls = F.bool_or(F.coalesce(F.exists("spans", lambda span: span.isNotNull()), F.lit(False)))
+    shards = sessions.groupBy("shard").agg(has_calls.alias("filled")).collect()
+    _write_per_shard(out, path, {r["shard"] for r in shards if not r["filled"]})
     written = read_stage(spark, path)
     per_shard = (
         sessions.select("shard", F.lit(1).alias("s"), F.lit(0).alias("c"))
@@ -507,8 +510,7 @@ def run_inject_stage(spark: SparkSession, calls_path: str, rates: RateTables, pa
     scored = score_calls(calls, rates, calib, guard=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         augmented = inject_retries(scored, calib, guard=False)
-        _write_per_shard(augmented.select(*INJECT_COLUMNS), path, ["task_id", "start_time", "attempt_id"])
-        _empty_shards(spark, _stage_shards(spark, calls_path), augmented.select(*INJECT_COLUMNS), path)
+        _write_per_shard(augmented.select(*INJECT_COLUMNS), path, _empty_shards(spark, calls_path), ["task_id", "start_time", "attempt_id"])
         written = _write_reports(spark, path, {
             # each augmented row carries its call's original start, so the
             # count needs no join back to the calls
@@ -530,8 +532,7 @@ def run_price_stage(spark: SparkSession, augmented_path: str, rates: RateTables,
     augmented = read_stage(spark, augmented_path)
     checks.require(checks.price_coverage_report(augmented, rates.model_prices), "price coverage")
     priced = price_attempts(augmented, rates, calib, guard=True).select(*PRICE_COLUMNS)
-    _write_per_shard(priced, path)  # rows keep the order of the stage before; nothing is shuffled
-    _empty_shards(spark, _stage_shards(spark, augmented_path), priced, path)
+    _write_per_shard(priced, path, _empty_shards(spark, augmented_path))  # rows keep the order of the stage before; nothing is shuffled
     written = read_stage(spark, path)
     return StageResult(
         path, _write_reports(spark, path, {"cost_summary": reports.cost_summary(written), "cost_by_model": reports.cost_by_model(written)})
