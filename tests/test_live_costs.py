@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from factories import MODELS, rates, session, span
 from pyspark.sql import functions as F
 
-from tests.factories import MODELS, rates, session, span
+from tracecost.cli import main
 from tracecost.config import CLUSTER
 from tracecost.functions.times import utc_date
 from tracecost.operators.attempts import plan_attempts
@@ -79,6 +80,13 @@ def test_batch_broken_off_after_its_sessions_were_written_counts_once(spark, tmp
     assert figures(count_landed_sessions(spark, source, table, quiet)) == {("m_big", "2026-03-02"): (2, 2, 2)}
 
 
+def test_command(spark, data_dir, tmp_path, capsys):
+    source, table = str(tmp_path / "landing"), str(tmp_path / "live")
+    spark.read.parquet(f"{data_dir}/sf0.001/session_landing.parquet").write.parquet(source)
+    assert main(["live", source, table, f"{data_dir}/sf0.001"], spark) == 0
+    assert "daily_total_cost" in capsys.readouterr().out and live_daily_costs(spark, table).count() > 0
+
+
 def test_same_figures_as_all_first_deliveries_together(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.01"
     landing, rate_tables = spark.read.parquet(f"{folder}/session_landing.parquet"), RateTables.read(spark, folder).checked()

@@ -5,6 +5,7 @@
     python -m tracecost --warehouse /shared/tracecost merge /data/landing/new /data/traces
     python -m tracecost stages /data/traces /shared/stages/run-1
     python -m tracecost ingest '/data/landing/*' /shared/sessions-stream
+    python -m tracecost live /data/landing /shared/live-costs /data/traces
 
 FOLDER holds the tables as `<name>.parquet` (agent_sessions, harness_rates,
 model_rates, model_prices, session_landing). The session is taken with
@@ -28,6 +29,7 @@ from tracecost.sources.rates import RateTables
 from tracecost.sources.tables import read_landing, read_sessions, table_path
 from tracecost.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from tracecost.streaming.ingest import ingest_incremental
+from tracecost.streaming.live_costs import count_landed_sessions
 
 
 def query_names() -> list[str]:
@@ -76,6 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("source", help="landing folder or glob of Parquet files")
     i.add_argument("table")
     i.add_argument("--full-refresh", action="store_true")
+
+    live = sub.add_parser("live", help="count newly landed sessions and show each model's daily cost")
+    live.add_argument("source", help="landing folder or glob of Parquet files")
+    live.add_argument("table", help="folder that keeps the figures")
+    live.add_argument("folder", help="folder of the rate and price tables")
     return p
 
 
@@ -109,6 +116,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "ingest":
         added = ingest_incremental(spark, args.source, args.table, full_refresh=args.full_refresh)
         print(f"ingested {added} rows")
+    elif args.command == "live":
+        figures = count_landed_sessions(spark, args.source, args.table, RateTables.read(spark, args.folder).checked())
+        figures.orderBy("model_request", "call_date").show(1000, truncate=False)
     return 0
 
 
