@@ -38,11 +38,11 @@ def test_materialize_attempts_publishes_and_reruns(spark, warehouse):
 def test_bad_input_publishes_nothing_and_keeps_previous(spark, warehouse):
     r = rates(spark)
     n = jobs.materialize_attempts(good_sessions(spark), r, warehouse)
-    before = warehouse.current_version(jobs.ATTEMPTS_TABLE), warehouse.current_version(jobs.AUDIT_TABLE)
+    before = warehouse.current_tables(jobs.ATTEMPTS_TABLE), warehouse.current_tables(jobs.AUDIT_TABLE)
     bad = sessions_df(spark, [session("z", [span("z1", model="m_unknown")])])
     with pytest.raises(CheckFailed, match="unknown_model"):
         jobs.materialize_attempts(bad, r, warehouse)
-    assert (warehouse.current_version(jobs.ATTEMPTS_TABLE), warehouse.current_version(jobs.AUDIT_TABLE)) == before
+    assert (warehouse.current_tables(jobs.ATTEMPTS_TABLE), warehouse.current_tables(jobs.AUDIT_TABLE)) == before
     assert warehouse.read(jobs.ATTEMPTS_TABLE).count() == n
 
 
@@ -78,10 +78,10 @@ def test_marts_are_tested_before_publishing(spark, warehouse):
     summary = {row["mart"]: row for row in jobs.materialize_marts(attempts, warehouse).collect()}
     assert all(row["published"] for row in summary.values())
     assert [summary[m]["tests_run"] for m in ("cost_per_success", "cost_anomalies", "outcome_reconciliation")] == [7, 5, 5]
-    kept = warehouse.current_version("outcome_reconciliation")
+    kept = warehouse.current_tables("outcome_reconciliation")
     failing = {row["mart"]: row for row in jobs.materialize_marts(attempts, warehouse, expected_sessions=99).collect()}
     assert failing["outcome_reconciliation"]["tests_failed"] == 1 and not failing["outcome_reconciliation"]["published"]
-    assert warehouse.current_version("outcome_reconciliation") == kept
+    assert warehouse.current_tables("outcome_reconciliation") == kept
 
 
 def test_file_stages_one_output_per_shard(spark):
@@ -134,14 +134,14 @@ def test_incremental_ingest(spark):
 
 def test_a_write_failing_midway_keeps_the_published_version(spark, warehouse):
     warehouse.publish("t", spark.range(10).select((F.col("id") * 2).alias("v")))
-    kept = warehouse.current_version("t")
+    kept = warehouse.current_tables("t")
     # the failure is made up: one row raises while other tasks have already written theirs
     failing = spark.range(0, 10, 1, 4).select(
         F.when(F.col("id") == 7, F.raise_error(F.lit("simulated task failure"))).otherwise(F.col("id")).alias("v")
     )
     with pytest.raises(Exception):
         warehouse.publish("t", failing)
-    assert warehouse.current_version("t") == kept
+    assert warehouse.current_tables("t") == kept
     assert sorted(r["v"] for r in warehouse.read("t").collect()) == [2 * i for i in range(10)]
     with pytest.raises(Exception):
         warehouse.append("t", failing)
@@ -153,13 +153,13 @@ def test_expected_row_counts_gate_publishing(spark, warehouse):
     r.checked()
     sessions = good_sessions(spark)
     assert jobs.ingest_bronze_sessions(sessions, r.harness_rates, warehouse, expected_rows=2) == 2
-    kept = warehouse.current_version(jobs.SESSIONS_TABLE)
+    kept = warehouse.current_tables(jobs.SESSIONS_TABLE)
     with pytest.raises(CheckFailed):
         jobs.ingest_bronze_sessions(sessions, r.harness_rates, warehouse, expected_rows=3)
-    assert warehouse.current_version(jobs.SESSIONS_TABLE) == kept
+    assert warehouse.current_tables(jobs.SESSIONS_TABLE) == kept
     n = jobs.materialize_attempts(sessions, r, warehouse)
     assert jobs.materialize_attempts(sessions, r, warehouse, expected_rows=n) == n
-    kept = warehouse.current_version(jobs.ATTEMPTS_TABLE), warehouse.current_version(jobs.AUDIT_TABLE)
+    kept = warehouse.current_tables(jobs.ATTEMPTS_TABLE), warehouse.current_tables(jobs.AUDIT_TABLE)
     with pytest.raises(CheckFailed):
         jobs.materialize_attempts(sessions, r, warehouse, expected_rows=n + 1)
-    assert (warehouse.current_version(jobs.ATTEMPTS_TABLE), warehouse.current_version(jobs.AUDIT_TABLE)) == kept
+    assert (warehouse.current_tables(jobs.ATTEMPTS_TABLE), warehouse.current_tables(jobs.AUDIT_TABLE)) == kept

@@ -1,6 +1,7 @@
 """Published tables: what changes together, what every write must meet, and who sees it."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -13,7 +14,7 @@ from tracecost.operators.checks import CheckFailed
 from tracecost.plans import jobs
 from tracecost.plans import queries as q
 from tracecost.schemas import ANALYST_COLUMNS, COST_FIELDS
-from tracecost.sources.warehouse import WAREHOUSE_SETTING, Warehouse, shared_folder
+from tracecost.sources.warehouse import SCORED_ATTEMPTS, WAREHOUSE_SETTING, Warehouse, shared_folder
 
 
 @pytest.fixture()
@@ -68,15 +69,37 @@ def test_a_merge_extends_the_audit_and_the_view_of_every_session(spark, configur
     assert other.table(jobs.ANALYST_VIEW).count() == count + inserted
 
 
-def test_a_failure_between_the_two_writes_publishes_neither(spark, warehouse, monkeypatch):
+def test_a_failed_write_leaves_attempts_and_audit_as_they_were(spark, warehouse):
     r = rates(spark)
     jobs.materialize_attempts(sessions_df(spark, [session("a", [span("a0"), span("a1")])]), r, warehouse)
-    failing = spark.range(1).select(F.raise_error(F.lit("simulated task failure")).alias("x"))  # made up for the test
-    with pytest.raises(Exception):
-        warehouse.publish(jobs.ATTEMPTS_TABLE, spark.range(5), companions={jobs.AUDIT: failing})
-    assert audit_matches(warehouse) and warehouse.read(jobs.AUDIT_TABLE).count() == 2
-    with pytest.raises(ValueError, match="needs rows"):
-        warehouse.append(jobs.ATTEMPTS_TABLE, warehouse.read(jobs.ATTEMPTS_TABLE))
+    before = sorted(map(str, warehouse.read(jobs.ATTEMPTS_TABLE).collect()))
+    scored = warehouse.read(SCORED_ATTEMPTS)
+    failing = scored.withColumn("harness_rate", F.raise_error(F.lit("simulated task failure")).cast("double"))  # made up for the test
+    for write in (warehouse.publish, warehouse.append):
+        with pytest.raises(Exception, match="simulated task failure"):
+            write(SCORED_ATTEMPTS, failing)
+        assert audit_matches(warehouse) and warehouse.read(jobs.AUDIT_TABLE).count() == 2
+        assert sorted(map(str, warehouse.read(jobs.ATTEMPTS_TABLE).collect())) == before
+    with pytest.raises(Exception, match="harness_rate"):
+        warehouse.append(SCORED_ATTEMPTS, scored.drop("harness_rate"))
+
+
+def test_a_catalog_that_forgot_its_tables_learns_them_from_the_folder(spark, warehouse):
+    r = rates(spark)
+    jobs.ingest_bronze_sessions(sessions_df(spark, [session("a", None)]), r.harness_rates, warehouse)
+    jobs.materialize_attempts(sessions_df(spark, [session("a", [span("a0")])]), r, warehouse)
+    jobs.materialize_attempts(sessions_df(spark, [session("a", [span("a0"), span("a1")])]), r, warehouse)
+    jobs.merge_new_attempts(landed(spark, ("f1", 3, session("c", [span("c0")]))), r, warehouse)
+    warehouse.write(SCORED_ATTEMPTS, warehouse.read(SCORED_ATTEMPTS).limit(1))  # staged, never committed
+    tables = (jobs.ATTEMPTS_TABLE, jobs.AUDIT_TABLE, jobs.SESSIONS_TABLE)
+    before = [sorted(map(str, warehouse.read(t).collect())) for t in tables]
+    moved = f"{tempfile.mkdtemp(prefix='tracecost-wh-')}/copy"  # another folder is unknown to the catalog, like one from an earlier session
+    shutil.copytree(warehouse.root, moved)
+    found = Warehouse(spark, moved)
+    assert [sorted(map(str, found.read(t).collect())) for t in tables] == before
+    assert found.constraints(jobs.SESSIONS_TABLE) == warehouse.constraints(jobs.SESSIONS_TABLE) != {}
+    jobs.merge_new_attempts(landed(spark, ("f2", 4, session("d", [span("d0")]))), r, found)
+    assert audit_matches(found) and found.read(jobs.AUDIT_TABLE).count() == 4
 
 
 def test_refresh_after_landing_equals_marts_built_anew(spark, warehouse):
@@ -103,10 +126,10 @@ def test_repricing_changes_costs_only(spark, warehouse):
     assert changes["m_big"]["new_cost_usd"] == changes["m_big"]["old_cost_usd"] / 2 and changes["m_small"]["new_cost_usd"] == changes["m_small"]["old_cost_usd"]
     after = {x["attempt_id"]: x for x in warehouse.read(jobs.ATTEMPTS_TABLE).collect()}
     assert after.keys() == kept.keys() and all(tuple(after[i])[:-1] == tuple(kept[i])[:-1] for i in kept) and audit_matches(warehouse)
-    version = warehouse.current_version(jobs.ATTEMPTS_TABLE)
+    version = warehouse.current_tables(jobs.ATTEMPTS_TABLE)
     with pytest.raises(CheckFailed, match="unpriced_model"):
         jobs.reprice_attempts(rates(spark, prices=[("m_big", "p1", 2.5, 12.5)]).checked(), warehouse)
-    assert warehouse.current_version(jobs.ATTEMPTS_TABLE) == version
+    assert warehouse.current_tables(jobs.ATTEMPTS_TABLE) == version
 
 
 def test_constraints_hold_for_every_write_to_the_sessions(spark, warehouse):

@@ -26,13 +26,14 @@ from tracecost.operators.pricing import price_attempts
 from tracecost.operators.retries import inject_retries, score_calls
 from tracecost.schemas import ANALYST_COLUMNS, ATTEMPT_COLUMNS, AUDIT_COLUMNS, CALL_COLUMNS
 from tracecost.sources.rates import RateTables
-from tracecost.sources.warehouse import ROWS, Warehouse, list_folders
+from tracecost.sources.warehouse import SCORED_ATTEMPTS, Warehouse, list_folders
 
 log = logging.getLogger(__name__)
 
 ATTEMPTS_TABLE = "attempts"
-AUDIT = "calibration_audit"
-AUDIT_TABLE = f"{ATTEMPTS_TABLE}/{AUDIT}"  # a companion: both change together
+AUDIT_TABLE = "calibration_audit"
+# Columns of the one table behind both: attempts and audit change together.
+SCORED_COLUMNS = list(dict.fromkeys(ATTEMPT_COLUMNS + AUDIT_COLUMNS))
 SESSIONS_TABLE = "sessions"
 ANALYST_VIEW = "analyst_attempts"
 # Largest batch of new attempt ids broadcast by the insert-only merge.
@@ -111,9 +112,9 @@ def materialize_attempts(
 ) -> int:
     """Sessions to the validated attempts table and its calibration audit.
 
-    Checks run before any write; the audit and the attempts are written
-    together and published by one marker, only when both writes succeeded and,
-    with `expected_rows`, the written attempts hold exactly that many rows.
+    Checks run before any write; the audit and the attempts are views of one
+    table, published only when its write succeeded and, with `expected_rows`,
+    it holds exactly that many rows.
     Returns the attempt row count.
     """
 
@@ -123,7 +124,7 @@ def materialize_attempts(
 
     prepared = prepare_attempts(sessions, rates, calib)
     try:
-        warehouse.publish(ATTEMPTS_TABLE, prepared.plan.attempts, validate, {AUDIT: prepared.plan.audit})
+        warehouse.publish(SCORED_ATTEMPTS, prepared.plan.enriched.select(*SCORED_COLUMNS), validate)
         _update_analyst_view(warehouse)
     finally:
         prepared.release()
@@ -135,14 +136,12 @@ def publish_analyst_view(warehouse: Warehouse) -> DataFrame:
     nine columns, no ids, messages, tokens or times.
 
     It is a view of the session catalog, not a temporary one, so every session
-    on that catalog sees it. Changes of the attempts in the configured warehouse
-    replace it; attempts kept elsewhere reach it only by a call of this function.
+    on that catalog sees it, and it follows later changes of those attempts. Jobs
+    on the configured warehouse create it; attempts kept elsewhere reach it only by
+    a call of this function.
     """
     spark = warehouse.spark
-    paths = warehouse.paths(ATTEMPTS_TABLE)
-    version = paths[0].rsplit("/", 2)[0]
-    batches = ",".join(p.rsplit("/", 2)[1] for p in paths)
-    spark.sql(f"CREATE OR REPLACE VIEW {ANALYST_VIEW} AS SELECT {', '.join(ANALYST_COLUMNS)} FROM parquet.`{version}/{{{batches}}}/{ROWS}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {ANALYST_VIEW} AS SELECT {', '.join(ANALYST_COLUMNS)} FROM {warehouse.database}.{ATTEMPTS_TABLE}")
     return spark.table(ANALYST_VIEW)
 
 
@@ -201,16 +200,16 @@ def mart_test_list(name: str, expected_sessions) -> list:
 
 
 def publish_mart(warehouse: Warehouse, name: str, mart: DataFrame, expected_sessions=None) -> Row:
-    """Write a mart as a new version, test the written rows, and publish it
+    """Write a mart as a new table, test the written rows, and publish it
     only if every test passes; a failing mart stays invisible."""
-    batch = warehouse.write(name, mart)
-    written = warehouse.read_batch(batch)
+    staged = warehouse.write(name, mart)
+    written = warehouse.read(staged)
     tests = mart_test_list(name, expected_sessions)
     # the tests and the row count of the written rows are one aggregate
     row = written.agg(F.count(F.lit(1)).alias("rows"), *[agg.alias(f"test_{i}") for i, (_, agg) in enumerate(tests)]).first()
     failed = sum(1 for i in range(len(tests)) if row[f"test_{i}"] != 0)
     if failed == 0:
-        warehouse.commit(batch)
+        warehouse.commit(staged)
     return Row(mart=name, rows=row["rows"], tests_run=len(tests), tests_failed=failed, published=failed == 0)
 
 
@@ -327,14 +326,12 @@ def merge_new_attempts(landing: DataFrame, rates: RateTables, warehouse: Warehou
         plan = plan_from_scored(scored, rates, calib, guard=False)
         checks.require(attempts_gate(plan, rates), "merge checks")
         candidates = plan.enriched
-        columns = list(dict.fromkeys(ATTEMPT_COLUMNS + AUDIT_COLUMNS))
-        new_rows = rows_not_in(candidates, warehouse.read(ATTEMPTS_TABLE), "attempt_id").select(*columns)
+        new_rows = rows_not_in(candidates, warehouse.read(ATTEMPTS_TABLE), "attempt_id").select(*SCORED_COLUMNS)
         new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             inserted = new_rows.count()
             if inserted:
-                audit = new_rows.where("not is_synthetic_retry").select(*AUDIT_COLUMNS)
-                warehouse.append(ATTEMPTS_TABLE, new_rows.select(*ATTEMPT_COLUMNS), {AUDIT: audit})
+                warehouse.append(SCORED_ATTEMPTS, new_rows)
                 _update_analyst_view(warehouse)
         finally:
             new_rows.unpersist()
@@ -351,7 +348,7 @@ def refresh_after_landing(landing: DataFrame, rates: RateTables, warehouse: Ware
     after the merge, whether or not the new marts passed their tests. A rerun
     without new sessions changes no row.
     """
-    before = warehouse.read(ATTEMPTS_TABLE)  # reads the batches committed so far, also after the merge
+    before = warehouse.read(ATTEMPTS_TABLE)  # stays as it is when the merge adds rows
     merge_new_attempts(landing, rates, warehouse, calib)
     after = warehouse.read(ATTEMPTS_TABLE)
     materialize_marts(after, warehouse)
@@ -369,8 +366,8 @@ def reprice_attempts(rates: RateTables, warehouse: Warehouse, calib: Calibration
     """
     before = warehouse.read(ATTEMPTS_TABLE)
     checks.require(checks.price_coverage_report(before, rates.model_prices), "price coverage")
-    priced = price_attempts(before.drop("execution_cost_usd"), rates, calib).select(*ATTEMPT_COLUMNS)
-    warehouse.publish(ATTEMPTS_TABLE, priced, companions={AUDIT: warehouse.read(AUDIT_TABLE)})
+    unpriced = warehouse.read(SCORED_ATTEMPTS).drop("execution_cost_usd")
+    warehouse.publish(SCORED_ATTEMPTS, price_attempts(unpriced, rates, calib).select(*SCORED_COLUMNS))
     _update_analyst_view(warehouse)
     after = warehouse.read(ATTEMPTS_TABLE)
     built = build_marts(after)
@@ -391,7 +388,7 @@ def append_landing_files(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.read(SESSIONS_TABLE)
     present = table.count()
-    constraints = warehouse.constraints(warehouse.current_version(SESSIONS_TABLE))
+    constraints = warehouse.constraints(SESSIONS_TABLE)
     files = reports.judged_files(landing, constraints, present).checkpoint()
     accepted = landing.join(files.where("accepted").select("file_name"), "file_name", "left_semi")
     if files.where("accepted").limit(1).count():
