@@ -1,12 +1,15 @@
 """Queries against their reference SQL, run by DuckDB over the same tables."""
 
 import datetime as dt
+import functools
 import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tracecost.plans import queries as q
+from tracecost.plans.attempts_sql import CALL_HASHES
 from tracecost.plans.oracle import oracle_queries
 
 TABLES = ["agent_sessions", "session_landing", "harness_rates", "model_rates", "model_prices"]
@@ -31,14 +34,39 @@ def same(a, b):
     return a == b
 
 
+def call_hashes(calls):
+    """The table of hashes that the statements read, for each call_id."""
+    def text(purpose):
+        return F.concat(F.lit(f"42:{purpose}:"), "call_id")
+
+    rows = [("xxhash64", str(k), F.xxhash64("call_id", F.lit(k).cast("int"))) for k in range(42, 52)]
+    for purpose in ("select", "duration", "buffer", "error_type"):
+        rows.append(("crc32", purpose, F.crc32(text(purpose))))
+        rows.append(("md5", purpose, F.conv(F.substring(F.md5(text(purpose)), 1, 8), 16, 10).cast("long")))
+    hashes = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(key).alias("key"), h.alias("h")) for kind, key, h in rows])
+    return calls.select("call_id", F.inline(hashes))
+
+
+@pytest.fixture(scope="module")
+def hashes_of(spark, data_dir):
+    """Hashes of all calls in a folder's sessions and landing files, worked out once."""
+    @functools.cache
+    def hashes(scale):
+        spans = [spark.read.parquet(f"{data_dir}/{scale}/{t}.parquet").select(F.explode("spans.span_id").alias("call_id")) for t in TABLES[:2]]
+        return call_hashes(spans[0].union(spans[1]).dropna().distinct()).toArrow()
+
+    return hashes
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_dir, name, scale):
+def test_query_matches_reference_sql(spark, data_dir, hashes_of, name, scale):
     folder = f"{data_dir}/{scale}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    con.register(CALL_HASHES, hashes_of(scale))
     expected = sorted((tuple(normal(v) for v in row) for row in con.execute(SQL[name]).fetchall()), key=repr)
     df = getattr(q, f"{name}_query")(spark, folder)
     cols = [c for c in df.columns if c != "passed"]
@@ -48,33 +76,13 @@ def test_query_matches_reference_sql(spark, data_dir, name, scale):
         assert len(g) == len(e) and all(same(x, y) for x, y in zip(g, e)), (g, e)
 
 
-def test_reference_hashes_match_published_vectors():
-    """The SQL statements of XXH64, CRC-32 and MD5 draws give the known values for 'span1'."""
-    from tracecost.plans import attempts_sql as sql
-
-    con = duckdb.connect()
-    con.execute("CREATE TABLE ids AS SELECT 'span1' AS call_id")
-    xx = con.execute(f"WITH {sql._draw_ctes([42, 43, 44])} SELECT k, h FROM hashes ORDER BY k").fetchall()
-    assert xx[0] == (42, 1552913944734527419)
-    assert (xx[0][1] % 1000000, xx[1][1] % 4000, xx[2][1] % 9000) == (527419, 1108, 8233)
+def test_hashes_match_published_vectors(spark):
+    """Spark's hashes, which the statements read, give the known values for 'span1'."""
+    found = {(r["kind"], r["key"]): r["h"] for r in call_hashes(spark.createDataFrame([("span1",)], "call_id string")).collect()}
+    assert found["xxhash64", "42"] == 1552913944734527419
+    assert (found["xxhash64", "43"] % 4000, found["xxhash64", "44"] % 9000) == (1108, 8233)
     for mode, expected in [
         ("crc32", {"select": 2629054210, "duration": 2075997818, "buffer": 787471083, "error_type": 3529202866}),
         ("md5", {"select": 3645386323, "duration": 2005438737, "buffer": 1270915552, "error_type": 3624474057}),
     ]:
-        rows = con.execute(f"WITH {sql._text_hash_ctes(mode)} SELECT purpose, h FROM {mode}_hashes").fetchall()
-        assert dict(rows) == expected
-
-
-def test_reference_xxhash_matches_engine_on_many_lengths(spark):
-    """XXH64 in SQL equals the engine's xxhash64 for texts of 0 to 31 bytes, multibyte ones included."""
-    from pyspark.sql import functions as F
-
-    from tracecost.plans import attempts_sql as sql
-
-    texts = ["", "a", "abc", "abcd", "abcdefg", "abcdefgh", "é", "ab中cd", "0123456789abcdef", "x" * 31, "ü" * 15]
-    con = duckdb.connect()
-    con.execute("CREATE TABLE ids AS SELECT unnest(?) AS call_id", [texts])
-    got = dict(con.execute(f"WITH {sql._draw_ctes([42])} SELECT call_id, h FROM hashes").fetchall())
-    df = spark.createDataFrame([(t,) for t in texts], "call_id string")
-    want = dict(df.select("call_id", F.xxhash64("call_id", F.lit(42).cast("int"))).collect())
-    assert got == want
+        assert {key: h for (kind, key), h in found.items() if kind == mode} == expected

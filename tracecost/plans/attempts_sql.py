@@ -6,18 +6,11 @@ statements restate the rules from scratch: calls (the `extract_calls.sql`
 statement), rate and price lookups, the cluster draws, synthetic retries,
 pricing and the marts, with the default calibration and seed 42.
 
-The cluster draws hash (call_id, seed as a 32-bit integer) with the
-engine's chained 64-bit xxHash (XXH64), which DuckDB does not offer. It is
-written out here over 128-bit integers: a 64-bit word is a HUGEINT in
-[0, 2^64), a product is reduced modulo 2^64 from 32-bit halves, and a
-rotation is a multiply plus an integer division. `list_reduce` walks the
-8-byte words and the trailing bytes of the UTF-8 text. Texts of 32 bytes or
-more (XXH64's four-lane path) raise an error rather than hash wrongly; span
-ids are 16 characters.
-
-The local-script draws hash the text '42:{purpose}:{call_id}' with CRC-32
-(reflected polynomial 0xEDB88320, one bit per `list_reduce` step, each byte
-followed by seven zero steps) or take the first 32 bits of its MD5.
+Plain SQL lacks some of the hashes behind the draws, so the statements that draw
+also read a table `call_hashes` (call_id, kind, key, h), made with Spark's own
+functions: kind xxhash64 hashes (call_id, key as a 32-bit integer) for each seed;
+kinds crc32 and md5 (its first 32 bits) hash the text '42:{key}:{call_id}' for each
+purpose of a draw.
 
 Money follows the library's rules: costs are summed as DECIMAL(28,12), and a
 ratio is rounded half-up first to 12 and then to 6 places with integer
@@ -28,129 +21,19 @@ from __future__ import annotations
 
 from importlib import resources
 
-# XXH64 primes, as published with the algorithm.
-PRIME64_1 = 11400714785074694791
-PRIME64_2 = 14029467366897019727
-PRIME64_3 = 1609587929392839161
-PRIME64_4 = 9650029242287828579
-PRIME64_5 = 2870177450012600261
-
-_M = 1 << 64
-_W = 1 << 32
-
 SEED = 42
 ERROR_TYPES_SQL = "['rate_limit', 'timeout', 'malformed_response']"
-
-
-def _mul(x: str, prime: int) -> str:
-    """x * prime modulo 2^64, for x in [0, 2^64)."""
-    lo, hi = prime % _W, prime // _W
-    return f"((({x}) % {_W}) * {lo} + (((({x}) // {_W}) * {lo} + (({x}) % {_W}) * {hi}) % {_W}) * {_W}) % {_M}"
-
-
-def _rotl(x: str, r: int) -> str:
-    return f"((({x}) * {1 << r}) % {_M} + ({x}) // {1 << (64 - r)})"
-
-
-def _byte(i: str) -> str:
-    return f"('0x' || substr(hx, 2 * ({i}) + 1, 2))::HUGEINT"
-
-
-def _little_endian(offset: str, width: int) -> str:
-    return " + ".join(f"{_byte(f'({offset}) + {j}')} * {1 << (8 * j)}" for j in range(width))
-
-
-def _fmix_ctes(source: str, prefix: str, keys: str) -> str:
-    """XXH64's final avalanche of column x, as five CTEs named prefix1..prefix5."""
-    steps = [
-        f"xor(x, x // {1 << 33})",
-        _mul("x", PRIME64_2),
-        f"xor(x, x // {1 << 29})",
-        _mul("x", PRIME64_3),
-        f"xor(x, x // {1 << 32})",
-    ]
-    out, prev = [], source
-    for n, expr in enumerate(steps, 1):
-        out.append(f"{prefix}{n} AS (SELECT {keys}, {expr} AS x FROM {prev})")
-        prev = f"{prefix}{n}"
-    return ",\n".join(out)
-
-
-_KEY_ROUND = _mul(_rotl(_mul("w", PRIME64_2), 31), PRIME64_1)
-_WORD_STEP = f"({_mul(_rotl(f'xor(acc, {_KEY_ROUND})', 27), PRIME64_1)} + {PRIME64_4}) % {_M}"
-_TAIL4 = _mul(_little_endian("(n // 8) * 8", 4), PRIME64_1)
-_TAIL4_STEP = f"({_mul(_rotl(f'xor(hw, {_TAIL4})', 23), PRIME64_2)} + {PRIME64_3}) % {_M}"
-_BYTE_STEP = _mul(_rotl(f"xor(acc, {_mul('v', PRIME64_5)})", 11), PRIME64_1)
-_INT_STEP = f"({_mul(_rotl('x', 23), PRIME64_2)} + {PRIME64_3}) % {_M}"
-
-
-def _draw_ctes(seeds: list[int]) -> str:
-    """CTEs from `ids(call_id)` to `hashes(call_id, k, h)`: the signed
-    xxhash64(call_id, k) for every k of seeds."""
-    seed_rows = ", ".join(f"({k}, {(k % _W) * PRIME64_1 % _M})" for k in seeds)
-    return f"""xx_bytes AS (SELECT call_id, hex(call_id) AS hx, strlen(call_id)::BIGINT AS n FROM ids),
-xx_words AS (
-    SELECT call_id, hx, n,
-           list_reduce(list_prepend(CASE WHEN n >= 32 THEN error('reference hash covers texts under 32 bytes')
-                                         ELSE ({SEED + PRIME64_5}::HUGEINT + n) % {_M} END,
-                                    list_transform(range(n // 8), lambda k: {_little_endian('8 * k', 8)})),
-                       lambda acc, w: {_WORD_STEP}) AS hw
-    FROM xx_bytes
-),
-xx_tail4 AS (SELECT call_id, hx, n, CASE WHEN n % 8 >= 4 THEN {_TAIL4_STEP} ELSE hw END AS h4 FROM xx_words),
-xx_text AS (
-    SELECT call_id,
-           list_reduce(list_prepend(h4, list_transform(range((n // 8) * 8 + CASE WHEN n % 8 >= 4 THEN 4 ELSE 0 END, n),
-                                                       lambda i: {_byte('i')})),
-                       lambda acc, v: {_BYTE_STEP}) AS x
-    FROM xx_tail4
-),
-{_fmix_ctes('xx_text', 'xx_text_fmix', 'call_id')},
-xx_seeded AS (
-    SELECT call_id, k, xor((x + {PRIME64_5 + 4}) % {_M}, k_times_prime) AS x
-    FROM xx_text_fmix5 CROSS JOIN (VALUES {seed_rows}) AS seeds(k, k_times_prime)
-),
-xx_int AS (SELECT call_id, k, {_INT_STEP} AS x FROM xx_seeded),
-{_fmix_ctes('xx_int', 'xx_int_fmix', 'call_id, k')},
-hashes AS (
-    SELECT call_id, k, (CASE WHEN x >= {1 << 63} THEN x - {_M} ELSE x END)::BIGINT AS h FROM xx_int_fmix5
-)"""
-
-
-# CRC-32 polynomial (reflected form of 0x04C11DB7) and 2^32.
-CRC32_POLYNOMIAL = 3988292384
 TWO_POW_32 = 4294967296
-PURPOSES = ("select", "duration", "buffer", "error_type")
-
+CALL_HASHES = "call_hashes"
 
-def _text_hash_ctes(mode: str) -> str:
-    """CTEs from `ids(call_id)` to `{mode}_hashes(call_id, purpose, h)`:
-    CRC-32 or the first 32 bits of MD5 of '42:{purpose}:{call_id}'."""
-    purposes = ", ".join(f"('{p}')" for p in PURPOSES)
-    texts = f"""{mode}_texts AS (
-    SELECT call_id, purpose, '{SEED}:' || purpose || ':' || call_id AS t
-    FROM ids CROSS JOIN (VALUES {purposes}) AS purposes(purpose)
-)"""
-    if mode == "md5":
-        return texts + f""",
-md5_hashes AS (SELECT call_id, purpose, ('0x' || substr(md5(t), 1, 8))::BIGINT AS h FROM md5_texts)"""
-    return texts + f""",
-crc32_hashes AS (
-    SELECT call_id, purpose,
-           xor(list_reduce(list_prepend({TWO_POW_32 - 1}::BIGINT,
-                                        flatten(list_transform(range(strlen(t)),
-                                                               lambda i: [('0x' || substr(hex(t), 2 * i + 1, 2))::BIGINT, 0, 0, 0, 0, 0, 0, 0]))),
-                           lambda a, b: xor(xor(a, b) >> 1, (xor(a, b) & 1) * {CRC32_POLYNOMIAL})),
-               {TWO_POW_32 - 1}) AS h
-    FROM crc32_texts
-)"""
+_SEED_HASHES = f"hashes AS (SELECT call_id, key::BIGINT AS k, h FROM {CALL_HASHES} WHERE kind = 'xxhash64')"
 
 
 def _text_draws_cte(mode: str) -> str:
     """`{mode}_draws(call_id, u_select, d_micros, b_micros, error_index)`:
     durations floored to the microsecond."""
     def h(p: str) -> str:
-        return f"max(CASE WHEN purpose = '{p}' THEN h END)"
+        return f"max(CASE WHEN key = '{p}' THEN h END)"
 
     return f"""{mode}_draws AS (
     SELECT call_id,
@@ -158,7 +41,7 @@ def _text_draws_cte(mode: str) -> str:
            1000000 + (4000000 * {h('duration')}) // {TWO_POW_32} AS d_micros,
            1000000 + (9000000 * {h('buffer')}) // {TWO_POW_32} AS b_micros,
            least((3 * {h('error_type')}) // {TWO_POW_32}, 2) AS error_index
-    FROM {mode}_hashes GROUP BY call_id
+    FROM {CALL_HASHES} WHERE kind = '{mode}' GROUP BY call_id
 )"""
 
 
@@ -171,8 +54,7 @@ _CALLS = resources.files("tracecost.plans").joinpath("extract_calls.sql").read_t
 ATTEMPTS_PREFIX = f"""WITH calls AS (
 {_CALLS}
 ),
-ids AS (SELECT DISTINCT call_id FROM calls),
-{_draw_ctes([SEED, SEED + 1, SEED + 2, SEED + 3])},
+{_SEED_HASHES},
 draws AS (
     SELECT call_id,
            max(CASE WHEN k = {SEED} THEN {_pmod('h', 1000000)} END)::DOUBLE / 1e6 AS u_select,
@@ -540,13 +422,10 @@ UNION ALL SELECT 'total_equals_sum_by_model', (abs(total.t - by_model.t) > 1e-6)
 UNION ALL SELECT 'mart_equals_attempts', (abs(total.t - mart.t) > 1e-6)::BIGINT FROM total, mart
 """
 
-_SEED_SPREAD_SEEDS = list(range(SEED, SEED + 10))
-
 SEED_SPREAD_COST_PER_SUCCESS = f"""WITH calls AS (
 {_CALLS}
 ),
-ids AS (SELECT DISTINCT call_id FROM calls),
-{_draw_ctes(_SEED_SPREAD_SEEDS)},
+{_SEED_HASHES},
 mean_rate AS (SELECT avg(failure_rate) AS mean_model_rate FROM model_rates),
 priced AS (
     SELECT c.call_id, c.model_request, c.harness, c.status_code,
@@ -596,8 +475,6 @@ FROM calls
 _LOCAL_PREFIX = f"""WITH calls AS (
 {_CALLS}
 ),
-ids AS (SELECT DISTINCT call_id FROM calls),
-{_text_hash_ctes('crc32')},
 {_text_draws_cte('crc32')},
 mean_rate AS (SELECT avg(failure_rate) AS mean_model_rate FROM model_rates),
 local_scored AS (
@@ -671,9 +548,7 @@ def _mode_row(mode: str) -> str:
 
 
 HASH_MODE_AGREEMENT = f"""{ATTEMPTS_PREFIX},
-{_text_hash_ctes('crc32')},
 {_text_draws_cte('crc32')},
-{_text_hash_ctes('md5')},
 {_text_draws_cte('md5')},
 modes AS (
     SELECT s.injection_probability,
