@@ -102,6 +102,13 @@ def test_a_catalog_that_forgot_its_tables_learns_them_from_the_folder(spark, war
     assert audit_matches(found) and found.read(jobs.AUDIT_TABLE).count() == 4
 
 
+def test_a_relative_folder_holds_its_tables(spark):
+    root = os.path.relpath(f"{tempfile.mkdtemp(prefix='tracecost-wh-')}/it's here")
+    Warehouse(spark, root).publish("t", spark.range(3))
+    assert len(os.listdir(root)) == 1 and Warehouse(spark, f"{os.path.abspath(root)}/").read("t").count() == 3
+    assert spark.read.parquet(*Warehouse(spark, root).paths("t")).count() == 3
+
+
 def test_refresh_after_landing_equals_marts_built_anew(spark, warehouse):
     r = rates(spark)
     day = "2026-03-0{}T10:00:00+00:00".format

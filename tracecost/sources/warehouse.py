@@ -97,12 +97,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = f"tracecost_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", {"root": self.root})
+        fs, p = _file_system(spark, self.root)
+        location = fs.makeQualified(p).toString()  # the catalog would look for a relative path elsewhere
+        self.database = f"tracecost_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location", {"location": location})
         known, learned = set(self._tables()), set()
         for folder in list_folders(spark, self.root):
             if folder not in known and (table := PUBLISHED.fullmatch(folder)) and not folder.startswith(STAGED):
-                spark.catalog.createTable(f"{self.database}.{folder}", f"{self.root}/{folder}", "parquet")
+                spark.catalog.createTable(f"{self.database}.{folder}", f"{location}/{folder}", "parquet")
                 learned.add(table["name"])
         for name in learned:
             self._point_view(name)
